@@ -1,12 +1,13 @@
-"""A forecast of each store's daily revenue.
+"""A top-down forecast of each store's daily revenue.
 
 One store's days are too noisy to show a season, and a few mispriced sales distort any average of
 revenue. The forecast is therefore a product of three steadier parts:
 
-    sales of the whole chain that day  x  the store's share of them  x  its typical sale value
+    the chain's sales that day  x  their typical value  x  the store's usual share of revenue
 
 The chain's sales follow their recent level, the weekday, and the course that the same weeks took
-a year earlier.
+a year earlier. Typical values are medians over weeks. Only the chain's daily totals of the last
+56 weeks are collected.
 """
 
 from datetime import date
@@ -35,39 +36,36 @@ def forecast_store_revenue(sales: DataFrame, cutoff: date, days: int = 28) -> Da
     """
     if not 1 <= days <= _YEAR - _WEEK:
         raise ValueError(f"The forecast can reach from 1 to {_YEAR - _WEEK} days ahead")
-    store_days = _store_days(sales, cutoff, days)
-    past = store_days.where(F.col("day").between(1 - _HISTORY, 0))
-    history = np.zeros(_HISTORY)
-    for day, sale_count in past.groupBy("day").agg(F.sum("sale_count")).collect():
-        history[day - 1] = sale_count
-    chain_weight = float(history @ 0.5 ** (np.arange(_HISTORY)[::-1] / _SHARE_HALF_LIFE))
-    expected = _expected_chain_sales(history, days) / (chain_weight or 1.0)
+    store_days = stage(_store_days(sales, cutoff, days))
+    chain_revenue = _chain_forecast(*_chain_history(store_days), days)
+    stores = _store_profiles(store_days)
+    store_share = F.zeroifnull(F.try_divide("scale", stores.agg(F.sum("scale")).scalar()))
 
     def revenue_on(day: Column) -> Column:
-        return F.coalesce(F.try_element_at("revenue_by_day", day), F.lit(0.0))
+        return F.zeroifnull(F.try_element_at("revenue_by_day", day))
 
     ahead = F.col("ahead")
-    horizon = F.posexplode(F.lit(expected.tolist())).alias("ahead", "chain_factor")
-    return (
-        _store_profiles(store_days)
-        .select("*", horizon)
-        .select(
-            "store_id",
-            F.date_add(F.lit(cutoff), ahead + 1).alias("forecast_date"),
-            revenue_on(ahead + 1).alias("actual_revenue"),
-            revenue_on(ahead % _WEEK + 1 - _WEEK).alias("naive_revenue"),
-            F.round(F.col("scale") * F.col("chain_factor"), 2).alias("forecast_revenue"),
-        )
+    horizon = F.posexplode(F.lit(chain_revenue.tolist())).alias("ahead", "chain_revenue")
+    return stores.select("*", horizon).select(
+        "store_id",
+        F.date_add(F.lit(cutoff), ahead + 1).alias("forecast_date"),
+        revenue_on(ahead + 1).alias("actual_revenue"),
+        revenue_on(ahead % _WEEK + 1 - _WEEK).alias("naive_revenue"),
+        F.round(F.col("chain_revenue") * store_share, 2).alias("forecast_revenue"),
     )
 
 
+def _is_history() -> Column:
+    return F.col("day").between(1 - _HISTORY, 0)
+
+
 def _store_days(sales: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Sales and revenue for each store and `day`, which is 0 at the cutoff."""
     day = F.datediff("transaction_date", F.lit(cutoff))
     known = sales.where(F.isnotnull("store_id") & (day <= days))
-    totals = totals_by(known, "store_id", day.alias("day"))
-    revenue = to_dollars(F.col("cents")).alias("revenue")
-    return stage(totals.select("store_id", "day", "sale_count", revenue))
+    return totals_by(known, "store_id", day.alias("day")).select(
+        "store_id", "day", "sale_count", to_dollars(F.col("cents")).alias("revenue")
+    )
 
 
 def _store_profiles(store_days: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def _store_profiles(store_days: DataFrame) -> DataFrame:
     day = F.col("day")
 
     def learned(value: Column) -> Column:
-        return F.sum(F.when(day.between(1 - _HISTORY, 0), value))
+        return F.sum(F.when(_is_history(), value))
 
     weeks = store_days.groupBy("store_id", F.ceil(day / _WEEK).alias("week")).agg(
         learned(F.col("sale_count") * F.pow(2.0, day / _SHARE_HALF_LIFE)).alias("weight"),
@@ -84,23 +82,32 @@ def _store_profiles(store_days: DataFrame) -> DataFrame:
     )
     # The median sees one value for each week, and the map one entry for each day shown.
     profiles = weeks.groupBy("store_id").agg(
-        F.zeroifnull(F.sum("weight") * F.median("sale_value")).alias("scale"),
+        (F.sum("weight") * F.median("sale_value")).alias("scale"),
         F.map_from_entries(F.flatten(F.collect_list("shown"))).alias("revenue_by_day"),
         F.min("week").alias("first_week"),
     )
     return profiles.where(F.col("first_week") <= 0)
 
 
-def _expected_chain_sales(history: np.ndarray, days: int) -> np.ndarray:
-    """The chain's expected sales on each coming day, from its daily sales up to the cutoff."""
-    if not history.any():
+def _chain_history(store_days: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The chain's sales and revenue by week and weekday, ending with the cutoff."""
+    totals = store_days.where(_is_history()).groupBy("day").sum("sale_count", "revenue")
+    history = np.zeros((2, _HISTORY))
+    for day, *figures in totals.collect():
+        history[:, day - 1] = figures
+    return tuple(history.reshape(2, -1, _WEEK))
+
+
+def _chain_forecast(sales: np.ndarray, revenue: np.ndarray, days: int) -> np.ndarray:
+    """The chain's expected revenue on each coming day. The season needs a full history."""
+    traded = sales.any(axis=1)
+    if not traded.any():
         return np.zeros(days)
-    weeks = history.reshape(-1, _WEEK)
-    weekday = np.resize(weeks.mean(axis=0) / history.mean(), days)
-    trading = weeks[np.argmax(weeks.any(axis=1)) :].ravel()
-    level = trading[-_LEVEL_SPAN:].mean()
-    if len(trading) < _HISTORY:
-        return level * weekday
-    smoothed = np.convolve(history, np.full(_WEEK, 1 / _WEEK), mode="same")
-    season = smoothed[_LEVEL_SPAN : _LEVEL_SPAN + days] / history[:_LEVEL_SPAN].mean()
-    return level * weekday * season
+    sale_value = np.median(revenue[traded].sum(axis=1) / sales[traded].sum(axis=1))
+    weekday = np.resize(sales.mean(axis=0) / sales.mean(), days)
+    since_opening = sales[traded.argmax() :].ravel()
+    level, season = since_opening[-_LEVEL_SPAN:].mean(), 1.0
+    if len(since_opening) == _HISTORY:
+        smoothed = np.convolve(since_opening, np.full(_WEEK, 1 / _WEEK), mode="same")
+        season = smoothed[_LEVEL_SPAN : _LEVEL_SPAN + days] / since_opening[:_LEVEL_SPAN].mean()
+    return level * season * weekday * sale_value

@@ -55,8 +55,8 @@ def run(spark: SparkSession, settings: Settings) -> RunResult:
     lake = Lake.at(spark, settings.output_path, settings.fact_path, settings.summaries_path)
     try:
         return publish(extract(spark, settings), lake, settings.options)
-    except Exception:
-        log.exception("The run from %s to %s failed", settings.input_path, settings.output_path)
+    except Exception as error:
+        log.error("The run on %s failed: %s", settings.input_path, error)
         raise
 
 
@@ -82,11 +82,13 @@ def publish(raw: DataFrame, lake: Lake, options: RunOptions = RunOptions()) -> R
         lake.set_status(FAILED)
         raise
     lake.set_status(SUCCESS)
+    duration = time.monotonic() - started
+    log.info("Published %d sales to %s in %.1f seconds", written, lake.root, duration)
     return RunResult(
         status=SUCCESS,
         records_extracted=extracted,
         records_processed=written,
-        duration_seconds=time.monotonic() - started,
+        duration_seconds=duration,
         summaries=tuple(summary.name for summary in options.summaries),
         verdicts=verdicts,
         report=text,

@@ -42,14 +42,14 @@ RUNNING_CUSTOMER_SUMMARY_SQL = with_sales(FIRST_ARRIVALS_SQL) + BY_CUSTOMER
 def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published raw sales, kept current with the feed's latest record of each transaction."""
     lake = lake_with_fact(spark, data_dir)
-    start_upserts(_feed(spark, data_dir), lake, _checkpoint(spark)).awaitTermination()
+    start_upserts(_feed(spark, data_dir), lake, [], _checkpoint(spark)).awaitTermination()
     return lake.fact.read()
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's daily totals, with earlier days revised by late, corrected and voided sales."""
     lake, feed = new_lake(spark), _feed(spark, data_dir)
-    start_upserts(feed, lake, _checkpoint(spark), [DAILY_SALES]).awaitTermination()
+    start_upserts(feed, lake, [DAILY_SALES], _checkpoint(spark)).awaitTermination()
     return lake.read(DAILY_SALES.name)
 
 

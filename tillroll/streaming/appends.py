@@ -15,7 +15,7 @@ from tillroll.schema import TRANSACTION_ID
 from tillroll.sources.lake import FactTable, in_months, months_of
 from tillroll.sources.scratch import scratch_scope, stage
 from tillroll.sources.versions import SnapshotTable
-from tillroll.streaming.runner import start
+from tillroll.streaming.runner import start_updates
 
 
 def new_sales(feed: DataFrame) -> DataFrame:
@@ -47,8 +47,7 @@ def start_fact_appends(
             fact.append(sales)
         may_repeat = False
 
-    writer = new_sales(feed).writeStream.outputMode("update").foreachBatch(append)
-    return start(writer, checkpoint, every)
+    return start_updates(new_sales(feed), append, checkpoint, every)
 
 
 def start_running_summary(
@@ -71,8 +70,7 @@ def start_running_summary(
         exact = F.struct(*TOTAL_COLUMNS).alias("totals")
         table.write(totals.select(*summary.keys, *summary.measure_columns(), exact), batch_id)
 
-    writer = new_sales(feed).writeStream.outputMode("update").foreachBatch(add)
-    return start(writer, checkpoint, every)
+    return start_updates(new_sales(feed), add, checkpoint, every)
 
 
 def _append_missing(sales: DataFrame, fact: FactTable) -> None:

@@ -1,10 +1,21 @@
 """Opening the feed as a stream and starting streaming queries."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.schema import FEED_SCHEMA
 
+# State with an entry for every transaction outgrows the heap. RocksDB keeps it on the executors'
+# disks, and with a change log a batch saves only what it changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed's Parquet files under `path` as a stream, oldest file first."""
@@ -18,3 +29,25 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     """Start a query that runs at the interval `every`, or else until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def start_updates(
+    updates: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Start a query with large state, which hands each batch's updated rows and id to `store`.
+
+    State store settings that the session has chosen stay. The others apply to this query only.
+    """
+    settings = updates.sparkSession.conf
+    unset = [name for name in _LARGE_STATE if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, _LARGE_STATE[name])
+        writer = updates.writeStream.outputMode("update").foreachBatch(store)
+        return start(writer, checkpoint, every)
+    finally:
+        for name in unset:
+            settings.unset(name)

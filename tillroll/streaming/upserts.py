@@ -9,14 +9,14 @@ from tillroll.operators.changes import latest_versions
 from tillroll.operators.summaries import Summary
 from tillroll.plans.merge import merge_versions
 from tillroll.sources.lake import Lake
-from tillroll.streaming.runner import start
+from tillroll.streaming.runner import start_updates
 
 
 def start_upserts(
     feed: DataFrame,
     lake: Lake,
+    summaries: Sequence[Summary],
     checkpoint: str,
-    summaries: Sequence[Summary] = (),
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the lake's fact and the given summaries current with new, corrected and voided sales.
@@ -29,5 +29,4 @@ def start_upserts(
     def merge(versions: DataFrame, batch_id: int) -> None:
         merge_versions(versions, lake, summaries)
 
-    writer = latest_versions(feed).writeStream.outputMode("update").foreachBatch(merge)
-    return start(writer, checkpoint, every)
+    return start_updates(latest_versions(feed), merge, checkpoint, every)
