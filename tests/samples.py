@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tillroll.operators.cleaning import clean
 from tillroll.operators.enrichment import enrich
 from tillroll.schema import FEED_SCHEMA, RAW_SCHEMA, SALE_COLUMNS
+from tillroll.sources.csv_files import HEADER
 
 NAN, INFINITY = float("nan"), float("inf")
 FEED_START = datetime(2025, 1, 1, tzinfo=UTC)
@@ -65,6 +66,22 @@ def received(feed_id: int, record: dict, minute: int | None = None, batch_id: in
     return {"feed_id": feed_id, "batch_id": batch_id, "received_at": instant} | record
 
 
+def csv_line(transaction_id: str = "T1", **changes: object) -> str:
+    """A `sale` as a CSV line. Fields are written as they are given, without quoting."""
+    return ",".join(map(str, sale(transaction_id, **changes).values()))
+
+
+def write_csv(path: Path, lines: Iterable[str], header: str = HEADER) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in (header, *lines)), encoding="utf-8")
+
+
+def data_files(folder: str | Path) -> dict[str, int]:
+    """The time of the last change of each Parquet file under `folder`, by relative path."""
+    found = Path(folder).rglob("*.parquet")
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
 def as_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

@@ -1,4 +1,8 @@
-"""Loading tables into a relational database over JDBC."""
+"""Loading tables into a relational database over JDBC.
+
+Values arrive unchanged, except dates from 5 to 14 October 1582: JDBC's calendar skips those days
+and stores the 15th.
+"""
 
 import logging
 import os
