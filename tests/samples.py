@@ -26,7 +26,10 @@ _ODD_VALUES = {
     "customer_id": [None, "", "CUST000000000", "CUST000000011", " C1", "Ｃ", "🛒", "C" * 51],
     "product_id": [None, "", "PROD00000007", "p1", "Ｐ5", "🧺", "P" * 51],
     "product_name": [None, "", "  ", " Mug ", "Mug\t", '12" pan, red', "🌿" * 255, "n" * 256],
-    "category": [None, "", "  ", " toys ", "TOYS", "épicerie", "$2 bin", "𐐨ld", "Toys\xa0", "c" * 101],
+    "category": [
+        *(None, "", "  ", " toys ", "TOYS", "Toys\xa0"),
+        *("épicerie", "$2 bin", "𐐨ld", "c" * 101),
+    ],
     "quantity": [None, 0, -1, 3, 7, 144, 2**31 - 1],
     "unit_price": [None, 0.0, -0.01, NAN, INFINITY, -INFINITY, 1.005, 1.115, 0.004, 49.995, 500.0],
     "transaction_date": [
@@ -143,5 +146,6 @@ def odd_feed(count: int, seed: int, ids: int) -> list[dict]:
 def write_odd_tables(folder: Path) -> str:
     """Make `folder` a data folder full of odd rows."""
     export = [sale(quantity=text, unit_price=text, category=text) for text in _ODD_NUMBER_TEXTS]
-    raw = [*odd_sales(900, seed=1, ids=2000), sale("T-huge", unit_price=123456789.0, quantity=99999)]
+    huge = sale("T-huge", unit_price=123456789.0, quantity=99999)
+    raw = [*odd_sales(900, seed=1, ids=2000), huge]
     return write_tables(folder, raw, odd_feed(400, seed=2, ids=500), export)

@@ -33,9 +33,9 @@ def test_a_run_stores_the_fact_and_ordered_summaries(spark, lake, many_tasks, ca
     sales = fact_frame(spark, rows)
 
     assert_same_rows(lake.fact.read(), sales)
-    assert {"year=2024/month=1", "year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__"} < {
-        str(Path(name).parent) for name in data_files(lake.fact_path)
-    }
+    partitions = {Path(name).parts[:-1] for name in data_files(lake.fact_path)}
+    assert ("year=2024", "month=1") in partitions
+    assert ("year=__HIVE_DEFAULT_PARTITION__", "month=__HIVE_DEFAULT_PARTITION__") in partitions
     for summary in SUMMARIES:
         files = sorted(Path(lake.root, "aggregations", summary.name).glob("*.parquet"))
         stored = pa.concat_tables(map(pq.read_table, files))
@@ -84,7 +84,7 @@ def test_a_restart_leaves_nothing_of_the_earlier_run(spark, lake):
     assert lake.status() == "success"
     assert not Path(lake.fact_path, "year=2019").exists()
     assert_same_rows(lake.fact.read(), fact_frame(spark, rows))
-    assert_same_rows(lake.read("daily_sales"), DAILY_SALES.of(fact_frame(spark, rows)))
+    assert_same_rows(lake.read(DAILY_SALES), DAILY_SALES.of(fact_frame(spark, rows)))
 
 
 def test_an_error_is_logged_and_raised(spark, tmp_path, caplog):

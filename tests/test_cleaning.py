@@ -88,8 +88,9 @@ def test_conforming_matches_names_in_any_case_and_is_stable(spark):
 
 def test_a_sale_without_an_id_counts_in_money_but_not_as_a_transaction(spark):
     sales = fact_frame(spark, [sale("T1", unit_price=1.0), sale(None, unit_price=1.01)])
-    assert rows_of(summaries.SALES_BY_CATEGORY.of(sales)) == [("Kitchenware", 1, 2, 2.01, 1.01, 1.01)]
-    assert rows_of(summaries.overall_stats(sales)) == [(2, 2.01, 1.01)]
+    categories = summaries.SALES_BY_CATEGORY.of(sales)
+    assert rows_of(categories) == [("Kitchenware", 1, 2, 2.01, 1.01, 1.01)]
+    assert rows_of(summaries.OVERALL_STATS.unordered(sales)) == [(2, 2.01, 1.01)]
 
 
 def test_unknown_summaries_are_refused():

@@ -51,8 +51,9 @@ def test_running_totals_equal_a_plain_window(spark, skewed, keys):
 
 
 def test_a_hot_key_is_numbered_by_several_tasks(skewed):
-    numbered = with_position(skewed, ["key"], [F.asc("id")]).withColumn("task", F.spark_partition_id())
-    hot = [row for row in numbered.collect() if row.key == 50]
+    numbered = with_position(skewed, ["key"], [F.asc("id")])
+    rows = numbered.withColumn("task", F.spark_partition_id()).collect()
+    hot = [row for row in rows if row.key == 50]
     assert sorted(row.position for row in hot) == list(range(1, len(hot) + 1))
     assert len({row.task for row in hot}) >= 3
 
@@ -68,7 +69,8 @@ def test_exactly_the_first_row_of_each_group_is_marked(skewed):
 def test_salted_join_equals_a_plain_join_without_its_large_task(skewed, how):
     rows = skewed.dropna(subset="key")
     lookup = rows.where("key >= 10").groupBy("key").count()
-    salted, plain = salted_join(rows, lookup, ["key"], "count", ["id"], how), rows.join(lookup, "key", how)
+    salted = salted_join(rows, lookup, ["key"], "count", ["id"], how)
+    plain = rows.join(lookup, "key", how)
     assert_same_rows(salted, plain)
     assert largest_task(salted) < largest_task(plain) * 0.6
 

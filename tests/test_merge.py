@@ -8,8 +8,9 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.failures import stopped_at
 from tests.samples import data_files, fact_frame, feed_frame, received, sale
 from tillroll.operators import changes
+from tillroll.operators.quality import QualityLimits
 from tillroll.operators.summaries import CUSTOMER_SUMMARY, DAILY_SALES, SUMMARIES
-from tillroll.plans import merge
+from tillroll.plans import merge, upkeep
 from tillroll.sources.lake import FactTable, Lake
 from tillroll.sources.scratch import stage
 
@@ -42,7 +43,7 @@ MERGED = [STORED["resent"], STORED["neighbour"], STORED[None], MOVED, DATED, NEW
 def lake(spark, tmp_path):
     lake = Lake.at(spark, str(tmp_path))
     lake.fact.overwrite(fact_frame(spark, STORED.values()))
-    lake.write_summary(CUSTOMER_SUMMARY.name, CUSTOMER_SUMMARY.of(lake.fact.read()))
+    lake.write_summary(CUSTOMER_SUMMARY, CUSTOMER_SUMMARY.unordered(lake.fact.read()))
     return lake
 
 
@@ -54,7 +55,7 @@ def assert_merged(lake, summaries=(CUSTOMER_SUMMARY,)):
     expected = stage(fact_frame(lake.spark, MERGED))
     assert_same_rows(lake.fact.read(), expected)
     for summary in summaries:
-        assert_same_rows(lake.read(summary.name), summary.unordered(expected))
+        assert_same_rows(lake.read(summary), summary.unordered(expected))
 
 
 def test_only_changed_months_are_rewritten(lake):
@@ -79,7 +80,7 @@ def test_merging_the_same_feed_again_touches_no_file(lake):
 
 def test_every_summary_can_be_kept_current(lake):
     for summary in SUMMARIES:
-        lake.write_summary(summary.name, summary.unordered(lake.fact.read()))
+        lake.write_summary(summary, summary.unordered(lake.fact.read()))
     merge_feed(lake, SUMMARIES)
     assert_merged(lake, SUMMARIES)
 
@@ -131,3 +132,31 @@ def test_restatement_names_added_removed_and_restated_days(spark, lake):
         "2024-04-11": ("added", 0, 1, 0.0, 10.0, 10.0),
         "2025-01-01": ("added", 0, 1, 0.0, 10.0, 10.0),
     }
+
+
+def test_failing_deliveries_are_held_back_unchanged(spark, lake, tmp_path):
+    faulty = [received(10, sale("neighbour", transaction_date="soon"), batch_id=2)]
+    # Limits that `FEED` meets with its nine rows, two of which have no product name.
+    held_path, limits = str(tmp_path / "held"), QualityLimits(9, max_null_percentage=25)
+    feed = feed_frame(spark, FEED + faulty)
+    merge.merge_passing_deliveries(feed, lake, held_path, [CUSTOMER_SUMMARY], limits)
+    assert_merged(lake)
+    assert_same_rows(spark.read.parquet(held_path), feed_frame(spark, faulty))
+
+
+def test_reconciling_finds_a_summary_that_a_merge_left_behind(lake):
+    def findings():
+        return rows_of(upkeep.reconcile(lake, [CUSTOMER_SUMMARY]))
+
+    assert findings() == [("customer_summary", 4, 0, 0, 0, True)]
+    merge_feed(lake, summaries=())
+    assert findings() == [("customer_summary", 4, 1, 3, 1, False)]
+
+
+def test_compacting_merges_small_files_and_keeps_the_rows(spark, lake):
+    for number in range(3):
+        lake.fact.append(fact_frame(spark, [sale(f"late {number}", transaction_date=None)]))
+    rows = stage(lake.fact.read())
+    assert upkeep.compact(lake.fact, min_files=3) == {(None, None)}
+    assert_same_rows(lake.fact.read(), rows)
+    assert len(data_files(lake.fact_path)) == 4

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.samples import data_files
-from tillroll.plans.concurrency import for_each
+from tillroll.concurrency import for_each
 from tillroll.sources.scratch import SHARED_FOLDER_SETTING, scratch_scope, shared_folder, stage
 
 

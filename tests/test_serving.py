@@ -13,6 +13,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import fact_frame, odd_sales, raw_frame, sale
 from tillroll.operators import constraints
 from tillroll.operators.constraints import FACT_TABLE, SERVING_TABLES
+from tillroll.operators.summaries import CUSTOMER_SUMMARY, DAILY_SALES
 from tillroll.plans import batch, serving
 from tillroll.plans.settings import RunOptions
 from tillroll.queries.cleaning import ENRICHED_SALES_SQL
@@ -47,16 +48,16 @@ def lake(spark, tmp_path_factory, options):
 
 
 def test_tables_are_read_by_name_with_an_optional_limit(lake):
-    assert_same_rows(serving.read_table(lake, "agg_daily_sales"), lake.read("daily_sales"))
+    assert_same_rows(serving.read_table(lake, "agg_daily_sales"), lake.read(DAILY_SALES))
     assert serving.read_table(lake, "sales_transactions", limit=3).count() == 3
     with pytest.raises(ValueError, match="Unknown table"):
         serving.read_table(lake, "agg_daily_sales; SELECT 1")
 
 
 def test_analysts_can_query_but_not_write(lake):
-    statement = "SELECT total_spent FROM agg_customer_summary ORDER BY total_spent -- least first\n;"
+    statement = "SELECT total_spent FROM agg_customer_summary ORDER BY total_spent -- a note\n;"
     spent = rows_of(serving.run_query(lake, statement))
-    assert spent == sorted(rows_of(lake.read("customer_summary").select("total_spent")))
+    assert spent == sorted(rows_of(lake.read(CUSTOMER_SUMMARY).select("total_spent")))
     with pytest.raises(ParseException):
         serving.run_query(lake, "INSERT INTO agg_daily_sales SELECT * FROM agg_daily_sales")
 
@@ -67,7 +68,10 @@ def test_analysts_can_query_but_not_write(lake):
         ({}, "true"),
         ({"first_day": date(2023, 12, 31)}, "transaction_date >= '2023-12-31'"),
         ({"last_day": date(2024, 1, 2)}, "transaction_date <= '2024-01-02'"),
-        ({"customers": ["C1", "C2"], "regions": ["North"]}, "customer_id IN ('C1', 'C2') AND region = 'North'"),
+        (
+            {"customers": ["C1", "C2"], "regions": ["North"]},
+            "customer_id IN ('C1', 'C2') AND region = 'North'",
+        ),
         ({"products": ["P1"], "categories": ["Toys"]}, "product_id = 'P1' AND category = 'Toys'"),
         ({"customers": []}, "false"),
     ],
@@ -107,14 +111,16 @@ def test_catalog_tables_keep_their_rules_and_lose_no_row(spark, lake, tmp_path):
     for table in SERVING_TABLES:
         stored, counts = spark.table(f"shop.{table.name}"), measured[table.name]
         assert constraints.violations(stored, table).collect() == []
+        assert stored.select(table.key).distinct().count() == counts.rows_loaded
         assert dict(stored.dtypes)[table.stamp] == "timestamp"
         assert dict(stored.dtypes)[table.revenue] == constraints.MONEY_TYPES[table.revenue]
-        assert counts.rows_loaded + counts.rows_quarantined == lake.read(table.output).count()
+        assert counts.rows_loaded + counts.rows_quarantined == lake.read(table.summary).count()
         assert database.count(spark, table.name) == counts.rows_loaded
 
     renamed = spark.table("shop.agg_product_performance").where("product_id = 'renamed'")
     assert [row.product_name for row in renamed.collect()] == ["Best"]
-    set_aside = quarantine.where("table_name = 'agg_product_performance' AND record LIKE '%renamed%'")
+    products = quarantine.where("table_name = 'agg_product_performance'")
+    set_aside = products.where("record LIKE '%renamed%'")
     assert {json.loads(row.record)["total_revenue"]: row.reason for row in set_aside.collect()} == {
         900.0: "max_length:product_name",
         19.0: "unique:product_id",
@@ -126,8 +132,8 @@ def test_the_database_equals_the_parquet_outputs(spark, lake, options):
     skipped_day = {date(1582, 10, 10): date(1582, 10, 15)}
     for table in SERVING_TABLES:
         stored = options.database.query(spark, f"SELECT * FROM {table.name}")
-        assert stored.dtypes == lake.read(table.output).dtypes
-        written = rows_of(lake.read(table.output))
+        assert stored.dtypes == lake.read(table.summary).dtypes
+        written = rows_of(lake.read(table.summary))
         expected = [tuple(skipped_day.get(value, value) for value in row) for row in written]
         assert Counter(rows_of(stored)) == Counter(expected)
     assert_same_rows(

@@ -9,7 +9,16 @@ import pytest
 
 from tests.comparing import assert_matches_sql, rows_of
 from tests.failures import stopped_at
-from tests.samples import as_table, csv_line, fact_frame, odd_feed, odd_sales, sale, write_csv, write_tables
+from tests.samples import (
+    as_table,
+    csv_line,
+    fact_frame,
+    odd_feed,
+    odd_sales,
+    sale,
+    write_csv,
+    write_tables,
+)
 from tillroll.operators.summaries import CUSTOMER_SUMMARY, DAILY_SALES
 from tillroll.queries import incremental, streams
 from tillroll.schema import FEED_SCHEMA
@@ -86,7 +95,8 @@ def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, tmp_path):
     fact = FactTable(spark, str(tmp_path))
     fact.append(fact_frame(spark, [sale("T1")]))
     # What a writer leaves that is killed between committing its tasks and committing its job.
-    shutil.copytree(tmp_path / "year=2024", tmp_path / "_temporary/0/task_1_0001_m_000000/year=2024")
+    finished_task = tmp_path / "_temporary/0/task_1_0001_m_000000"
+    shutil.copytree(tmp_path / "year=2024", finished_task / "year=2024")
     fact.append(fact_frame(spark, [sale("T2")]))
     assert sorted(row.transaction_id for row in fact.read().collect()) == ["T1", "T2"]
 
@@ -134,7 +144,7 @@ def test_daily_totals_follow_late_corrections(spark, arrivals):
     with stopped_at(Lake, "write_summary", after=True):
         catch_up(4)
     catch_up(3, 1)
-    assert_matches_sql(lake.read("daily_sales"), streams.REVISED_DAILY_SALES_SQL, arrivals.data_dir)
+    assert_matches_sql(lake.read(DAILY_SALES), streams.REVISED_DAILY_SALES_SQL, arrivals.data_dir)
 
 
 def test_hourly_figures_take_in_late_rows(spark, arrivals):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.customers import identified_sales
 from tillroll.operators.components import connected_components
 from tillroll.operators.itemsets import Baskets
+from tillroll.sources.scratch import stage
 
 
 def visit_baskets(sales: DataFrame, max_size: int) -> Baskets:
@@ -70,7 +71,8 @@ def affinity_groups(sales: DataFrame, min_baskets: int = 3, min_percent: int = 5
 def _pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Frequent pairs, with the number of baskets that hold both and that hold each."""
     items = F.col("items")
-    counts = baskets.item_counts()
+    # Stored, so that Spark knows their size and can split the pairs of a bestseller.
+    counts = stage(baskets.item_counts())
     return (
         baskets.frequent_sets(min_baskets)
         .select(items[0].alias("product_a"), items[1].alias("product_b"), "baskets")

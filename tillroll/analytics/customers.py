@@ -44,14 +44,16 @@ def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
         "f_score": F.col("purchases"),
         "m_score": to_cents(F.col("spent")),
     }
-    long_form = as_rows(record(name=name, merit=merit.cast(CENTS)) for name, merit in merits.items())
+    long_form = as_rows(record(name=name, merit=merits[name].cast(CENTS)) for name in merits)
     histogram = customers.select(long_form).groupBy("name", "merit").count()
     ranked = with_running_totals(histogram, ["name"], [F.asc("merit")], {"peers": F.col("count")})
     level = F.expr(f"cast(1 + {RFM_LEVELS} * peers_before div peers_overall as int)")
-    starts = ranked.groupBy("name", level.alias("level")).agg(F.min("merit")).collect()
+    starts = ranked.groupBy("name", level.alias("level")).agg(F.min("merit").alias("merit"))
+    bounds = starts.collect()
 
     def score(name: str) -> Column:
-        reached = [F.when(merits[name] >= start, level) for of, level, start in starts if of == name]
+        own = (bound for bound in bounds if bound.name == name)
+        reached = [F.when(merits[name] >= bound.merit, bound.level) for bound in own]
         return F.array_max(F.array(F.lit(1), *reached))
 
     return customers.withColumns({name: score(name) for name in merits})

@@ -38,7 +38,7 @@ def distinct_customers(sales: DataFrame, precision_bits: int = 14) -> DataFrame:
     )
 
 
-def amount_percentiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def amount_percentiles(sales: DataFrame, accuracy: int = 4_000) -> DataFrame:
     """Each category's median, 90th and 99th percentile of transaction value.
 
     Each is a real amount, whose rank is off by about 1 / `accuracy` of the sales at most.

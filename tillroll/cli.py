@@ -9,12 +9,13 @@ from pyspark.sql import SparkSession
 
 from tillroll.operators.constraints import SERVING_TABLES
 from tillroll.operators.summaries import CUSTOMER_SUMMARY, SUMMARIES, summaries_named
-from tillroll.plans import batch, merge, quarantine, releases, serving
+from tillroll.plans import batch, merge, quarantine, releases, serving, upkeep
 from tillroll.plans.settings import INPUT_FORMATS, Settings, load_settings
 from tillroll.schema import FEED_SCHEMA
 from tillroll.sources import csv_files
 from tillroll.sources.database import Database
 from tillroll.sources.lake import Lake
+from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.versions import SnapshotTable, list_versions
 from tillroll.streaming import appends, ingest, monitor, upserts
 from tillroll.streaming.runner import stream_feed
@@ -32,7 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     borrowed = SparkSession.getActiveSession()
     spark = borrowed or SparkSession.builder.appName(f"tillroll {options.name}").getOrCreate()
     try:
-        options.command(spark, options)
+        with scratch_scope(spark):
+            options.command(spark, options)
     except Exception:
         log.exception("The command %s failed", options.name)
         return 1
@@ -77,7 +79,11 @@ def screen(spark: SparkSession, options: argparse.Namespace) -> None:
 def update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a Parquet feed of new, corrected and voided sales into the published outputs."""
     feed = spark.read.schema(FEED_SCHEMA).parquet(options.input)
-    merge.merge_feed(feed, Lake.at(spark, options.output), summaries_named(options.summaries))
+    lake, summaries = Lake.at(spark, options.output), summaries_named(options.summaries)
+    if options.hold_back:
+        merge.merge_passing_deliveries(feed, lake, options.hold_back, summaries)
+    else:
+        merge.merge_feed(feed, lake, summaries)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,6 +107,17 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the groups in which each published summary differs from the published fact."""
+    lake = _published(spark, options.input)
+    upkeep.reconcile(lake, list(filter(lake.has_summary, SUMMARIES))).show(truncate=False)
+
+
+def compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the months of the fact in which appends have left many small files."""
+    upkeep.compact(Lake.at(spark, options.output).fact)
+
+
 def serve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fill the typed serving tables from published outputs, setting aside rows that do not fit."""
     database = Database.from_environment() if options.database else None
@@ -112,13 +129,15 @@ def serve(spark: SparkSession, options: argparse.Namespace) -> None:
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer a SQL query over published outputs, named sales_transactions and agg_<summary>."""
     lake = _published(spark, options.input)
-    stored = [each for each in SERVING_TABLES if not each.summary or lake.has_summary(each.output)]
+    stored = [each for each in SERVING_TABLES if not each.summary or lake.has_summary(each.summary)]
     serving.run_query(lake, options.statement, stored).show(options.rows, truncate=False)
 
 
 def _published(spark: SparkSession, root: str) -> Lake:
     """The outputs under `root`: its current release, if it holds releases."""
-    return releases.open_release(spark, root) if list_versions(spark, root) else Lake.at(spark, root)
+    if list_versions(spark, root):
+        return releases.open_release(spark, root)
+    return Lake.at(spark, root)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -150,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
         quarantine="the folder for malformed lines",
     )
     updating = add(update, input="the feed", output="the folder of an earlier run")
+    updating.add_argument("--hold-back", help="a folder for deliveries that fail the quality gate")
 
     streaming = add(
         stream,
@@ -161,6 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     streaming.add_argument("--files-per-batch", type=int, help="by default all that have arrived")
 
+    add(reconcile, input="the folder of an earlier run")
+    add(compact, output="the folder that a stream appends to")
+
     filling = add(serve, input="the folder of an earlier run", output="the tables' folder")
     filling.add_argument("--schema", default=serving.SERVING_SCHEMA, help="in Spark's catalog")
 

@@ -1,8 +1,8 @@
 """Running independent Spark actions side by side, so that small ones do not idle the cluster."""
 
-import contextvars
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,17 +10,17 @@ from pyspark.sql import SparkSession
 _MAX_ACTIONS = 8
 
 
-def for_each[Item](
-    spark: SparkSession, items: Iterable[Item], action: Callable[[Item], object]
-) -> None:
-    """Call `action` for all items at once. When all have ended, raise the first error, if any.
+def for_each[Item, Result](
+    spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
+) -> list[Result]:
+    """Call `action` for all items at once and return the results in order.
 
-    Each call keeps the caller's job group, scheduler pool and scratch scope.
+    An error is raised only when all calls have ended. Each call keeps the caller's job group,
+    scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
         calls = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
         ]
-    for call in calls:
-        call.result()
+    return [call.result() for call in calls]

@@ -38,7 +38,8 @@ def suggest_categories(sales: DataFrame, test_endings: Collection[str] = ("0", "
 
     price_clue = F.concat(F.lit("price:"), F.col("price_level").cast("string"))
     all_clues = F.array_append(words(F.coalesce("product_name", F.lit(""))), price_clue)
-    clues = stage(variants.select("product_id", F.explode(all_clues).alias("clue")).dropna().distinct())
+    found = variants.select("product_id", F.explode(all_clues).alias("clue"))
+    clues = stage(found.dropna().distinct())
     model = stage(_clue_votes(clues, taught))
     votes = salted_join(clues, model, ["clue"], "products", spread_by=["product_id"])
     tallies = votes.groupBy("product_id", "known_category").agg(F.sum("weight").alias("count"))

@@ -6,10 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.rows import as_rows, record
 from tillroll.operators.joins import union_all
 from tillroll.operators.ranking import mark_first
-from tillroll.operators.summaries import SUMMARIES, Measure, Summary, shared_totals
+from tillroll.operators.summaries import SUMMARIES, Measure, Summary, summarize
 from tillroll.schema import TRANSACTION_ID
 from tillroll.sources.lake import FACT_NAME
 from tillroll.sources.scratch import stage
@@ -57,6 +56,11 @@ class ServingTable:
         """The primary key."""
         return self.summary.keys[0] if self.summary else TRANSACTION_ID
 
+    @property
+    def key_may_repeat(self) -> bool:
+        """Whether the output is grouped more finely than by its key. Otherwise that is unique."""
+        return self.summary is not None and len(self.summary.keys) > 1
+
     @property
     def required(self) -> tuple[str, ...]:
         """The columns that must not be null."""
@@ -88,36 +92,28 @@ def conform(rows: DataFrame, table: ServingTable, loaded_at: datetime | None = N
 
 
 def violations(rows: DataFrame, table: ServingTable) -> DataFrame:
-    """For each check and column that some row fails, the number of such rows.
-
-    `rows` is read twice, each time in part, so it should be a stored table.
-    """
-    checks = _row_checks(rows, table)
-    counted = rows.agg(F.array(*map(F.count_if, checks.values())).alias("failures"))
-    single_rows = counted.select(
-        as_rows(
-            record(check_name=check, column_name=column, bad_rows=F.col("failures")[place])
-            for place, (check, column) in enumerate(checks)
-        )
-    )
-    key_counts = rows.where(F.isnotnull(table.key)).groupBy(table.key).count()
-    repeated_keys = key_counts.where(F.col("count") > 1).agg(
-        F.lit("unique").alias("check_name"),
-        F.lit(table.key).alias("column_name"),
-        F.sum("count").alias("bad_rows"),
+    """For each check and column that some row of an output fails, the number of such rows."""
+    counters = {rule: F.count_if(fails) for rule, fails in _row_checks(rows, table).items()}
+    if table.key_may_repeat:
+        counters[f"unique:{table.key}"] = F.nullif(F.count(table.key), F.lit(1))
+        rows = rows.groupBy(table.key).agg(*(count.alias(name) for name, count in counters.items()))
+        counters = {name: F.sum(name) for name in counters}
+    counted = rows.agg(*(count.alias(name) for name, count in counters.items()))
+    failed = counted.unpivot([], list(counters), "rule", "bad_rows").where(F.col("bad_rows") > 0)
+    rule = F.split("rule", ":")
+    return failed.select(
+        F.lit(table.name).alias("table_name"),
+        rule[0].alias("check_name"),
+        rule[1].alias("column_name"),
+        "bad_rows",
     )
-    failed = single_rows.unionByName(repeated_keys).where(F.col("bad_rows") > 0)
-    return failed.select(F.lit(table.name).alias("table_name"), "*")
 
 
 def all_violations(sales: DataFrame) -> DataFrame:
     """The `violations` of all eight tables that enriched sales would fill."""
     sales = stage(sales)
-    totals = stage(shared_totals(sales, SUMMARIES))
-    return union_all(
-        violations(table.summary.from_shared_totals(totals) if table.summary else sales, table)
-        for table in SERVING_TABLES
-    )
+    outputs = {FACT_NAME: sales} | summarize(sales, SUMMARIES)
+    return union_all(violations(outputs[table.output], table) for table in SERVING_TABLES)
 
 
 def with_rejection_reason(rows: DataFrame, table: ServingTable) -> DataFrame:
@@ -125,11 +121,9 @@ def with_rejection_reason(rows: DataFrame, table: ServingTable) -> DataFrame:
 
     Of otherwise sound rows that share a primary key, the first in published order may load.
     """
-    checks = _row_checks(rows, table)
-    failures = (F.when(fails, f"{check}:{column}") for (check, column), fails in checks.items())
+    failures = (F.when(fails, rule) for rule, fails in _row_checks(rows, table).items())
     checked = rows.withColumn("reason", F.coalesce(*failures))
-    if table.summary is None or table.summary.keys == (table.key,):
-        # Deduplication or grouping has made the key unique already.
+    if not table.key_may_repeat:
         return checked
     sound_first = [F.isnotnull("reason"), *table.summary.order()]
     repeated = F.when(~F.col("is_first"), f"unique:{table.key}")
@@ -141,12 +135,12 @@ def _declared(name: str) -> Column:
     return F.col(name).try_cast(MONEY_TYPES[name])
 
 
-def _row_checks(rows: DataFrame, table: ServingTable) -> dict[tuple[str, str], Column]:
-    """The condition under which a row fails, for each check and column."""
-    checks = {("not_null", name): F.isnull(name) for name in table.required}
+def _row_checks(rows: DataFrame, table: ServingTable) -> dict[str, Column]:
+    """The condition under which a row fails, for each `<check>:<column>`."""
+    checks = {f"not_null:{name}": F.isnull(name) for name in table.required}
     for name in rows.columns:
         if name in MAX_LENGTHS:
-            checks["max_length", name] = F.length(name) > MAX_LENGTHS[name]
+            checks[f"max_length:{name}"] = F.length(name) > MAX_LENGTHS[name]
         if name in MONEY_TYPES:
-            checks["max_value", name] = F.isnotnull(name) & _declared(name).isNull()
+            checks[f"max_value:{name}"] = F.isnotnull(name) & _declared(name).isNull()
     return checks

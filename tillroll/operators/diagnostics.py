@@ -7,8 +7,10 @@ from tillroll.functions.dates import ISO_DATE, is_bad_date
 from tillroll.functions.rows import as_rows, ascending, ascending_key, record
 from tillroll.functions.text import capitalize_first
 from tillroll.operators import cleaning
+from tillroll.operators.joins import salted_join
 from tillroll.operators.ranking import mark_first
 from tillroll.schema import SALE_COLUMNS, TRANSACTION_ID
+from tillroll.sources.scratch import stage
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -17,9 +19,10 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     All copies but a transaction's survivor are a `duplicate`. A survivor may have a
     `bad_quantity` or else a `bad_price`.
     """
-    marked = mark_first(raw, [TRANSACTION_ID], ascending(cleaning.SURVIVOR_COLUMNS), "survives")
+    suspects = _flag_repeats(raw).where(F.col("may_repeat") | ~cleaning.is_valid())
+    marked = mark_first(suspects, [TRANSACTION_ID], ascending(cleaning.SURVIVOR_COLUMNS))
     reason = (
-        F.when(~F.col("survives"), "duplicate")
+        F.when(~F.col("is_first"), "duplicate")
         .when(cleaning.has_bad_quantity(), "bad_quantity")
         .when(cleaning.has_bad_price(), "bad_price")
     )
@@ -55,7 +58,8 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     differing = (F.when(varies(name), name) for name in cleaning.SURVIVOR_COLUMNS)
     valid = cleaning.is_valid()
     survivor_is_valid = F.min_by(valid, ascending_key(cleaning.SURVIVOR_COLUMNS))
-    versions = raw.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
+    repeats = _flag_repeats(raw).where("may_repeat")
+    versions = repeats.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
     return (
         versions.groupBy(TRANSACTION_ID)
         .agg(
@@ -66,3 +70,16 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
         )
         .where(F.col("versions") > 1)
     )
+
+
+def _flag_repeats(raw: DataFrame) -> DataFrame:
+    """Add `may_repeat`, which is false only for a row that is certainly its id's only one.
+
+    Counting hashes of ids is cheap, and spares most rows the costly comparison of copies.
+    """
+    hashed = raw.withColumn("id_hash", F.xxhash64(TRANSACTION_ID))
+    repeated = stage(hashed.groupBy("id_hash").count().where(F.col("count") > 1))
+    # Exact copies differ in nothing but where they lie, so that is what spreads them.
+    placed = hashed.withColumn("source", F.spark_partition_id())
+    joined = salted_join(placed, repeated, ["id_hash"], "count", spread_by=["source"], how="left")
+    return joined.select(*raw.columns, F.isnotnull("count").alias("may_repeat"))

@@ -114,9 +114,9 @@ def _grow(holdings: DataFrame, elsewhere: DataFrame, size: int, min_baskets: int
 
     first = F.slice("items", 1, size - 1)
     second = F.concat(F.slice("items", 1, size - 2), F.slice("items", size, 1))
-    either_parent = as_rows([record(parent=first, other=second), record(parent=second, other=first)])
+    either_parent = [record(parent=first, other=second), record(parent=second, other=first)]
     looked_up = (
-        hopeful.select("items", either_parent)
+        hopeful.select("items", as_rows(either_parent))
         .join(kept_out.withColumnRenamed("items", "parent"), "parent")
         .join(holdings.select(F.col("items").alias("other"), "basket"), ["other", "basket"], "semi")
         .select(*paired.columns)

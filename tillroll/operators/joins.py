@@ -14,8 +14,8 @@ _ROW_OVERHEAD_BYTES = 96
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several tables, with columns matched by name."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+    """All rows of several tables, with columns matched by name and null where absent."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
 
 
 def join_null_safe(

@@ -1,10 +1,11 @@
 """The seven standard summaries of the fact, declared as data.
 
 Every measure derives from a few *totals* that can be combined in any order. Spark therefore
-pre-aggregates them in each task, which absorbs hot keys; several summaries can share one pass;
-and a stream can add a batch's totals to stored ones.
+pre-aggregates them in each task, which absorbs hot keys; coarse summaries roll up from fine
+ones; and a stream can add a batch's totals to stored ones.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -12,9 +13,11 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import for_each
 from tillroll.functions import money
 from tillroll.functions.rows import ascending, ascending_key, record
-from tillroll.schema import TRANSACTION_ID
+from tillroll.schema import FACT_SCHEMA, TRANSACTION_ID
+from tillroll.sources.scratch import stage
 
 # How the totals of two sets of sales combine.
 _TOTALS = {
@@ -44,19 +47,20 @@ def with_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def combined_totals() -> list[Column]:
-    """Aggregates that combine rows of totals. Spark prunes those that a query does not use."""
-    return [combine(name).alias(name) for name, combine in _TOTALS.items()]
+def roll_up(totals: DataFrame, *keys: str | Column) -> DataFrame:
+    """Combine rows of totals by `keys`, null being a value. Spark prunes the unused totals."""
+    return totals.groupBy(*keys).agg(*(add(name).alias(name) for name, add in _TOTALS.items()))
 
 
 def totals_by(sales: DataFrame, *keys: str | Column) -> DataFrame:
-    """The totals of enriched sales for each value of `keys`, null being a value."""
-    return with_totals(sales).groupBy(*keys).agg(*combined_totals())
+    """The totals of enriched sales for each value of `keys`."""
+    return roll_up(with_totals(sales), *keys)
 
 
 class Measure(Enum):
     """What a summary can show. A sale without an id counts in all but `TRANSACTIONS`."""
 
+    SALES = auto()
     TRANSACTIONS = auto()
     UNITS = auto()
     REVENUE = auto()
@@ -65,9 +69,22 @@ class Measure(Enum):
     FIRST_DATE = auto()
     LAST_DATE = auto()
 
+    @property
+    def data_type(self) -> str:
+        """The type in which the measure is published."""
+        match self:
+            case Measure.SALES | Measure.TRANSACTIONS | Measure.UNITS:
+                return "bigint"
+            case Measure.FIRST_DATE | Measure.LAST_DATE:
+                return "date"
+            case _:
+                return "double"
+
     def column(self) -> Column:
         """The measure, computed from a row of totals. Averages are not weighted by quantity."""
         match self:
+            case Measure.SALES:
+                return F.zeroifnull("sale_count")
             case Measure.REVENUE:
                 return money.to_dollars(F.col("cents"))
             case Measure.AVERAGE_VALUE:
@@ -87,21 +104,24 @@ class Summary:
     measures: Mapping[str, Measure]
     ranked_by: Measure | None = Measure.REVENUE
 
+    @property
+    def schema(self) -> str:
+        """The columns and types of the published table."""
+        keys = [f"{key} {FACT_SCHEMA[key].dataType.simpleString()}" for key in self.keys]
+        measures = [f"{name} {measure.data_type}" for name, measure in self.measures.items()]
+        return ", ".join(keys + measures)
+
     def of(self, sales: DataFrame) -> DataFrame:
         """This summary of enriched sales, in its published order."""
         return self.unordered(sales).orderBy(*self.order())
 
     def unordered(self, sales: DataFrame) -> DataFrame:
         """This summary of enriched sales, without the cost of sorting it."""
-        return self.from_totals(totals_by(sales, *self.keys))
+        return self.from_totals(with_totals(sales))
 
     def from_totals(self, totals: DataFrame) -> DataFrame:
-        """The published columns, from one row of totals for each group."""
-        return totals.select(*self.keys, *self.measure_columns())
-
-    def from_shared_totals(self, shared: DataFrame) -> DataFrame:
-        """The published columns, from a result of `shared_totals` that includes this summary."""
-        return self.from_totals(shared.where(F.col("summary") == self.name))
+        """This summary, unordered, from totals by its own keys or by finer ones."""
+        return roll_up(totals, *self.keys).select(*self.keys, *self.measure_columns())
 
     def measure_columns(self) -> list[Column]:
         """The named measures, as expressions over a row of totals."""
@@ -192,6 +212,17 @@ STORE_PERFORMANCE = Summary(
     },
 )
 
+# Without keys there is one row, even for no sales. It is reported but not published.
+OVERALL_STATS = Summary(
+    name="overall_stats",
+    keys=(),
+    measures={
+        "total_transactions": Measure.SALES,
+        "total_revenue": Measure.REVENUE,
+        "avg_transaction_value": Measure.AVERAGE_VALUE,
+    },
+)
+
 SUMMARIES = (
     SALES_BY_CATEGORY,
     SALES_BY_REGION,
@@ -212,30 +243,27 @@ def summaries_named(names: Iterable[str]) -> tuple[Summary, ...]:
     return tuple(known[name] for name in wanted)
 
 
-def shared_totals(sales: DataFrame, summaries: Sequence[Summary]) -> DataFrame:
-    """The totals of several summaries from one scan and one shuffle.
+def summarize(stored_sales: DataFrame, summaries: Sequence[Summary]) -> dict[str, DataFrame]:
+    """Several unordered summaries of a stored fact, by name.
 
-    The column `summary` tells which one a row belongs to; the keys of the others are null.
+    A summary whose keys are among another's is rolled up from that one's totals: categories from
+    products, regions from stores. The others each scan their own few columns, which costs less
+    than multiplying every sale by grouping sets.
     """
-    keys = list(dict.fromkeys(key for summary in summaries for key in summary.keys))
-    name_by_grouping = {}
-    for summary in summaries:
-        left_out = "".join("0" if key in summary.keys else "1" for key in keys)
-        name_by_grouping[int(left_out, 2)] = summary.name
-    if len(name_by_grouping) < len(summaries):
-        raise ValueError("Summaries that share a pass must differ in their keys")
-    names = F.create_map(*(F.lit(part) for entry in name_by_grouping.items() for part in entry))
-    grouped = with_totals(sales).groupingSets([list(summary.keys) for summary in summaries], *keys)
-    return grouped.agg(names[F.grouping_id().cast("int")].alias("summary"), *combined_totals())
-
-
-def overall_stats(sales: DataFrame) -> DataFrame:
-    """One row: the number of sales, with or without an id, their revenue and its mean."""
-    return totals_by(sales).select(
-        F.zeroifnull("sale_count").alias("total_transactions"),
-        Measure.REVENUE.column().alias("total_revenue"),
-        Measure.AVERAGE_VALUE.column().alias("avg_transaction_value"),
-    )
+
+    def finest_keys(summary: Summary) -> tuple[str, ...]:
+        covering = (each.keys for each in summaries if set(summary.keys) <= set(each.keys))
+        return max(covering, key=len)
+
+    sources = {summary.name: finest_keys(summary) for summary in summaries}
+    shared = [keys for keys, users in Counter(sources.values()).items() if users > 1]
+    per_sale = with_totals(stored_sales)
+    staged = for_each(per_sale.sparkSession, shared, lambda keys: stage(roll_up(per_sale, *keys)))
+    totals = dict(zip(shared, staged))
+    return {
+        summary.name: summary.from_totals(totals.get(sources[summary.name], per_sale))
+        for summary in summaries
+    }
 
 
 def key_conflicts(sales: DataFrame) -> DataFrame:
@@ -243,7 +271,9 @@ def key_conflicts(sales: DataFrame) -> DataFrame:
 
     That happens when a name, category or region varies. The main variant has the most revenue.
     """
-    variants = shared_totals(sales, [PRODUCT_PERFORMANCE, STORE_PERFORMANCE]).select(
+    products, stores = PRODUCT_PERFORMANCE.keys, STORE_PERFORMANCE.keys
+    grouped = sales.groupingSets([products, stores], *products, *stores)
+    variants = grouped.agg(money.sum_cents().alias("cents")).select(
         F.when(F.isnotnull("product_id"), "product").otherwise("store").alias("kind"),
         F.coalesce("product_id", "store_id").alias("entity_id"),
         F.coalesce("product_name", "region").alias("label"),

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import for_each
 from tillroll.functions.dates import ISO_DATE
 from tillroll.functions.money import sum_cents, to_dollars
 from tillroll.operators import quality
@@ -20,13 +21,12 @@ from tillroll.operators.conform import conform
 from tillroll.operators.constraints import SERVING_TABLES, ServingTable
 from tillroll.operators.enrichment import enrich
 from tillroll.operators.joins import union_all
-from tillroll.operators.summaries import SUMMARIES, Summary, shared_totals
+from tillroll.operators.summaries import SUMMARIES, Summary, summarize
 from tillroll.plans import report
-from tillroll.plans.concurrency import for_each
 from tillroll.plans.settings import RunOptions, Settings
 from tillroll.sources.csv_files import read_sales_csv
-from tillroll.sources.lake import FACT_NAME, Lake
-from tillroll.sources.scratch import scratch_scope, stage
+from tillroll.sources.lake import Lake
+from tillroll.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -76,8 +76,9 @@ def publish(raw: DataFrame, lake: Lake, options: RunOptions = RunOptions()) -> R
         _, written = publish_fact(raw, lake, options.limits.date_format)
         text = _publish_summaries(lake, options.summaries)
         if options.database:
-            for output in (FACT_NAME, *(summary.name for summary in options.summaries)):
-                options.database.replace_table(options.table_names[output], lake.read(output))
+            for table in _tables_of(options.summaries):
+                name = options.table_names[table.output]
+                options.database.replace_table(name, lake.read(table.summary))
     except Exception:
         lake.set_status(FAILED)
         raise
@@ -103,7 +104,8 @@ def check(raw: DataFrame, options: RunOptions) -> tuple[int, tuple[Row, ...]]:
     log.info("Extracted %d rows", extracted)
     for verdict in verdicts:
         log.log(logging.INFO if verdict.passed else logging.WARNING, "%s", _describe(verdict))
-    if blocking := [row for row in verdicts if not row.passed and row.check_name in options.fail_on]:
+    blocking = [row for row in verdicts if not row.passed and row.check_name in options.fail_on]
+    if blocking:
         raise QualityError("; ".join(map(_describe, blocking)))
     return extracted, verdicts
 
@@ -121,12 +123,11 @@ def publish_fact(raw: DataFrame, lake: Lake, date_format: str = ISO_DATE) -> tup
 
 def measure_outputs(lake: Lake, summaries: Sequence[Summary] = SUMMARIES) -> DataFrame:
     """The stored rows and revenue of the fact and each summary. All revenues should be equal."""
+    revenue = to_dollars(F.zeroifnull(sum_cents())).alias("revenue")
     return union_all(
-        lake.read(table.output).agg(
-            F.lit(table.output).alias("output_name"),
-            F.count("*").alias("row_count"),
-            to_dollars(F.zeroifnull(sum_cents(table.revenue))).alias("revenue"),
-        )
+        lake.read(table.summary)
+        .withColumnRenamed(table.revenue, "total_amount")
+        .agg(F.lit(table.output).alias("output_name"), F.count("*").alias("row_count"), revenue)
         for table in _tables_of(summaries)
     )
 
@@ -155,17 +156,11 @@ def _tables_of(summaries: Sequence[Summary]) -> list[ServingTable]:
 
 
 def _publish_summaries(lake: Lake, summaries: Sequence[Summary]) -> str:
-    """Write the summaries and return the report's text, all from one scan of the stored fact."""
-    needed = {each.name: each for each in (*summaries, *report.REPORTED_SUMMARIES)}
+    """Write the summaries of the stored fact, and return the report's text."""
     with scratch_scope(lake.spark):
-        totals = stage(shared_totals(lake.fact.read(), list(needed.values())))
-
-        def write(summary: Summary) -> None:
-            rows = summary.from_shared_totals(totals).orderBy(*summary.order())
-            lake.write_summary(summary.name, rows)
-
-        for_each(lake.spark, summaries, write)
-        return report.render(report.report_from_totals(totals))
+        tables = summarize(lake.fact.read(), [*summaries, *report.REPORTED_SUMMARIES])
+        for_each(lake.spark, summaries, lambda each: lake.write_summary(each, tables[each.name]))
+        return report.render(report.report_lines(tables))
 
 
 def _describe(verdict: Row) -> str:

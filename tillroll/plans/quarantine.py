@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import for_each
 from tillroll.operators.diagnostics import rejected_rows
-from tillroll.plans.concurrency import for_each
 from tillroll.schema import SALE_COLUMNS
 from tillroll.sources.csv_files import inspect_lines
 

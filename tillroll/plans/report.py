@@ -1,59 +1,59 @@
-"""The closing report of a run: overall figures and the leading categories, regions and products."""
+"""The closing report of a run: overall figures and the best categories, regions and products."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import dollar_text
 from tillroll.functions.rows import ascending
+from tillroll.operators import summaries
+from tillroll.operators.joins import union_all
 from tillroll.operators.ranking import top_per_group
-from tillroll.operators.summaries import (
-    PRODUCT_PERFORMANCE,
-    SALES_BY_CATEGORY,
-    SALES_BY_REGION,
-    Measure,
-    Summary,
-    shared_totals,
-)
+from tillroll.operators.summaries import Summary
+from tillroll.sources.scratch import stage
 
 
 class Section(NamedTuple):
-    """A part of the report: the first `lines` rows of a summary, showing `columns`."""
+    """A part of the report: the first `lines` rows of a summary, with its columns renamed."""
 
     name: str
     title: str
     summary: Summary
     lines: int
-    columns: tuple[str, ...]
+    columns: Mapping[str, str]
 
 
-_GRAND_TOTAL = Summary("grand_total", keys=(), measures={})
+_TRANSACTIONS = {"transactions": "total_transactions"}
+_UNITS = {"units": "total_units_sold"}
+_REVENUE = {"revenue": "total_revenue"}
+_VALUE = {"avg_value": "avg_transaction_value"}
+_PRICE = {"avg_unit_price": "avg_unit_price"}
 
 SECTIONS = (
-    Section("overall", "All sales", _GRAND_TOTAL, 1, ("transactions", "revenue", "avg_value")),
+    Section("overall", "All sales", summaries.OVERALL_STATS, 1, _TRANSACTIONS | _REVENUE | _VALUE),
     Section(
-        "top_categories",
-        "Leading categories",
-        SALES_BY_CATEGORY,
-        5,
-        ("label", "transactions", "units", "revenue", "avg_value", "avg_unit_price"),
+        name="top_categories",
+        title="Leading categories",
+        summary=summaries.SALES_BY_CATEGORY,
+        lines=5,
+        columns={"label": "category"} | _TRANSACTIONS | _UNITS | _REVENUE | _VALUE | _PRICE,
     ),
     Section(
-        "regions",
-        "Regions",
-        SALES_BY_REGION,
-        20,
-        ("label", "transactions", "units", "revenue", "avg_value"),
+        name="regions",
+        title="Regions",
+        summary=summaries.SALES_BY_REGION,
+        lines=20,
+        columns={"label": "region"} | _TRANSACTIONS | _UNITS | _REVENUE | _VALUE,
     ),
     Section(
-        "top_products",
-        "Leading products",
-        PRODUCT_PERFORMANCE,
-        5,
-        ("label", "category", "units", "revenue"),
+        name="top_products",
+        title="Leading products",
+        summary=summaries.PRODUCT_PERFORMANCE,
+        lines=5,
+        columns={"label": "product_name", "category": "category"} | _UNITS | _REVENUE,
     ),
 )
 REPORTED_SUMMARIES = tuple(section.summary for section in SECTIONS)
@@ -61,63 +61,45 @@ REPORTED_SUMMARIES = tuple(section.summary for section in SECTIONS)
 
 def report_of(sales: DataFrame) -> DataFrame:
     """One row for each line of the report on enriched sales, from a single pass over them."""
-    return report_from_totals(shared_totals(sales, REPORTED_SUMMARIES))
-
-
-def report_from_totals(shared: DataFrame) -> DataFrame:
-    """The report's lines, from a result of `shared_totals` that includes `REPORTED_SUMMARIES`."""
-
-    def by_section(field: str) -> Column:
-        pairs = ((section.summary.name, getattr(section, field)) for section in SECTIONS)
-        return F.create_map(*(F.lit(part) for pair in pairs for part in pair))[F.col("summary")]
-
-    def shown(name: str, value: Column) -> Column:
-        showing = [section.summary.name for section in SECTIONS if name in section.columns]
-        return F.when(F.col("summary").isin(showing), value).alias(name)
-
-    def overall_text(measure: Measure) -> Column:
-        return F.when(F.col("summary") == _GRAND_TOTAL.name, dollar_text(measure.column()))
-
-    # Without revenue this row ranks last, so it shows only if there are no sales.
-    no_sales = shared.sparkSession.range(0, 1, numPartitions=1).select(
-        F.lit(_GRAND_TOTAL.name).alias("summary"), F.lit(0).cast("bigint").alias("sale_count")
-    )
-    reported = shared.where(F.col("summary").isin([each.name for each in REPORTED_SUMMARIES]))
-    leaders = top_per_group(
-        reported.unionByName(no_sales, allowMissingColumns=True),
-        keys=["summary"],
-        order=[F.desc("cents"), *ascending([*PRODUCT_PERFORMANCE.keys, "region"])],
-        count=max(section.lines for section in SECTIONS),
-    )
-    label = F.when(F.col("summary") == PRODUCT_PERFORMANCE.name, F.col("product_name")).otherwise(
-        F.coalesce("category", "region")
-    )
-    transactions = F.when(F.col("summary") == _GRAND_TOTAL.name, F.col("sale_count")).otherwise(
-        Measure.TRANSACTIONS.column()
+    keys = dict.fromkeys(key for summary in REPORTED_SUMMARIES for key in summary.keys)
+    totals = stage(summaries.totals_by(sales, *keys))
+    return report_lines({each.name: each.from_totals(totals) for each in REPORTED_SUMMARIES})
+
+
+def report_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for each line of the report, from the `REPORTED_SUMMARIES` by name."""
+    ties = [f"key_{place}" for place in range(max(len(each.keys) for each in REPORTED_SUMMARIES))]
+    candidates = union_all(
+        tables[section.summary.name].select(
+            F.lit(section.name).alias("section"),
+            F.lit(section.lines).alias("lines"),
+            *(F.col(source).alias(name) for name, source in section.columns.items()),
+            *(F.col(key).alias(tie) for key, tie in zip(section.summary.keys, ties)),
+        )
+        for section in SECTIONS
     )
-    return leaders.where(F.col("position") <= by_section("lines")).select(
-        by_section("name").alias("section"),
+    most_lines = max(section.lines for section in SECTIONS)
+    best = top_per_group(candidates, ["section"], [F.desc("revenue"), *ascending(ties)], most_lines)
+    is_overall = F.col("section") == "overall"
+    return best.where(F.col("position") <= F.col("lines")).select(
+        "section",
         "position",
-        shown("label", label),
-        shown("category", F.col("category")),
-        shown("transactions", transactions),
-        shown("units", Measure.UNITS.column()),
-        shown("revenue", Measure.REVENUE.column()),
-        shown("avg_value", Measure.AVERAGE_VALUE.column()),
-        shown("avg_unit_price", Measure.AVERAGE_PRICE.column()),
-        overall_text(Measure.REVENUE).alias("revenue_text"),
-        overall_text(Measure.AVERAGE_VALUE).alias("avg_value_text"),
+        "label",
+        "category",
+        *(_TRANSACTIONS | _UNITS | _REVENUE | _VALUE | _PRICE),
+        F.when(is_overall, dollar_text(F.col("revenue"))).alias("revenue_text"),
+        F.when(is_overall, dollar_text(F.col("avg_value"))).alias("avg_value_text"),
     )
 
 
-def render(report: DataFrame, made_at: datetime | None = None) -> str:
+def render(lines: DataFrame, made_at: datetime | None = None) -> str:
     """The report as text, headed by the time it was made. It has a few dozen lines at most."""
-    rows = sorted(report.collect(), key=lambda row: row.position)
+    rows = sorted(lines.collect(), key=lambda row: row.position)
     made_at = made_at or datetime.now(UTC)
     parts = [f"Sales report, made {made_at.isoformat(sep=' ', timespec='seconds')}"]
     for section in SECTIONS:
         own = [row for row in rows if row.section == section.name]
-        parts.append(f"{section.title}\n{_table(own, section.columns)}")
+        parts.append(f"{section.title}\n{_table(own, list(section.columns))}")
     return "\n\n".join(parts)
 
 

@@ -153,7 +153,8 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _VARYING_COLUMNS = ", ".join(
-    f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in cleaning.SURVIVOR_COLUMNS
+    f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END"
+    for name in cleaning.SURVIVOR_COLUMNS
 )
 DUPLICATE_CONFLICTS_SQL = f"""
 SELECT transaction_id, count(*) AS copies, count(DISTINCT whole_row) AS versions,

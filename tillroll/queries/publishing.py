@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.money import to_dollars
 from tillroll.functions.rows import as_rows, record
+from tillroll.operators.constraints import SERVING_TABLES
 from tillroll.operators.joins import union_all
 from tillroll.operators.summaries import totals_by
 from tillroll.plans import batch, releases
@@ -35,6 +36,13 @@ def lake_with_fact(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def lake_with_all_outputs(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake that holds the fact and all summaries of the raw sales, however few they are."""
+    lake = new_lake(spark)
+    batch.publish(read_raw_sales(spark, data_dir), lake, RunOptions(fail_on=()))
+    return lake
+
+
 def nothing_published(spark: SparkSession, columns: str) -> DataFrame:
     """The result of a run that refused its input: the given columns and no rows."""
     fields = StructType.fromDDL(columns)
@@ -98,19 +106,11 @@ def publish_outputs_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OUTPUT_MEASURES_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS output_name, count(*) AS row_count,
-        coalesce(sum(round({revenue} * 100)::HUGEINT), 0) / 100 AS revenue
-    FROM ({rows}) HAVING (SELECT count(*) FROM raw_sales) >= 10"""
-    for name, revenue, rows in (
-        ("transformed_sales", "total_amount", ENRICHED_SALES_SQL),
-        ("sales_by_category", "total_revenue", summaries.SALES_BY_CATEGORY_SQL),
-        ("sales_by_region", "total_revenue", summaries.SALES_BY_REGION_SQL),
-        ("sales_by_payment", "total_revenue", summaries.SALES_BY_PAYMENT_SQL),
-        ("daily_sales", "daily_revenue", summaries.DAILY_SALES_SQL),
-        ("customer_summary", "total_spent", summaries.CUSTOMER_SUMMARY_SQL),
-        ("product_performance", "total_revenue", summaries.PRODUCT_PERFORMANCE_SQL),
-        ("store_performance", "total_revenue", summaries.STORE_PERFORMANCE_SQL),
-    )
+    SELECT '{table.output}' AS output_name, count(*) AS row_count,
+        coalesce(sum(round({table.revenue} * 100)::HUGEINT), 0) / 100 AS revenue
+    FROM ({summaries.STATEMENTS.get(table.output, ENRICHED_SALES_SQL)})
+    HAVING (SELECT count(*) FROM raw_sales) >= 10"""
+    for table in SERVING_TABLES
 )
 
 
@@ -121,10 +121,10 @@ def sales_etl_configured_run(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         batch.run(spark, settings)
     except batch.QualityError:
-        columns = "summary string, group_key string, total_transactions bigint, total_revenue double"
-        return nothing_published(spark, columns)
+        figures = "total_transactions bigint, total_revenue double"
+        return nothing_published(spark, f"summary string, group_key string, {figures}")
     return union_all(
-        lake.read(summary.name).select(
+        lake.read(summary).select(
             F.lit(summary.name).alias("summary"),
             F.col(summary.keys[0]).alias("group_key"),
             "total_transactions",
@@ -136,11 +136,7 @@ def sales_etl_configured_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HEADLINE_SUMMARIES_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{name}' AS summary, {key} AS group_key, total_transactions, total_revenue
-    FROM ({rows}) WHERE (SELECT count(*) FROM raw_sales) >= 10"""
-    for name, key, rows in (
-        ("sales_by_category", "category", summaries.SALES_BY_CATEGORY_SQL),
-        ("sales_by_region", "region", summaries.SALES_BY_REGION_SQL),
-        ("sales_by_payment", "payment_method", summaries.SALES_BY_PAYMENT_SQL),
-    )
+    SELECT '{name}' AS summary, #1 AS group_key, total_transactions, total_revenue
+    FROM ({summaries.STATEMENTS[name]}) WHERE (SELECT count(*) FROM raw_sales) >= 10"""
+    for name in ("sales_by_category", "sales_by_region", "sales_by_payment")
 )

@@ -50,7 +50,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's daily totals, with earlier days revised by late, corrected and voided sales."""
     lake, feed = new_lake(spark), _feed(spark, data_dir)
     start_upserts(feed, lake, [DAILY_SALES], _checkpoint(spark)).awaitTermination()
-    return lake.read(DAILY_SALES.name)
+    return lake.read(DAILY_SALES)
 
 
 REVISED_DAILY_SALES_SQL = with_sales(enriched(LATEST_VERSIONS)) + BY_DAY

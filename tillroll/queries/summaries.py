@@ -99,10 +99,21 @@ SELECT store_id, region, count(transaction_id) AS total_transactions, {REVENUE}
     {MEAN_VALUE} AS avg_transaction_value
 FROM sales GROUP BY ALL ORDER BY total_revenue DESC, store_id NULLS LAST, region NULLS LAST"""
 
+# The statement behind each summary, by name.
+STATEMENTS = {
+    "sales_by_category": SALES_BY_CATEGORY_SQL,
+    "sales_by_region": SALES_BY_REGION_SQL,
+    "sales_by_payment": SALES_BY_PAYMENT_SQL,
+    "daily_sales": DAILY_SALES_SQL,
+    "customer_summary": CUSTOMER_SUMMARY_SQL,
+    "product_performance": PRODUCT_PERFORMANCE_SQL,
+    "store_performance": STORE_PERFORMANCE_SQL,
+}
+
 
 def overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of sales, total revenue and average transaction value."""
-    return summaries.overall_stats(enrich_sales(spark, data_dir))
+    return summaries.OVERALL_STATS.unordered(enrich_sales(spark, data_dir))
 
 
 OVERALL_STATS_SQL = f"""{WITH_SALES}

@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.summaries import Summary
 from tillroll.schema import FACT_COLUMNS, FACT_SCHEMA
 from tillroll.sources import filesystem
 
@@ -61,6 +62,12 @@ class FactTable:
         """The stored sales, with their columns in the declared order."""
         return self.spark.read.schema(FACT_SCHEMA).parquet(self.path).select(*FACT_COLUMNS)
 
+    def files(self) -> DataFrame:
+        """The year, month, `file_path` and `file_size` of each data file."""
+        stored = self.spark.read.schema(FACT_SCHEMA).parquet(self.path)
+        columns = [*MONTH_COLUMNS, "_metadata.file_path", "_metadata.file_size"]
+        return stored.select(*columns).distinct()
+
     def overwrite(self, sales: DataFrame) -> int:
         """Replace the whole table and return the number of sales handed to the writer."""
         handed_over = Observation()
@@ -151,29 +158,34 @@ class Lake:
         """The table of enriched sales."""
         return FactTable(self.spark, self.fact_path)
 
-    def read(self, name: str) -> DataFrame:
-        """A stored output: `transformed_sales`, or a summary by its name."""
-        if name == FACT_NAME:
+    def read(self, summary: Summary | None) -> DataFrame:
+        """A stored summary or, given none, the fact."""
+        if summary is None:
             return self.fact.read()
-        return self.spark.read.parquet(f"{self.summaries_path}/{name}")
+        return self.spark.read.schema(summary.schema).parquet(self._path_of(summary))
 
-    def write_summary(self, name: str, summary: DataFrame) -> None:
-        """Replace a summary. Its files, taken by name, keep the order of `summary`."""
-        summary.write.parquet(f"{self.summaries_path}/{name}", mode="overwrite")
+    def write_summary(self, summary: Summary, rows: DataFrame) -> None:
+        """Replace a summary's rows. Its files, taken by name, hold them in the published order."""
+        rows.orderBy(*summary.order()).write.parquet(self._path_of(summary), mode="overwrite")
 
-    def has_summary(self, name: str) -> bool:
+    def has_summary(self, summary: Summary) -> bool:
         """Whether the last write of a summary ran to its end."""
-        return filesystem.exists(self.spark, f"{self.summaries_path}/{name}/_SUCCESS")
+        return filesystem.exists(self.spark, f"{self._path_of(summary)}/_SUCCESS")
 
     def status(self) -> str | None:
         """How far the last batch run came: `running`, `failed` or `success`; None before any."""
         path = f"{self.root}/_STATUS"
-        return filesystem.read_text(self.spark, path) if filesystem.exists(self.spark, path) else None
+        if not filesystem.exists(self.spark, path):
+            return None
+        return filesystem.read_text(self.spark, path)
 
     def set_status(self, status: str) -> None:
         """Record how far the current batch run has come."""
         filesystem.write_text(self.spark, f"{self.root}/_STATUS", status)
 
+    def _path_of(self, summary: Summary) -> str:
+        return f"{self.summaries_path}/{summary.name}"
+
 
 def _by_month(sales: DataFrame) -> DataFrame:
     """Bring each month together for few files, while Spark splits large months among tasks."""

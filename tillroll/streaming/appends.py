@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.cleaning import SURVIVOR_COLUMNS, standardize
 from tillroll.operators.enrichment import enrich
 from tillroll.operators.joins import join_null_safe
-from tillroll.operators.summaries import TOTAL_COLUMNS, Summary, combined_totals, with_totals
+from tillroll.operators.summaries import TOTAL_COLUMNS, Summary, roll_up, with_totals
 from tillroll.schema import TRANSACTION_ID
 from tillroll.sources.lake import FactTable, in_months, months_of
 from tillroll.sources.scratch import scratch_scope, stage
@@ -66,7 +66,7 @@ def start_running_summary(
         parts = with_totals(sales).select(*summary.keys, *TOTAL_COLUMNS)
         if (previous := table.read_before(batch_id)) is not None:
             parts = parts.unionByName(previous.select(*summary.keys, "totals.*"))
-        totals = parts.groupBy(*summary.keys).agg(*combined_totals())
+        totals = roll_up(parts, *summary.keys)
         exact = F.struct(*TOTAL_COLUMNS).alias("totals")
         table.write(totals.select(*summary.keys, *summary.measure_columns(), exact), batch_id)
 
