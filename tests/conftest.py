@@ -18,8 +18,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+        # Hundreds of tiny queries spend their time on fixed costs, which these settings cut.
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC and not by whole hours, so that any reliance on the time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()

@@ -7,19 +7,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.failures import stopped_at
 from tests.samples import (
     as_table,
     csv_line,
     fact_frame,
+    feed_frame,
     odd_feed,
     odd_sales,
     sale,
     write_csv,
     write_tables,
 )
-from tillroll.operators.summaries import CUSTOMER_SUMMARY, DAILY_SALES
+from tillroll.operators.changes import apply_versions, latest_versions
+from tillroll.operators.summaries import CUSTOMER_SUMMARY, DAILY_SALES, PRODUCT_PERFORMANCE
 from tillroll.queries import incremental, streams
 from tillroll.schema import FEED_SCHEMA
 from tillroll.sources import versions
@@ -29,7 +31,9 @@ from tillroll.sources.versions import SnapshotTable
 from tillroll.streaming.appends import start_fact_appends, start_running_summary
 from tillroll.streaming.ingest import start_raw_ingest
 from tillroll.streaming.monitor import start_quality_monitor
+from tillroll.streaming.revisions import start_revised_summary
 from tillroll.streaming.runner import stream_feed
+from tillroll.streaming.totals import RunningSummary
 from tillroll.streaming.upserts import start_upserts
 
 RAW = odd_sales(100, seed=8, ids=120)
@@ -102,11 +106,10 @@ def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, tmp_path):
 
 
 def test_running_totals_count_each_sale_once(spark, arrivals):
-    table = SnapshotTable(spark, arrivals.output)
+    table = RunningSummary(spark, arrivals.output, CUSTOMER_SUMMARY)
 
     def catch_up(*files):
-        feed = arrivals.land(*files)
-        start_running_summary(feed, CUSTOMER_SUMMARY, table, arrivals.checkpoint).awaitTermination()
+        start_running_summary(arrivals.land(*files), table, arrivals.checkpoint).awaitTermination()
 
     catch_up(0, 1)
     with stopped_at(SnapshotTable, "write", after=True):
@@ -114,9 +117,8 @@ def test_running_totals_count_each_sale_once(spark, arrivals):
     with stopped_at(versions, "commit_version"):
         catch_up(3)
     catch_up(4)
-    expected = streams.RUNNING_CUSTOMER_SUMMARY_SQL
-    assert_matches_sql(table.read().drop("totals"), expected, arrivals.data_dir)
-    assert len(list(Path(table.root).iterdir())) == table.slots
+    assert_matches_sql(table.read(), streams.RUNNING_CUSTOMER_SUMMARY_SQL, arrivals.data_dir)
+    assert len(list(Path(table.root).iterdir())) == SnapshotTable.slots
 
 
 def test_upserts_in_any_order_equal_one_merge(spark, arrivals):
@@ -134,6 +136,35 @@ def test_upserts_in_any_order_equal_one_merge(spark, arrivals):
 
 
 def test_daily_totals_follow_late_corrections(spark, arrivals):
+    table = RunningSummary(spark, arrivals.output, DAILY_SALES)
+
+    def catch_up(*files):
+        start_revised_summary(arrivals.land(*files), table, arrivals.checkpoint).awaitTermination()
+
+    catch_up(2, 0)
+    with stopped_at(RunningSummary, "add", after=True):
+        catch_up(4)
+    with stopped_at(RunningSummary, "add"):
+        catch_up(3)
+    catch_up(1)
+    assert_matches_sql(table.read(), streams.REVISED_DAILY_SALES_SQL, arrivals.data_dir)
+
+
+def test_revised_groups_vanish_with_their_last_sale(spark, arrivals):
+    table = RunningSummary(spark, arrivals.output, PRODUCT_PERFORMANCE)
+    feed = arrivals.land(*range(len(FILES)))
+    start_revised_summary(feed, table, arrivals.checkpoint).awaitTermination()
+    final = apply_versions(fact_frame(spark, []), latest_versions(feed_frame(spark, FEED)))
+    assert_same_rows(table.read(), PRODUCT_PERFORMANCE.unordered(final))
+
+
+def test_first_and_last_dates_cannot_be_revised(spark, arrivals):
+    table = RunningSummary(spark, arrivals.output, CUSTOMER_SUMMARY)
+    with pytest.raises(ValueError, match="cannot be subtracted"):
+        start_revised_summary(arrivals.land(0), table, arrivals.checkpoint)
+
+
+def test_upserts_keep_the_summaries_of_a_new_lake_current(spark, arrivals):
     lake = Lake.at(spark, arrivals.output)
 
     def catch_up(*files):

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from tillroll.operators.constraints import SERVING_TABLES
-from tillroll.operators.summaries import CUSTOMER_SUMMARY, SUMMARIES, summaries_named
+from tillroll.operators.summaries import CUSTOMER_SUMMARY, DAILY_SALES, SUMMARIES, summaries_named
 from tillroll.plans import batch, merge, quarantine, releases, serving, upkeep
 from tillroll.plans.settings import INPUT_FORMATS, Settings, load_settings
 from tillroll.schema import FEED_SCHEMA
@@ -17,13 +17,16 @@ from tillroll.sources.database import Database
 from tillroll.sources.lake import Lake
 from tillroll.sources.scratch import scratch_scope
 from tillroll.sources.versions import SnapshotTable, list_versions
-from tillroll.streaming import appends, ingest, monitor, upserts
+from tillroll.streaming import appends, ingest, monitor, revisions, upserts
 from tillroll.streaming.runner import stream_feed
+from tillroll.streaming.totals import RunningSummary
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+STREAMING_JOBS = ("raw", "append", "customers", "daily", "upsert", "quality")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0, or 1 after logging an error."""
@@ -97,8 +100,11 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
         case "append":
             query = appends.start_fact_appends(rows, Lake.at(spark, target).fact, **timing)
         case "customers":
-            table = SnapshotTable(spark, target)
-            query = appends.start_running_summary(rows, CUSTOMER_SUMMARY, table, **timing)
+            table = RunningSummary(spark, target, CUSTOMER_SUMMARY)
+            query = appends.start_running_summary(rows, table, **timing)
+        case "daily":
+            table = RunningSummary(spark, target, DAILY_SALES)
+            query = revisions.start_revised_summary(rows, table, **timing)
         case "upsert":
             summaries = summaries_named(options.summaries)
             query = upserts.start_upserts(rows, Lake.at(spark, target), summaries, **timing)
@@ -177,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
         output="the folder to keep current",
         checkpoint="a shared folder in which the stream keeps its progress",
     )
-    streaming.add_argument("job", choices=["raw", "append", "customers", "upsert", "quality"])
+    streaming.add_argument("job", choices=STREAMING_JOBS)
     streaming.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
     streaming.add_argument("--files-per-batch", type=int, help="by default all that have arrived")
 

@@ -93,20 +93,19 @@ def conform(rows: DataFrame, table: ServingTable, loaded_at: datetime | None = N
 
 def violations(rows: DataFrame, table: ServingTable) -> DataFrame:
     """For each check and column that some row of an output fails, the number of such rows."""
-    counters = {rule: F.count_if(fails) for rule, fails in _row_checks(rows, table).items()}
-    if table.key_may_repeat:
-        counters[f"unique:{table.key}"] = F.nullif(F.count(table.key), F.lit(1))
-        rows = rows.groupBy(table.key).agg(*(count.alias(name) for name, count in counters.items()))
-        counters = {name: F.sum(name) for name in counters}
-    counted = rows.agg(*(count.alias(name) for name, count in counters.items()))
-    failed = counted.unpivot([], list(counters), "rule", "bad_rows").where(F.col("bad_rows") > 0)
-    rule = F.split("rule", ":")
-    return failed.select(
+    unique = f"unique:{table.key}"
+    # Every key is a suspect for `unique`, and is cleared below if it occurs once.
+    rules = _row_checks(rows, table) | {unique: F.isnotnull(table.key)}
+    broken = F.explode(F.array(*(F.when(fails, rule) for rule, fails in rules.items())))
+    suspects = rows.select(table.key, broken.alias("rule")).dropna(subset="rule")
+    key = F.when(F.col("rule") == unique, F.col(table.key)).alias("key")
+    failures = suspects.groupBy("rule", key).count().where(F.isnull("key") | (F.col("count") > 1))
+    parts = F.split("rule", ":")
+    return failures.groupBy(
         F.lit(table.name).alias("table_name"),
-        rule[0].alias("check_name"),
-        rule[1].alias("column_name"),
-        "bad_rows",
-    )
+        parts[0].alias("check_name"),
+        parts[1].alias("column_name"),
+    ).agg(F.sum("count").alias("bad_rows"))
 
 
 def all_violations(sales: DataFrame) -> DataFrame:

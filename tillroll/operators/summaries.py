@@ -30,6 +30,7 @@ _TOTALS = {
     "last_date": F.max,
 }
 TOTAL_COLUMNS = tuple(_TOTALS)
+SUMMED_TOTALS = tuple(name for name, combine in _TOTALS.items() if combine is F.sum)
 
 
 def with_totals(sales: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from tillroll.sources.tables import feed_pattern
 from tillroll.sources.versions import SnapshotTable
 from tillroll.streaming.appends import start_fact_appends, start_running_summary
 from tillroll.streaming.monitor import start_quality_monitor
+from tillroll.streaming.revisions import start_revised_summary
 from tillroll.streaming.runner import stream_feed
+from tillroll.streaming.totals import RunningSummary
 from tillroll.streaming.upserts import start_upserts
 
 
@@ -30,10 +32,9 @@ QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY feed_id) = 1""")
 
 def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's running totals over the first records of the feed's transactions."""
-    table = SnapshotTable(spark, new_folder(spark, "customers"))
-    feed = _feed(spark, data_dir)
-    start_running_summary(feed, CUSTOMER_SUMMARY, table, _checkpoint(spark)).awaitTermination()
-    return table.read().drop("totals")
+    table = RunningSummary(spark, new_folder(spark, "customers"), CUSTOMER_SUMMARY)
+    start_running_summary(_feed(spark, data_dir), table, _checkpoint(spark)).awaitTermination()
+    return table.read()
 
 
 RUNNING_CUSTOMER_SUMMARY_SQL = with_sales(FIRST_ARRIVALS_SQL) + BY_CUSTOMER
@@ -48,9 +49,9 @@ def stream_upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's daily totals, with earlier days revised by late, corrected and voided sales."""
-    lake, feed = new_lake(spark), _feed(spark, data_dir)
-    start_upserts(feed, lake, [DAILY_SALES], _checkpoint(spark)).awaitTermination()
-    return lake.read(DAILY_SALES)
+    table = RunningSummary(spark, new_folder(spark, "days"), DAILY_SALES)
+    start_revised_summary(_feed(spark, data_dir), table, _checkpoint(spark)).awaitTermination()
+    return table.read()
 
 
 REVISED_DAILY_SALES_SQL = with_sales(enriched(LATEST_VERSIONS)) + BY_DAY

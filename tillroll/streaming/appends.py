@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.cleaning import SURVIVOR_COLUMNS, standardize
 from tillroll.operators.enrichment import enrich
 from tillroll.operators.joins import join_null_safe
-from tillroll.operators.summaries import TOTAL_COLUMNS, Summary, roll_up, with_totals
+from tillroll.operators.summaries import with_totals
 from tillroll.schema import TRANSACTION_ID
 from tillroll.sources.lake import FactTable, in_months, months_of
 from tillroll.sources.scratch import scratch_scope, stage
-from tillroll.sources.versions import SnapshotTable
 from tillroll.streaming.runner import start_updates
+from tillroll.streaming.totals import RunningSummary
 
 
 def new_sales(feed: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def new_sales(feed: DataFrame) -> DataFrame:
     Within a batch the least `feed_id` wins, where `dropDuplicates` would keep any copy. As an
     aggregation it also reduces the copies of a frequent id before they are shuffled.
     """
-    first = feed.withColumn("batch_time", F.current_timestamp()).groupBy(TRANSACTION_ID).agg(
+    stamped = feed.withColumn("batch_time", F.current_timestamp())
+    first = stamped.groupBy(TRANSACTION_ID).agg(
         F.min_by(F.struct(*SURVIVOR_COLUMNS), "feed_id").alias("record"),
         # Spark fixes the time for each batch and keeps it when the batch is repeated.
         (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
@@ -51,24 +52,12 @@ def start_fact_appends(
 
 
 def start_running_summary(
-    feed: DataFrame,
-    summary: Summary,
-    table: SnapshotTable,
-    checkpoint: str,
-    every: str | None = None,
+    feed: DataFrame, table: RunningSummary, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a summary of a feed's `new_sales` by adding each batch to the previous snapshot.
-
-    Beside the published columns, a snapshot holds the exact `totals` behind them.
-    """
+    """Keep a summary of the `new_sales` of a feed in `feed_id` order."""
 
     def add(sales: DataFrame, batch_id: int) -> None:
-        parts = with_totals(sales).select(*summary.keys, *TOTAL_COLUMNS)
-        if (previous := table.read_before(batch_id)) is not None:
-            parts = parts.unionByName(previous.select(*summary.keys, "totals.*"))
-        totals = roll_up(parts, *summary.keys)
-        exact = F.struct(*TOTAL_COLUMNS).alias("totals")
-        table.write(totals.select(*summary.keys, *summary.measure_columns(), exact), batch_id)
+        table.add(with_totals(sales), batch_id)
 
     return start_updates(new_sales(feed), add, checkpoint, every)
 
