@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         # Hundreds of tiny queries spend their time on fixed costs, which these settings cut.
-        .config("spark.buffer.pageSize", "1m")
+        .config("spark.buffer.pageSize", "512k")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -94,8 +94,8 @@ def basket_rows(spark, baskets):
 
 @pytest.mark.parametrize(
     "max_size, min_baskets, subset_budget",
-    [(4, 3, 10**6), (4, 3, 5), (2, 3, 0), (3, 1, 4), (3, 40, 1)],
-    ids=["all ordinary", "mixed", "all oversized", "every set", "more baskets than lookups"],
+    [(4, 3, 10**6), (4, 3, 5), (2, 3, 0), (3, 1, 4), (3, 40, 1), (2, 70, 1)],
+    ids=["all ordinary", "mixed", "all oversized", "every set", "many giants", "most giants"],
 )
 def test_frequent_sets_equal_listing_every_subset(spark, max_size, min_baskets, subset_budget):
     draw = random.Random(max_size + min_baskets)

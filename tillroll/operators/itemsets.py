@@ -1,10 +1,14 @@
 """Exact counts of the item sets that many baskets share, for baskets of any size.
 
-An ordinary basket is small enough to list its subsets, at most a few thousand. An oversized one,
-such as a wholesaler's day, would have billions, so it is never gathered into one row. Its sets
-grow one item at a time from sets already known to be frequent (Agrawal and Srikant, 1994), and
-the largest baskets are only looked into, never paired up (prefix filtering; Chaudhuri, Ganti and
-Kaushik, 2006). Both kinds count in full.
+Every basket counts in full, in one of three ways:
+
+* An ordinary basket lists its subsets, of which it has a few thousand at most.
+* An oversized one, such as a wholesaler's day, would have billions and is never gathered into one
+  row. Its sets grow one item at a time, and only from sets already known to be frequent (Agrawal
+  and Srikant, 1994).
+* The largest few, the giants, produce no sets at all. They are fewer than a frequent set needs,
+  so each such set also turns up in a smaller basket. Every item carries one bit for each giant
+  that holds it, and the bits that a set's items share complete its count.
 """
 
 import itertools
@@ -15,16 +19,15 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.rows import as_rows, record
-from tillroll.operators.joins import salted_join, union_all
-from tillroll.operators.ranking import top_per_group
+from tillroll.operators.joins import salted_join, shuffle_tasks, union_all
+from tillroll.operators.ranking import with_position
 from tillroll.sources.scratch import stage
 
 # A basket is oversized if it has more subsets than this of the largest size wanted.
 _SUBSET_BUDGET = 2048
 
-# How many of a set's largest baskets are looked into instead of paired up, at most.
-_MAX_LOOKUPS = 32
+# The giants' bits share one bigint.
+_MAX_GIANTS = 63
 
 # How many of an oversized basket's sets one task extends.
 _SETS_PER_TASK = 256
@@ -37,23 +40,20 @@ class Baskets:
     contents: DataFrame
     count: int
     max_size: int
-    ordinary: DataFrame
     oversized: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, max_size: int, subset_budget: int = _SUBSET_BUDGET) -> Self:
         """Baskets from non-null (`basket`, `item`) rows. Repeated rows count once."""
+        if max_size < 2:
+            raise ValueError("A set has at least two items")
         too_many = (n for n in itertools.count(1) if math.comb(n, max_size) > subset_budget)
         is_oversized = F.col("basket_size") >= next(too_many)
         contents = stage(rows.select("basket", "item").distinct())
         sizes = contents.groupBy("basket").agg(F.count("*").alias("basket_size"))
         count, oversized_count = sizes.agg(F.count("*"), F.count_if(is_oversized)).first()
-        if not oversized_count:
-            return cls(contents, count, max_size, contents, None)
-        large = stage(sizes.where(is_oversized))
-        sized = stage(salted_join(contents, large, ["basket"], "basket_size", ["item"], "left"))
-        ordinary = sized.where(F.isnull("basket_size"))
-        return cls(contents, count, max_size, ordinary, sized.where(is_oversized))
+        oversized = stage(sizes.where(is_oversized)) if oversized_count else None
+        return cls(contents, count, max_size, oversized)
 
     def item_counts(self) -> DataFrame:
         """For each `item`, the number of `baskets` that hold it."""
@@ -63,81 +63,99 @@ class Baskets:
         """The sorted `items` and number of `baskets` of each frequent set of two or more."""
         if min_baskets < 1:
             raise ValueError("A frequent set must be in at least one basket")
-        listed = _subsets(self.ordinary, self.max_size)
-        counts = listed.groupBy("items").agg(F.count("*").alias("baskets"))
         if self.oversized is None:
+            listed = _subsets(self.contents, 2, self.max_size)
+            counts = listed.groupBy("items").agg(F.count("*").alias("baskets"))
             return counts.where(F.col("baskets") >= min_baskets)
 
-        counts = stage(counts)
-        holdings = self.oversized.select(F.array("item").alias("items"), "basket", "basket_size")
-        levels = []
-        for size in range(2, self.max_size + 1):
-            elsewhere = counts.where(F.size("items") == size)
-            holdings = stage(_grow(holdings, elsewhere, size, min_baskets))
-            frequent = stage(_tally(elsewhere, holdings).where(F.col("baskets") >= min_baskets))
-            holdings = holdings.join(frequent, "items", "semi")
-            levels.append(frequent)
-        return union_all(levels)
+        marked = stage(_mark_sizes(self.contents, self.oversized, min_baskets))
+        codes = stage(_code_items(marked, min_baskets))
+        coded = salted_join(marked.where(F.isnull("giant")), codes, ["item"], "baskets", ["basket"])
+        contents = coded.select("basket", "basket_size", F.struct("code", "giants").alias("item"))
+        return _decode(_grow_sets(stage(contents), self.max_size, min_baskets), codes)
 
 
-def _subsets(ordinary: DataFrame, max_size: int) -> DataFrame:
-    """One row for each basket and subset of 2 to `max_size` of its items."""
+def _subsets(ordinary: DataFrame, min_size: int, max_size: int) -> DataFrame:
+    """One row for each basket and subset of `min_size` to `max_size` of its items."""
     rows = ordinary.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
     picks = [f"pick_{number}" for number in range(max_size)]
     for number, pick in enumerate(picks):
-        # From the third pick on, a subset may end by picking null, after which nothing is left.
-        choices = F.col("rest") if number < 2 else F.concat("rest", F.array(F.lit(None)))
+        # Once large enough, a subset may end by picking null, after which nothing is left.
+        choices = F.col("rest") if number < min_size else F.concat("rest", F.array(F.lit(None)))
         rows = rows.select(*picks[:number], "rest", F.posexplode(choices).alias("place", pick))
         rows = rows.withColumn("rest", F.slice("rest", F.col("place") + 2, F.size("rest")))
     return rows.select(F.array_compact(F.array(*picks)).alias("items"))
 
 
-def _tally(counts: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Basket counts by set, with one more for each row of `holdings`."""
-    both = counts.unionByName(holdings.select("items", F.lit(1).alias("baskets")))
-    return both.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-
-
-def _grow(holdings: DataFrame, elsewhere: DataFrame, size: int, min_baskets: int) -> DataFrame:
-    """From which oversized baskets hold which frequent sets, find the same for `size` items.
-
-    A set is in a basket if both of its parents are: the set without its last item, and without
-    its last but one. Each parent keeps its few largest baskets, fewer than `min_baskets`, out of
-    the pairing. A frequent set thus still turns up in a smaller basket, or in the ordinary ones
-    counted in `elsewhere`, and is then looked up in the baskets that were kept out.
-    """
-    lookups = min(min_baskets - 1, _MAX_LOOKUPS)
-    largest_first = [F.desc("basket_size"), F.asc("basket")]
-    kept_out = stage(top_per_group(holdings, ["items"], largest_first, lookups).drop("position"))
-    paired = _pair_up(stage(holdings.join(kept_out, ["items", "basket"], "anti")), size)
-    hopeful = stage(_tally(elsewhere, paired).where(F.col("baskets") >= min_baskets - lookups))
-
-    first = F.slice("items", 1, size - 1)
-    second = F.concat(F.slice("items", 1, size - 2), F.slice("items", size, 1))
-    either_parent = [record(parent=first, other=second), record(parent=second, other=first)]
-    looked_up = (
-        hopeful.select("items", as_rows(either_parent))
-        .join(kept_out.withColumnRenamed("items", "parent"), "parent")
-        .join(holdings.select(F.col("items").alias("other"), "basket"), ["other", "basket"], "semi")
-        .select(*paired.columns)
-        .distinct()
+def _mark_sizes(contents: DataFrame, oversized: DataFrame, min_baskets: int) -> DataFrame:
+    """Add `basket_size`, null for an ordinary basket, and a giant's number, else null."""
+    giant_count = min(min_baskets - 1, _MAX_GIANTS)
+    giants = oversized.orderBy(F.desc("basket_size"), "basket").limit(giant_count)
+    numbered = giants.agg(F.sort_array(F.collect_list("basket")).alias("giants")).select(
+        F.posexplode("giants").alias("giant", "basket")
     )
-    return paired.join(hopeful, "items", "semi").unionByName(looked_up)
+    kinds = stage(oversized.join(F.broadcast(numbered), "basket", "left"))
+    return salted_join(contents, kinds, ["basket"], "basket_size", ["item"], "left")
 
 
-def _pair_up(holdings: DataFrame, size: int) -> DataFrame:
+def _code_items(marked: DataFrame, min_baskets: int) -> DataFrame:
+    """Each frequent item's `giants` bits and `code`. Rare items first leave fewest sets to try."""
+    items = marked.groupBy("item").agg(
+        F.count("*").alias("baskets"),
+        F.zeroifnull(F.bit_or(F.expr("shiftleft(1L, giant)"))).alias("giants"),
+    )
+    frequent = items.where(F.col("baskets") >= min_baskets)
+    return with_position(frequent, [], [F.asc("baskets"), F.asc("item")], "code")
+
+
+def _grow_sets(contents: DataFrame, max_size: int, min_baskets: int) -> DataFrame:
+    """The `codes` and `baskets` of all frequent sets, found one size after the other."""
+    ordinary = contents.where(F.isnull("basket_size"))
+    grown = contents.where(F.isnotnull("basket_size")).select(
+        F.array("item.code").alias("codes"), "item.giants", "basket", "basket_size"
+    )
+    shared_giants = F.expr("aggregate(items.giants, -1L, (bits, own) -> bits & own)")
+    baskets = (F.count("*") + F.bit_count(F.min("giants"))).alias("baskets")
+    levels = []
+    for size in range(2, max_size + 1):
+        if levels:
+            grown = stage(grown.join(levels[-1], "codes", "semi"))
+        grown = _extend(grown, size)
+        listed = _subsets(ordinary, size, size).select("items.code", shared_giants)
+        counts = grown.select("codes", "giants").union(listed).groupBy("codes").agg(baskets)
+        levels.append(stage(counts.where(F.col("baskets") >= min_baskets)))
+    return union_all(levels)
+
+
+def _extend(sets: DataFrame, size: int) -> DataFrame:
     """Unite the sets of a basket that differ only in their last item, in blocks of even work."""
     blocks = F.ceil(F.col("basket_size") / _SETS_PER_TASK)
-    stem, last = F.slice("items", 1, size - 2).alias("stem"), F.element_at("items", -1)
-    lower = holdings.select("*", stem, F.pmod(F.xxhash64(last), blocks).alias("block"))
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    higher = holdings.select("basket", stem, last.alias("addition"), every_block)
-    # The join multiplies its rows, so Spark must not merge its tasks for their small input.
-    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stem, last = F.slice("codes", 1, size - 2).alias("stem"), F.element_at("codes", -1)
+    lower = sets.select("*", stem, (last % blocks).alias("block"))
+    higher = sets.select(
+        "basket",
+        stem,
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+        last.alias("addition"),
+        F.col("giants").alias("its_giants"),
+    )
     keys = ["basket", "stem", "block"]
+    # Both sides look small on disk, but the join multiplies them. It must neither be broadcast
+    # nor have its tasks merged.
     return (
-        lower.repartition(tasks, *keys)
-        .join(higher, keys)
+        lower.repartition(shuffle_tasks(sets), *keys)
+        .join(higher.hint("merge"), keys)
         .where(last < F.col("addition"))
-        .select(F.concat("items", F.array("addition")).alias("items"), "basket", "basket_size")
+        .select(
+            F.concat("codes", F.array("addition")).alias("codes"),
+            F.col("giants").bitwiseAND(F.col("its_giants")).alias("giants"),
+            "basket",
+            "basket_size",
+        )
     )
+
+
+def _decode(sets: DataFrame, codes: DataFrame) -> DataFrame:
+    members = sets.withColumn("code", F.explode("codes")).join(codes.select("code", "item"), "code")
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    return members.groupBy("codes", "baskets").agg(items).select("items", "baskets")

@@ -27,6 +27,11 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def shuffle_tasks(frame: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle, before it merges small ones."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure a stored table, and tell whether every executor can hold a copy of it."""
     values = F.concat_ws("", *(F.col(name).cast("string") for name in stored.columns))
@@ -49,7 +54,7 @@ def salted_join(
     lookup row is repeated for each, and its rows pick one by a hash of the columns `spread_by`.
     """
     keys = list(keys)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows)
     # Any key outside the `tasks` heaviest holds less than one task's share of the rows.
     heaviest = lookup.select(*keys, weight).orderBy(F.desc(weight), *keys).limit(tasks)
     total = heaviest.agg(F.sum(weight)).scalar()
