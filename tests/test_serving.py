@@ -1,7 +1,7 @@
 """SQL over published outputs, lookups, typed catalog tables and database loads."""
 
 import json
-import uuid
+import os
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -30,14 +30,9 @@ ROWS = [
 ]
 
 
-def new_database() -> Database:
-    """An in-memory database inside Spark's own process."""
-    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
-
-
 @pytest.fixture(scope="module")
 def options():
-    return RunOptions(database=new_database())
+    return RunOptions(database=Database.in_memory())
 
 
 @pytest.fixture(scope="module")
@@ -104,8 +99,9 @@ def test_the_conformed_fact_keeps_every_row_under_one_time_stamp(spark, odd_data
 
 
 def test_catalog_tables_keep_their_rules_and_lose_no_row(spark, lake, tmp_path):
-    database = new_database()
-    serving.publish_tables(lake, str(tmp_path), "shop")
+    database = Database.in_memory()
+    serving.publish_tables(lake, os.path.relpath(tmp_path), "shop")
+    assert (tmp_path / "agg_daily_sales").is_dir()
     quarantine = serving.publish_tables(lake, str(tmp_path), "shop", database)
     measured = {row.table_name: row for row in serving.measure_tables(quarantine, "shop").collect()}
     for table in SERVING_TABLES:
@@ -144,7 +140,7 @@ def test_the_database_equals_the_parquet_outputs(spark, lake, options):
 
 @pytest.mark.parametrize("keep_definition", [False, True])
 def test_a_load_replaces_the_whole_table(spark, keep_definition):
-    database = new_database()
+    database = Database.in_memory()
     for count in (5, 3, 0):
         assert database.replace_table("numbers", spark.range(count), keep_definition) == count
 
@@ -152,9 +148,9 @@ def test_a_load_replaces_the_whole_table(spark, keep_definition):
 def test_a_load_that_doubled_rows_is_repeated_and_finally_fails(spark, monkeypatch):
     counts = iter([7, 5, 7, 7, 7])
     monkeypatch.setattr(Database, "count", lambda *arguments: next(counts))
-    assert new_database().replace_table("numbers", spark.range(5)) == 5
+    assert Database.in_memory().replace_table("numbers", spark.range(5)) == 5
     with pytest.raises(DatabaseLoadError):
-        new_database().replace_table("numbers", spark.range(5))
+        Database.in_memory().replace_table("numbers", spark.range(5))
 
 
 def test_a_run_fails_if_a_table_cannot_be_written(spark, tmp_path):

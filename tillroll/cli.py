@@ -82,7 +82,7 @@ def screen(spark: SparkSession, options: argparse.Namespace) -> None:
 def update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a Parquet feed of new, corrected and voided sales into the published outputs."""
     feed = spark.read.schema(FEED_SCHEMA).parquet(options.input)
-    lake, summaries = Lake.at(spark, options.output), summaries_named(options.summaries)
+    lake, summaries = _whole_lake(spark, options.output), summaries_named(options.summaries)
     if options.hold_back:
         merge.merge_passing_deliveries(feed, lake, options.hold_back, summaries)
     else:
@@ -107,7 +107,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
             query = revisions.start_revised_summary(rows, table, **timing)
         case "upsert":
             summaries = summaries_named(options.summaries)
-            query = upserts.start_upserts(rows, Lake.at(spark, target), summaries, **timing)
+            query = upserts.start_upserts(rows, _whole_lake(spark, target), summaries, **timing)
         case "quality":
             query = monitor.start_quality_monitor(rows, SnapshotTable(spark, target), **timing)
     query.awaitTermination()
@@ -143,7 +143,15 @@ def _published(spark: SparkSession, root: str) -> Lake:
     """The outputs under `root`: its current release, if it holds releases."""
     if list_versions(spark, root):
         return releases.open_release(spark, root)
-    return Lake.at(spark, root)
+    return _whole_lake(spark, root)
+
+
+def _whole_lake(spark: SparkSession, root: str) -> Lake:
+    """The lake under `root`, unless a batch run has left it half written."""
+    lake = Lake.at(spark, root)
+    if lake.status() not in (None, batch.SUCCESS):
+        raise RuntimeError(f"The last run into {root} has not completed; start it again")
+    return lake
 
 
 def _parser() -> argparse.ArgumentParser:

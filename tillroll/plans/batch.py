@@ -138,7 +138,7 @@ def measure_database(spark: SparkSession, options: RunOptions) -> DataFrame:
     def measure(table: ServingTable) -> DataFrame:
         name = options.table_names[table.output]
         statement = (
-            "SELECT SUM(CAST(1 AS BIGINT)) AS row_count, "
+            "SELECT COUNT(*) AS row_count, "
             f'SUM(CAST(FLOOR("{table.revenue}" * 100 + 0.5) AS DECIMAL(31, 0))) AS cents '
             f"FROM {options.database.qualified(name)}"
         )

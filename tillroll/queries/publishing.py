@@ -1,5 +1,6 @@
 """Publishing the raw sales to a new lake, with results measured on what was stored."""
 
+import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tillroll.plans import batch, releases
 from tillroll.plans.settings import RunOptions, load_settings
 from tillroll.queries import summaries
 from tillroll.queries.cleaning import CLEAN_SALES_SQL, ENRICHED_SALES_SQL, WITH_SALES, enrich_sales
+from tillroll.sources.database import ENVIRONMENT_VARIABLES, Database
 from tillroll.sources.lake import Lake
 from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import read_raw_sales
@@ -29,6 +31,13 @@ def new_lake(spark: SparkSession) -> Lake:
     return Lake.at(spark, new_folder(spark, "lake"))
 
 
+def target_database() -> Database:
+    """The database that the environment names or else, for local mode only, one in memory."""
+    if any(os.environ.get(ENVIRONMENT_VARIABLES[setting]) for setting in ("url", "host")):
+        return Database.from_environment()
+    return Database.in_memory()
+
+
 def lake_with_fact(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake that holds the enriched raw sales and no summary."""
     lake = new_lake(spark)

@@ -6,6 +6,7 @@ and stores the 15th.
 
 import logging
 import os
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
@@ -65,6 +66,11 @@ class Database:
             settings["url"] = f"jdbc:postgresql://{host}:{port}/{name}?reWriteBatchedInserts=true"
         return cls(**settings)
 
+    @classmethod
+    def in_memory(cls) -> Self:
+        """A new, empty Derby database inside Spark's own process, for trials in local mode."""
+        return cls(f"jdbc:derby:memory:sales{uuid.uuid4().hex};create=true")
+
     def replace_table(self, table: str, rows: DataFrame, keep_definition: bool = False) -> int:
         """Make `table` hold exactly the stored `rows`, and return their number.
 
@@ -91,8 +97,8 @@ class Database:
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The number of rows in a table, counted by the database."""
-        statement = f"SELECT SUM(CAST(1 AS BIGINT)) AS row_count FROM {self.qualified(table)}"
-        return int(self.query(spark, statement).first()[0] or 0)
+        statement = f"SELECT COUNT(*) AS row_count FROM {self.qualified(table)}"
+        return int(self.query(spark, statement).first()[0])
 
     def query(self, spark: SparkSession, statement: str) -> DataFrame:
         """The result of a query that the database runs. One task fetches it, so keep it small."""

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, as Spark's readers and writers understand it."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches `path` and nothing else."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
