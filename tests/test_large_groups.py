@@ -81,7 +81,9 @@ def test_null_keys_can_match(spark):
     assert rows_of(join_null_safe(left, right, ["key"], "anti")) == [(1,)]
 
 
-def test_broadcasts_are_measured_in_bytes(spark):
+def test_broadcasts_must_be_allowed_and_are_measured_in_bytes(spark):
+    assert not fits_broadcast(spark.range(1))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert fits_broadcast(spark.range(10), limit_bytes=2000)
     assert not fits_broadcast(spark.range(100), limit_bytes=2000)
     assert not fits_broadcast(spark.sql("SELECT repeat('x', 3000) AS long"), limit_bytes=2000)

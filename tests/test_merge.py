@@ -143,6 +143,19 @@ def test_failing_deliveries_are_held_back_unchanged(spark, lake, tmp_path):
     assert_merged(lake)
     assert_same_rows(spark.read.parquet(held_path), feed_frame(spark, faulty))
 
+    later = [received(11, sale("new", transaction_date="soon"), batch_id=3)]
+    for _ in range(2):
+        merge.merge_passing_deliveries(feed_frame(spark, later), lake, held_path, limits=limits)
+    assert_same_rows(spark.read.parquet(held_path), feed_frame(spark, faulty + later))
+
+
+def test_a_summary_of_an_earlier_load_is_not_built_upon(spark, lake):
+    lake.write_summary(DAILY_SALES, DAILY_SALES.unordered(fact_frame(spark, [sale("old")])))
+    lake.fact.overwrite(fact_frame(spark, STORED.values()))
+    assert not lake.has_summary(DAILY_SALES)
+    merge_feed(lake, [DAILY_SALES])
+    assert_merged(lake, [DAILY_SALES])
+
 
 def test_reconciling_finds_a_summary_that_a_merge_left_behind(lake):
     def findings():

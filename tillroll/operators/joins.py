@@ -34,6 +34,9 @@ def shuffle_tasks(frame: DataFrame) -> int:
 
 def fits_broadcast(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure a stored table, and tell whether every executor can hold a copy of it."""
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        # The session has broadcasts switched off.
+        return False
     values = F.concat_ws("", *(F.col(name).cast("string") for name in stored.columns))
     size = stored.agg(F.sum(F.octet_length(values) + _ROW_OVERHEAD_BYTES)).first()[0]
     return (size or 0) <= limit_bytes
@@ -50,10 +53,14 @@ def salted_join(
     """An inner or left join that spreads frequent keys over several tasks.
 
     `lookup` is a stored table with one row for each key, whose column `weight` tells roughly how
-    many of `rows` carry that key. A frequent key gets tasks in proportion to its weight: its
-    lookup row is repeated for each, and its rows pick one by a hash of the columns `spread_by`.
+    many of `rows` carry that key. If it measures small enough, it is broadcast. Otherwise a
+    frequent key gets tasks in proportion to its weight: its lookup row is repeated for each, and
+    its rows pick one by a hash of the columns `spread_by`.
     """
     keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+
     tasks = shuffle_tasks(rows)
     # Any key outside the `tasks` heaviest holds less than one task's share of the rows.
     heaviest = lookup.select(*keys, weight).orderBy(F.desc(weight), *keys).limit(tasks)

@@ -1,4 +1,4 @@
-"""Models trained on the enriched raw sales. Those with a cutoff can be judged by later sales."""
+"""Models trained on the enriched raw sales. Those with a cutoff are tested on later sales."""
 
 from datetime import date
 

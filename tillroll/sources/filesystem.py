@@ -4,6 +4,7 @@ They go through Hadoop's file system API, so they accept every path that Spark a
 """
 
 import re
+import secrets
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -35,9 +36,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(target) or ()]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file; None if there is none."""
     system, target = _locate(spark, path)
+    if not system.exists(target):
+        return None
     with closing(system.open(target)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
@@ -49,6 +52,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def own_attempt() -> dict[str, int]:
+    """A writer option under which an append cannot commit what a killed one left behind."""
+    return {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder under `parent`, and remove it when the block ends without an error.

@@ -2,7 +2,7 @@
 
 import json
 import logging
-import secrets
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
@@ -29,6 +29,7 @@ _LOOKUP_FILTERS = {
     "parquet.bloom.filter.enabled#product_id": True,
 }
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LOAD_MARKER = "_LOAD_ID"
 
 
 def months_of(sales: DataFrame) -> set[Month]:
@@ -74,13 +75,16 @@ class FactTable:
         # Counted in the writing stage, where Spark takes each task's count once despite retries.
         counted = _by_month(sales).observe(handed_over, F.count("*").alias("rows"))
         _writer(counted, partitionOverwriteMode="static").parquet(self.path, mode="overwrite")
+        filesystem.write_text(self.spark, f"{self.path}/{_LOAD_MARKER}", uuid.uuid4().hex)
         return handed_over.get["rows"]
 
+    def load_id(self) -> str:
+        """A token that changes with each `overwrite`, and tells which summaries predate it."""
+        return filesystem.read_text(self.spark, f"{self.path}/{_LOAD_MARKER}") or "never loaded"
+
     def append(self, sales: DataFrame) -> None:
         """Add sales without touching any stored file."""
-        # Under its own attempt number, this write cannot commit what a killed one left behind.
-        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        _writer(_by_month(sales), **attempt).parquet(self.path, mode="append")
+        _writer(_by_month(sales), **filesystem.own_attempt()).parquet(self.path, mode="append")
 
     def replace_months(self, sales: DataFrame, months: Collection[Month]) -> None:
         """Give `months` the content that they have in `sales`, which may derive from this table.
@@ -96,11 +100,12 @@ class FactTable:
 
     def recover(self) -> None:
         """Make the table ready for a merge: create it if absent, finish a broken replacement."""
-        if not filesystem.exists(self.spark, self._note_path):
+        text = filesystem.read_text(self.spark, self._note_path)
+        if text is None:
             self._write_note({})
             return
         try:
-            note = json.loads(filesystem.read_text(self.spark, self._note_path))
+            note = json.loads(text)
         except json.JSONDecodeError:
             # The note is written only before and after a swap, so the table itself is whole.
             return
@@ -166,18 +171,18 @@ class Lake:
 
     def write_summary(self, summary: Summary, rows: DataFrame) -> None:
         """Replace a summary's rows. Its files, taken by name, hold them in the published order."""
-        rows.orderBy(*summary.order()).write.parquet(self._path_of(summary), mode="overwrite")
+        path = self._path_of(summary)
+        rows.orderBy(*summary.order()).write.parquet(path, mode="overwrite")
+        filesystem.write_text(self.spark, f"{path}/{_LOAD_MARKER}", self.fact.load_id())
 
     def has_summary(self, summary: Summary) -> bool:
-        """Whether the last write of a summary ran to its end."""
-        return filesystem.exists(self.spark, f"{self._path_of(summary)}/_SUCCESS")
+        """Whether a summary was written to its end since the fact was last overwritten."""
+        marker = f"{self._path_of(summary)}/{_LOAD_MARKER}"
+        return filesystem.read_text(self.spark, marker) == self.fact.load_id()
 
     def status(self) -> str | None:
         """How far the last batch run came: `running`, `failed` or `success`; None before any."""
-        path = f"{self.root}/_STATUS"
-        if not filesystem.exists(self.spark, path):
-            return None
-        return filesystem.read_text(self.spark, path)
+        return filesystem.read_text(self.spark, f"{self.root}/_STATUS")
 
     def set_status(self, status: str) -> None:
         """Record how far the current batch run has come."""
