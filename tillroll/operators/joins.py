@@ -42,6 +42,11 @@ def fits_broadcast(stored: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     return (size or 0) <= limit_bytes
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked to be broadcast in a join if it measures small enough."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -52,9 +57,9 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join that spreads frequent keys over several tasks.
 
-    `lookup` is a stored table with one row for each key, whose column `weight` tells roughly how
-    many of `rows` carry that key. If it measures small enough, it is broadcast. Otherwise a
-    frequent key gets tasks in proportion to its weight: its lookup row is repeated for each, and
+    `lookup` is a stored table whose column `weight`, the same in all rows of a key, tells roughly
+    how many of `rows` carry that key. If it measures small enough, it is broadcast. Otherwise a
+    frequent key gets tasks in proportion to its weight: its lookup rows are repeated for each, and
     its rows pick one by a hash of the columns `spread_by`.
     """
     keys = list(keys)
@@ -63,7 +68,7 @@ def salted_join(
 
     tasks = shuffle_tasks(rows)
     # Any key outside the `tasks` heaviest holds less than one task's share of the rows.
-    heaviest = lookup.select(*keys, weight).orderBy(F.desc(weight), *keys).limit(tasks)
+    heaviest = lookup.select(*keys, weight).distinct().orderBy(F.desc(weight), *keys).limit(tasks)
     total = heaviest.agg(F.sum(weight)).scalar()
     salts = heaviest.select(*keys, F.ceil(F.col(weight) / total * tasks).alias("_salts"))
     hot = F.broadcast(salts.where(F.col("_salts") > 1))

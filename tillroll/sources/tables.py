@@ -6,6 +6,11 @@ from tillroll.schema import FEED_SCHEMA, RAW_SCHEMA
 from tillroll.sources.filesystem import escape_glob
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any table of the folder, with the columns and types it was stored with."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed but uncleaned sale records."""
     return spark.read.schema(RAW_SCHEMA).parquet(f"{data_dir}/raw_sales.parquet")
@@ -23,4 +28,4 @@ def feed_pattern(data_dir: str) -> str:
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales from another till system, with whatever columns and types it uses."""
-    return spark.read.parquet(f"{data_dir}/sales_export.parquet")
+    return read_table(spark, data_dir, "sales_export")
