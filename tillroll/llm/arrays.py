@@ -40,6 +40,21 @@ class Ragged(NamedTuple):
         """A view of each list."""
         return (self.values[start:stop] for start, stop in pairwise(self.bounds.tolist()))
 
+    def cut(self, start: int, stop: int) -> "Ragged":
+        """A view of the lists from `start` up to `stop`."""
+        bounds = self.bounds[start : stop + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+    def distinct(self) -> "Ragged":
+        """Each list's values once, in ascending order."""
+        ordered = Ragged(self.values.copy(), self.bounds)
+        for values in ordered.lists():
+            values.sort()
+        is_new = np.ones(len(self.values) + 1, bool)
+        is_new[1:-1] = ordered.values[1:] != ordered.values[:-1]
+        is_new[self.bounds] = True
+        return ordered.keep(is_new[:-1])
+
     def keep(self, mask: np.ndarray) -> "Ragged":
         """The same lists with only the values that `mask` marks."""
         places = np.flatnonzero(mask)

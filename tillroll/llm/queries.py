@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import Ragged, binary_of
 from tillroll.llm.bpe import BytePairCodec, encode_documents
 from tillroll.llm.credentials import STRONG_RULES, scan_secrets
+from tillroll.llm.decontamination import find_contamination
+from tillroll.llm.embedding_dedup import link_embeddings
+from tillroll.llm.jaccard_join import jaccard_join
+from tillroll.llm.licences import common_licences, scan_licences
+from tillroll.llm.page_archive import archive_pages, list_pages
+from tillroll.llm.substring_dedup import remove_repeated_passages
 from tillroll.llm.token_store import TokenStore
 from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import read_table
@@ -41,6 +47,12 @@ def bpe_round_trip(
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other values filled in."""
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(*tables)
+
+
 def orc_token_store(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -52,6 +64,28 @@ def orc_token_store(
     return store.read().select("doc_id", "start", "n_tokens", checksum)
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and read back each one's record type and the measures of its payload."""
+    folder = new_folder(spark, "archives")
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return list_pages(spark, folder)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component within its label, at a cosine of 0.98."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-known licences that each document is, or states."""
+    return scan_licences(read_table(spark, data_dir, "documents"), common_licences(spark))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strong candidates counted and digested, and all its spans as text."""
 
@@ -71,6 +105,12 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of those it keeps."""
+    remains = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return remains.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def _little_endian(ids: str) -> Column:
     """A list of ids as unsigned 32-bit integers, least significant byte first."""
 
