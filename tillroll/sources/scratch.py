@@ -6,7 +6,7 @@ survives the loss of executors, is read by column, and tells Spark its real size
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -38,10 +38,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` now, store it and return the stored table, free of lineage."""
-    spark = frame.sparkSession
+    return _store(frame, new_folder(frame.sparkSession, "stage"))
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like `stage(compute())`, but whatever `compute` stages along the way is discarded."""
     path = new_folder(spark, "stage")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(compute(), path)
 
 
 @contextmanager
@@ -56,3 +60,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _scope.reset(token)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
