@@ -98,18 +98,25 @@ def scan_secrets(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
 
 
 def redact_secrets(
-    docs: DataFrame, mask: str = "[REDACTED]", reach: int = DEFAULT_REACH
+    docs: DataFrame,
+    mask: str = "[REDACTED]",
+    reach: int = DEFAULT_REACH,
+    length_column: str | None = None,
 ) -> DataFrame:
     """All rows and columns, with each span of `scan_secrets` in `text` replaced by `mask`.
 
-    Spans that overlap or touch share a mask. Other texts, null ones too, stay as they are.
+    Spans that overlap or touch share a mask, and `length_column`, if the table has it, gets the new
+    length. Other rows, those with a null text too, stay as they are.
     """
-    text = F.col("row.text")
-    masked = _masked(F.col("valid_text"), F.col("spans"), mask)
+    # As the argument of a function, the repaired text is worked out once and not for every span.
+    valid = F.array(F.make_valid_utf8("row.text"))
+    masked = F.transform(valid, lambda text: _masked(text, F.col("spans"), mask))[0]
     found = with_findings(docs, _spans(docs, reach))
-    # A generator fixes the value, which Spark would otherwise work out again for every span.
-    found = found.withColumn("valid_text", F.explode(F.array(F.make_valid_utf8(text))))
-    row = F.col("row").withField("text", F.when(F.isnull("spans"), text).otherwise(masked))
+    found = found.withColumn("masked", F.when(F.col("spans").isNotNull(), masked))
+    row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
+    if length_column in docs.columns:
+        length = F.coalesce(F.length("masked"), F.col("row")[length_column])
+        row = row.withField(length_column, length)
     return found.select(row.alias("row")).select("row.*")
 
 

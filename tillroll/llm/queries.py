@@ -21,6 +21,7 @@ from tillroll.llm.licences import common_licences, scan_licences
 from tillroll.llm.page_archive import archive_pages, list_pages
 from tillroll.llm.substring_dedup import remove_repeated_passages
 from tillroll.llm.token_store import TokenStore
+from tillroll.llm.toxicity import ToxicityModel, fit_toxicity
 from tillroll.sources.scratch import new_folder
 from tillroll.sources.tables import read_table
 
@@ -81,6 +82,19 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_embeddings(read_table(spark, data_dir, "embeddings"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether it was held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = toxicity_model(docs, data_dir).score(docs)
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of `docs` that has seen neither text nor label of a held-out quarter of them."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs.where(~_is_held_out()), labels.where(~_is_held_out()))
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-known licences that each document is, or states."""
     return scan_licences(read_table(spark, data_dir, "documents"), common_licences(spark))
@@ -111,6 +125,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remains.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _little_endian(ids: str) -> Column:
     """A list of ids as unsigned 32-bit integers, least significant byte first."""
 
