@@ -71,12 +71,14 @@ def list_pages(spark: SparkSession, path: str) -> DataFrame:
 
     def of_type(record_type: str, *columns: Column) -> DataFrame:
         page_id = F.col("headers")[_PAGE_ID.lower()].cast("long").alias("page_id")
-        records = read_warc(spark, path, payload=record_type == "response")
-        chosen = records.where(F.col("record_type") == record_type)
-        return stage(chosen.select(page_id, "record_type", F.col("target_uri").alias("url"), *columns))
+        is_wanted, url = F.col("record_type") == record_type, F.col("target_uri").alias("url")
+        records = read_warc(spark, path, is_wanted, payload=record_type == "response")
+        return stage(records.select(page_id, "record_type", url, *columns))
 
-    measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
-    responses = of_type("response", F.col("record_id"), *(v.alias(k) for k, v in measures.items()))
+    measures = ("payload_bytes", "payload_digest")
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    digest = F.sha1("payload").alias("payload_digest")
+    responses = of_type("response", F.col("record_id"), size, digest)
     revisits = of_type("revisit", F.col("refers_to").alias("record_id"))
     originals = (
         responses.select("record_id", F.col("page_id").alias("refers_to"), *measures)

@@ -8,7 +8,6 @@ import io
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
-from typing import BinaryIO
 
 Headers = dict[str, str]
 
@@ -76,7 +75,7 @@ def http_payload(block: bytes) -> bytes:
 class _Member(io.RawIOBase):
     """The content of the gzip member at a file's position, inflated only as far as it is read."""
 
-    def __init__(self, file: BinaryIO) -> None:
+    def __init__(self, file: io.BufferedReader) -> None:
         self._file, self._position = file, 0
         self._inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
         self._end = self.content_bytes = None
@@ -106,7 +105,9 @@ class _Member(io.RawIOBase):
 
     def skip_rest(self) -> None:
         """Leave the file at the next member."""
-        self._file.seek(self._end or self._file.tell() - len(self._inflater.unused_data))
+        end = self._end or self._file.tell() - len(self._inflater.unused_data)
+        self._file.seek(end - 1)
+        _read_exactly(self._file, 1)
 
 
 def _read_stream(

@@ -20,8 +20,9 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,11 +66,19 @@ _MANIFEST = "_manifest-"
 _BATCH_ROWS = 4096
 
 
-def read_warc(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """The records of a WARC file, or of all in a folder. A damaged file fails the job, by name."""
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", **options: object
+) -> DataFrame:
+    """The records of a WARC file, or of all in a folder, that meet the pushed-down condition `where`.
+
+    A damaged file fails the job, by name. Prefer this to `spark.read.format("warc")`: Spark 4.1
+    applies the filters last pushed into a Python source to every use of the same DataFrame.
+    """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
-    return spark.read.format("warc").options(**options).load(absolute(spark, path))
+    records = spark.read.format("warc").options(**options).load(absolute(spark, path))
+    # Always true, but not deterministic, so Spark pushes no later filter past it.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: object) -> None:
