@@ -113,6 +113,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> B
         count = ends[-1] // size + 1
         for start, stop in pairwise(run_bounds(ends * count // (ends[-1] + 1))):
             yield batch[start:stop]
+    # Workers outlive their tasks, and would otherwise sit on their peak memory while idle.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(

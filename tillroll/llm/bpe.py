@@ -2,6 +2,7 @@
 
 import base64
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +29,8 @@ from tillroll.llm.words import Words, split_before_spaces
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = -1
+# Merging takes about twenty bytes of memory for each byte of text.
+_SLICE_BYTES = 4 * 2**20
 
 
 class BytePairCodec:
@@ -137,22 +140,31 @@ class BytePairCodec:
         return np.where(self._pair_keys[places] == pairs, self._pair_ranks[places], _NONE)
 
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec, decoded: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """The `doc_id` and token `ids` of each document; no ids for a null or empty text.
 
-    Strings of special tokens are ordinary text. If asked, the ids are decoded again in the same
-    task, into the binary column `decoded`. Nothing is shuffled.
+    Strings of special tokens are ordinary text. Nothing is shuffled.
     """
+    encode = partial(_encode, codec=codec)
+    return numbered_texts(docs).mapInArrow(encode, "doc_id long, ids array<int>")
 
-    def encode(batches: Batches) -> Batches:
-        for batch in text_slices(batches):
-            columns = {"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])}
-            if decoded:
-                columns["decoded"] = codec.decode(columns["ids"])
+
+def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Encode and decode in one task: `doc_id`, `packed_ids` and the `decoded` bytes."""
+
+    def there_and_back(batches: Batches) -> Batches:
+        for doc_id, ids in (batch.columns for batch in _encode(batches, codec)):
+            columns = {"doc_id": doc_id, "packed_ids": pack_ids(ids), "decoded": codec.decode(ids)}
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, ids array<int>" + (", decoded binary" if decoded else "")
-    return numbered_texts(docs).mapInArrow(encode, schema)
+    schema = "doc_id long, packed_ids binary, decoded binary"
+    return numbered_texts(docs).mapInArrow(there_and_back, schema)
+
+
+def pack_ids(ids: pa.Array) -> pa.Array:
+    """Each list of ids as unsigned 32-bit integers, least significant byte first."""
+    values, bounds = Ragged.from_arrow(ids)
+    return binary_of(Ragged(values.astype("<u4"), bounds))
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -168,6 +180,11 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     return lists.mapInArrow(decode, "doc_id long, decoded binary")
 
 
+def _encode(batches: Batches, codec: BytePairCodec) -> Batches:
+    for batch in text_slices(batches, _SLICE_BYTES):
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])})
+
+
 def _precedes(ranks: np.ndarray, rank: int) -> np.ndarray:
     return (ranks != _NONE) & (ranks < rank)
 

@@ -7,12 +7,10 @@ files lie in `tokenizer_dir`, which defaults to the environment variable `TOKENI
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import Ragged, binary_of
-from tillroll.llm.bpe import BytePairCodec, encode_documents
+from tillroll.llm.bpe import BytePairCodec, pack_ids, round_trip
 from tillroll.llm.credentials import STRONG_RULES, scan_secrets
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.embedding_dedup import link_embeddings
@@ -40,10 +38,10 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded bytes."""
     codec = BytePairCodec.load(vocabulary_file(RANKS_FILE, tokenizer_dir))
-    return encode_documents(read_table(spark, data_dir, "documents"), codec, decoded=True).select(
+    return round_trip(read_table(spark, data_dir, "documents"), codec).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian("ids"), 256).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -61,7 +59,7 @@ def orc_token_store(
     store = TokenStore(spark, new_folder(spark, "tokens"))
     tokenizer = vocabulary_file(TOKENIZER_FILE, tokenizer_dir)
     store.write(read_table(spark, data_dir, "documents"), tokenizer, END_ID)
-    checksum = F.crc32(_little_endian("ids")).alias("ids_crc32")
+    checksum = F.crc32(F.arrow_udf(pack_ids, "binary")("ids")).alias("ids_crc32")
     return store.read().select("doc_id", "start", "n_tokens", checksum)
 
 
@@ -127,14 +125,3 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-
-
-def _little_endian(ids: str) -> Column:
-    """A list of ids as unsigned 32-bit integers, least significant byte first."""
-
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        values, bounds = Ragged.from_arrow(lists)
-        return binary_of(Ragged(values.astype("<u4"), bounds))
-
-    return packed(ids)
