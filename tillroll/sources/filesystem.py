@@ -36,6 +36,26 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(target) or ()]
 
 
+def list_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """Each file at or below a path or glob pattern: its path from there on, and its size."""
+    system, pattern = _locate(spark, path)
+    waiting = [(None, status) for status in system.globStatus(pattern) or ()]
+    while waiting:
+        parent, status = waiting.pop()
+        name = (parent or "") + status.getPath().getName()
+        if status.isDirectory():
+            folder = "" if parent is None else f"{name}/"
+            waiting += ((folder, child) for child in system.listStatus(status.getPath()))
+        else:
+            yield name, status.getLen()
+
+
+def arrival_options(files_per_batch: int | None) -> dict[str, object]:
+    """Options for a stream of files. By default Spark ignores those a week older than the newest."""
+    batch_size = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return {"maxFileAge": "3650000d", **batch_size}
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file; None if there is none."""
     system, target = _locate(spark, path)

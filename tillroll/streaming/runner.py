@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.schema import FEED_SCHEMA
+from tillroll.sources.filesystem import arrival_options
 
 # State with an entry for every transaction outgrows the heap. RocksDB keeps it on the executors'
 # disks, and with a change log a batch saves only what it changed.
@@ -18,11 +19,9 @@ _LARGE_STATE = {
 
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The feed's Parquet files under `path` as a stream, oldest file first."""
+    """The feed's Parquet files under `path` as a stream, oldest file first, however old it is."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.options(**arrival_options(files_per_batch)).parquet(path)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
