@@ -97,7 +97,7 @@ def basket_rows(spark, baskets):
 @pytest.mark.parametrize(
     "max_size, min_baskets, subset_budget",
     [(4, 3, 10**6), (4, 3, 5), (2, 3, 0), (3, 1, 4), (3, 40, 1), (2, 70, 1)],
-    ids=["all ordinary", "mixed", "all oversized", "every set", "many giants", "most giants"],
+    ids=["all ordinary", "mixed", "all oversized", "every set", "many spared", "most spared"],
 )
 def test_frequent_sets_equal_listing_every_subset(spark, max_size, min_baskets, subset_budget):
     draw = random.Random(max_size + min_baskets)
@@ -123,6 +123,14 @@ def test_huge_baskets_count_without_being_paired_up(spark):
     assert found == dict.fromkeys([*subsets, (7, 8)], 3)
 
 
+def test_large_baskets_that_barely_overlap_are_not_paired_up(spark):
+    # Each item is in three baskets, two of them huge. Listing would make two billion pairs.
+    huge = [[(10_000 * number + step) % 100_000 for step in range(20_000)] for number in range(10)]
+    baskets = [*huge, *([item] for item in range(100_000)), [1, 2], [5, 50_000], [9_999, 10_000]]
+    found = Baskets.of(basket_rows(spark, baskets), max_size=2).frequent_sets(3)
+    assert rows_of(found) == [((1, 2), 3)]
+
+
 def test_components_equal_a_graph_search(spark):
     draw = random.Random(5)
     chain = [(node, node + 1) for node in range(1000)]

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import share, to_dollars
-from tillroll.operators.joins import join_null_safe
+from tillroll.operators.joins import salted_join
 from tillroll.operators.ranking import with_running_totals
 from tillroll.operators.summaries import totals_by
+from tillroll.sources.scratch import stage
 
 
 def rolling_revenue(sales: DataFrame) -> DataFrame:
@@ -33,22 +34,20 @@ def rolling_revenue(sales: DataFrame) -> DataFrame:
 
 def rank_in_region(sales: DataFrame) -> DataFrame:
     """Each store's rank by revenue in its region, shared on ties, and its share of the region."""
-    stores = totals_by(sales.dropna(subset="store_id"), "region", "store_id")
-    ranked = with_running_totals(
-        stores.select("region", "store_id", "cents"),
+    # As a struct, a null region is a join key like any other.
+    level = F.struct("region", "cents").alias("level")
+    totals = totals_by(sales.dropna(subset="store_id"), "region", "store_id")
+    stores = stage(totals.select("store_id", level))
+    levels = with_running_totals(
+        stores.groupBy("level").count().select("*", "level.*"),
         keys=["region"],
-        order=[F.desc("cents"), F.asc("store_id")],
-        sums={"stores": F.lit(1), "cents": F.col("cents")},
+        order=[F.desc("cents")],
+        sums={"stores": F.col("count"), "cents": F.col("cents") * F.col("count")},
     )
-    ties = (
-        ranked.groupBy("region", "cents")
-        .agg(F.min("stores_before").alias("stores_above"), F.count("*").alias("tied"))
-        .where(F.col("tied") > 1)
-    )
-    return join_null_safe(ranked, ties, ["region", "cents"], "left").select(
+    return salted_join(stores, stage(levels), ["level"], "count", spread_by=["store_id"]).select(
         "region",
         "store_id",
         to_dollars(F.col("cents")).alias("revenue"),
-        (F.coalesce("stores_above", "stores_before") + 1).alias("region_rank"),
+        (F.col("stores_before") + 1).alias("region_rank"),
         share(F.col("cents"), F.col("cents_overall")).alias("region_share"),
     )

@@ -6,8 +6,8 @@ revenue. The forecast is therefore a product of three steadier parts:
     the chain's sales that day  x  their typical value  x  the store's usual share of revenue
 
 The chain's sales follow their recent level, the weekday, and the course that the same weeks took
-a year earlier. Typical values are medians over weeks. Only the chain's daily totals of the last
-56 weeks are collected.
+in earlier years. Typical values are medians over weeks. Every day up to the cutoff counts, recent ones
+more. Only the chain's daily totals are collected, and the calendar bounds those.
 """
 
 from datetime import date
@@ -25,7 +25,9 @@ _WEEK = 7
 _YEAR = 52 * _WEEK
 _LEVEL_SPAN = 4 * _WEEK
 _SHARE_HALF_LIFE = 4 * _WEEK
-_HISTORY = _YEAR + _LEVEL_SPAN
+_CHAIN_HALF_LIFE = 26 * _WEEK
+
+_WEEKS_PER_YEAR = 365.2425 / _WEEK
 
 
 def forecast_store_revenue(sales: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
@@ -37,7 +39,7 @@ def forecast_store_revenue(sales: DataFrame, cutoff: date, days: int = 28) -> Da
     if not 1 <= days <= _YEAR - _WEEK:
         raise ValueError(f"The forecast can reach from 1 to {_YEAR - _WEEK} days ahead")
     store_days = stage(_store_days(sales, cutoff, days))
-    chain_revenue = _chain_forecast(*_chain_history(store_days), days)
+    chain_revenue = chain_forecast(*_chain_history(store_days), days)
     stores = _store_profiles(store_days)
     store_share = F.zeroifnull(F.try_divide("scale", stores.agg(F.sum("scale")).scalar()))
 
@@ -55,8 +57,22 @@ def forecast_store_revenue(sales: DataFrame, cutoff: date, days: int = 28) -> Da
     )
 
 
-def _is_history() -> Column:
-    return F.col("day").between(1 - _HISTORY, 0)
+def chain_forecast(sales: np.ndarray, revenue: np.ndarray, days: int) -> np.ndarray:
+    """The chain's expected revenue on each coming day, from a row of seven days for each past week.
+
+    In a week without any sale the chain was closed, which says nothing about demand.
+    """
+    traded = sales.any(axis=1)
+    if not traded.any():
+        return np.zeros(days)
+    weeks = np.flatnonzero(traded)
+    weights = 0.5 ** ((weeks[-1] - weeks) * _WEEK / _CHAIN_HALF_LIFE)
+    values = revenue[traded].sum(axis=1) / sales[traded].sum(axis=1)
+    sale_value = np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
+    by_weekday = weights @ sales[traded]
+    daily = np.where(traded[:, None], sales, np.nan).ravel()
+    level = _mean_of_known(daily[-_LEVEL_SPAN:])
+    return level * _season(daily, days) * np.resize(by_weekday / by_weekday.mean(), days) * sale_value
 
 
 def _store_days(sales: DataFrame, cutoff: date, days: int) -> DataFrame:
@@ -73,7 +89,7 @@ def _store_profiles(store_days: DataFrame) -> DataFrame:
     day = F.col("day")
 
     def learned(value: Column) -> Column:
-        return F.sum(F.when(_is_history(), value))
+        return F.sum(F.when(day <= 0, value))
 
     weeks = store_days.groupBy("store_id", F.ceil(day / _WEEK).alias("week")).agg(
         learned(F.col("sale_count") * F.pow(2.0, day / _SHARE_HALF_LIFE)).alias("weight"),
@@ -91,23 +107,27 @@ def _store_profiles(store_days: DataFrame) -> DataFrame:
 
 def _chain_history(store_days: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The chain's sales and revenue by week and weekday, ending with the cutoff."""
-    totals = store_days.where(_is_history()).groupBy("day").sum("sale_count", "revenue")
-    history = np.zeros((2, _HISTORY))
-    for day, *figures in totals.collect():
-        history[:, day - 1] = figures
+    totals = store_days.where(F.col("day") <= 0).groupBy("day").sum("sale_count", "revenue")
+    days, *figures = (column.to_numpy() for column in totals.toArrow().columns)
+    history = np.zeros((2, (-days.min(initial=0) // _WEEK + 1) * _WEEK))
+    history[:, days - 1] = figures
     return tuple(history.reshape(2, -1, _WEEK))
 
 
-def _chain_forecast(sales: np.ndarray, revenue: np.ndarray, days: int) -> np.ndarray:
-    """The chain's expected revenue on each coming day. The season needs a full history."""
-    traded = sales.any(axis=1)
-    if not traded.any():
-        return np.zeros(days)
-    sale_value = np.median(revenue[traded].sum(axis=1) / sales[traded].sum(axis=1))
-    weekday = np.resize(sales.mean(axis=0) / sales.mean(), days)
-    since_opening = sales[traded.argmax() :].ravel()
-    level, season = since_opening[-_LEVEL_SPAN:].mean(), 1.0
-    if len(since_opening) == _HISTORY:
-        smoothed = np.convolve(since_opening, np.full(_WEEK, 1 / _WEEK), mode="same")
-        season = smoothed[_LEVEL_SPAN : _LEVEL_SPAN + days] / since_opening[:_LEVEL_SPAN].mean()
-    return level * season * weekday * sale_value
+def _season(daily: np.ndarray, days: int) -> np.ndarray:
+    """Each coming day's sales against those of the last weeks, in the years that show both; else 1."""
+    years = np.arange(1, len(daily) // _YEAR + 1)
+    ages = np.round(years * _WEEKS_PER_YEAR).astype(int) * _WEEK
+    padded = np.concatenate([np.full(ages.max(initial=0) + _LEVEL_SPAN, np.nan), daily])
+    anniversaries = (len(padded) - ages)[:, None]
+    before = _mean_of_known(padded[anniversaries + np.arange(-_LEVEL_SPAN, 0)])[:, None]
+    weeks_around = np.arange(days)[:, None] + np.arange(_WEEK) - _WEEK // 2
+    after = _mean_of_known(padded[anniversaries[:, None] + weeks_around])
+    weights = ((before > 0) & (after > 0)) * 0.5 ** (ages[:, None] / _CHAIN_HALF_LIFE)
+    expected, seen = (weights * before).sum(axis=0), (weights * after).sum(axis=0)
+    return np.divide(seen, expected, out=np.ones(days), where=expected > 0)
+
+
+def _mean_of_known(values: np.ndarray) -> np.ndarray:
+    """The mean along the last axis of the values that are not NaN; 0 if there are none."""
+    return np.nansum(values, axis=-1) / np.maximum(np.isfinite(values).sum(axis=-1), 1)

@@ -40,7 +40,7 @@ def recommend_products(
     )
     products = stage(_products(purchases))
     bought = purchases.drop("category")
-    tastes = (
+    tastes = stage(
         salted_join(bought, products, ["product_id"], "buyers", spread_by=["customer_id"])
         .select("customer_id", F.explode("lists").alias("list"))
         .groupBy("customer_id", "list")
@@ -49,8 +49,10 @@ def recommend_products(
 
     # However many of a list's best a customer owns, `count` more are enough.
     depth = F.explode(F.sequence(F.lit(0), F.col("owned") + count - 1)).alias("products_before")
-    wanted = tastes.select("*", depth)
-    candidates = wanted.join(_ranked_lists(products), ["list", "products_before"])
+    wanted, place = tastes.select("*", depth), ["list", "products_before"]
+    # Every customer asks for the same few top places.
+    places = stage(_ranked_lists(products).join(wanted.groupBy(*place).count(), place))
+    candidates = salted_join(wanted, places, place, "count", spread_by=["customer_id"])
     prior = prior_purchases * F.col("buyers") / products.agg(F.sum("buyers")).scalar()
     taste = F.when(~F.col("list.overall"), F.col("owned") * F.col("list_share")).otherwise(0)
     scored = candidates.select("customer_id", "product_id", (taste + prior).alias("score"))
@@ -74,7 +76,7 @@ def _products(purchases: DataFrame) -> DataFrame:
 
 
 def _ranked_lists(products: DataFrame) -> DataFrame:
-    """Each list's products by buyers. Stored, so that Spark can split joins on the top places."""
+    """Each list's products by buyers."""
     entries = products.select("product_id", "buyers", F.explode("lists").alias("list"))
     ranked = with_running_totals(
         entries,
@@ -83,4 +85,4 @@ def _ranked_lists(products: DataFrame) -> DataFrame:
         sums={"products": F.lit(1), "buyers": F.col("buyers")},
     )
     list_share = (F.col("buyers") / F.col("buyers_overall")).alias("list_share")
-    return stage(ranked.select("list", "products_before", "product_id", "buyers", list_share))
+    return ranked.select("list", "products_before", "product_id", "buyers", list_share)

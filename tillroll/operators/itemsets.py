@@ -6,9 +6,9 @@ Every basket counts in full, in one of three ways:
 * An oversized one, such as a wholesaler's day, would have billions and is never gathered into one
   row. Its sets grow one item at a time, and only from sets already known to be frequent (Agrawal
   and Srikant, 1994).
-* The largest few, the giants, produce no sets at all. They are fewer than a frequent set needs,
-  so each such set also turns up in a smaller basket. Every item carries one bit for each giant
-  that holds it, and the bits that a set's items share complete its count.
+* Each item spares its largest oversized baskets, in which it produces no sets at all. They are
+  fewer than a frequent set needs, so the smallest basket of each such set is spared by none of its
+  items. Only the sets found elsewhere are then looked up in the spared baskets.
 """
 
 import itertools
@@ -20,15 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import salted_join, shuffle_tasks, union_all
-from tillroll.operators.ranking import with_position
+from tillroll.operators.ranking import top_per_group, with_position
 from tillroll.sources.scratch import stage
 
 # A basket is oversized if it has more subsets than this of the largest size wanted.
 _SUBSET_BUDGET = 2048
 
-# The giants' bits share one bigint.
-_MAX_GIANTS = 63
-
 # How many of an oversized basket's sets one task extends.
 _SETS_PER_TASK = 256
 
@@ -68,11 +65,14 @@ class Baskets:
             counts = listed.groupBy("items").agg(F.count("*").alias("baskets"))
             return counts.where(F.col("baskets") >= min_baskets)
 
-        marked = stage(_mark_sizes(self.contents, self.oversized, min_baskets))
-        codes = stage(_code_items(marked, min_baskets))
-        coded = salted_join(marked.where(F.isnull("giant")), codes, ["item"], "baskets", ["basket"])
-        contents = coded.select("basket", "basket_size", F.struct("code", "giants").alias("item"))
-        return _decode(_grow_sets(stage(contents), self.max_size, min_baskets), codes)
+        frequent = self.item_counts().where(F.col("baskets") >= min_baskets)
+        # Rare items first leave fewest sets to try.
+        codes = stage(with_position(frequent, [], [F.asc("baskets"), F.asc("item")], "code"))
+        by_size = with_position(self.oversized, [], [F.desc("basket_size"), F.asc("basket")], "rank")
+        coded = salted_join(self.contents, codes, ["item"], "baskets", ["basket"])
+        coded = salted_join(coded, stage(by_size), ["basket"], "basket_size", ["code"], "left")
+        coded = stage(coded.select("basket", "basket_size", "rank", "code", "baskets"))
+        return _decode(_grow_sets(coded, self.max_size, min_baskets), codes)
 
 
 def _subsets(ordinary: DataFrame, min_size: int, max_size: int) -> DataFrame:
@@ -87,46 +87,54 @@ def _subsets(ordinary: DataFrame, min_size: int, max_size: int) -> DataFrame:
     return rows.select(F.array_compact(F.array(*picks)).alias("items"))
 
 
-def _mark_sizes(contents: DataFrame, oversized: DataFrame, min_baskets: int) -> DataFrame:
-    """Add `basket_size`, null for an ordinary basket, and a giant's number, else null."""
-    giant_count = min(min_baskets - 1, _MAX_GIANTS)
-    giants = oversized.orderBy(F.desc("basket_size"), "basket").limit(giant_count)
-    numbered = giants.agg(F.sort_array(F.collect_list("basket")).alias("giants")).select(
-        F.posexplode("giants").alias("giant", "basket")
+def _unspared(coded: DataFrame, min_baskets: int) -> DataFrame:
+    """The rows that produce sets, with the ranks of their item's `spared` baskets, smallest first."""
+    largest = top_per_group(coded.dropna(subset="rank"), ["code"], [F.asc("rank")], min_baskets - 1)
+    ranks = F.sort_array(F.collect_list("rank"), asc=False).alias("spared")
+    spared = stage(largest.groupBy("code", "baskets").agg(ranks))
+    return (
+        salted_join(coded.drop("baskets"), spared, ["code"], "baskets", ["basket"], "left")
+        .withColumn("spared", F.coalesce("spared", F.array()))
+        .where(F.isnull("rank") | ~F.array_contains("spared", F.col("rank")))
+        .select("basket", "basket_size", F.struct("code", "spared").alias("item"))
     )
-    kinds = stage(oversized.join(F.broadcast(numbered), "basket", "left"))
-    return salted_join(contents, kinds, ["basket"], "basket_size", ["item"], "left")
-
 
-def _code_items(marked: DataFrame, min_baskets: int) -> DataFrame:
-    """Each frequent item's `giants` bits and `code`. Rare items first leave fewest sets to try."""
-    items = marked.groupBy("item").agg(
-        F.count("*").alias("baskets"),
-        F.zeroifnull(F.bit_or(F.expr("shiftleft(1L, giant)"))).alias("giants"),
-    )
-    frequent = items.where(F.col("baskets") >= min_baskets)
-    return with_position(frequent, [], [F.asc("baskets"), F.asc("item")], "code")
 
+def _grow_sets(coded: DataFrame, max_size: int, min_baskets: int) -> DataFrame:
+    """The `codes` and `baskets` of all frequent sets, found one size after the other.
 
-def _grow_sets(contents: DataFrame, max_size: int, min_baskets: int) -> DataFrame:
-    """The `codes` and `baskets` of all frequent sets, found one size after the other."""
+    A set carries the `spared` list that reaches down to the smallest basket. That one list names
+    every basket which holds the set without producing it.
+    """
+    contents = stage(_unspared(coded, min_baskets))
     ordinary = contents.where(F.isnull("basket_size"))
     grown = contents.where(F.isnotnull("basket_size")).select(
-        F.array("item.code").alias("codes"), "item.giants", "basket", "basket_size"
+        F.array("item.code").alias("codes"), "item.spared", "basket", "basket_size"
     )
-    shared_giants = F.expr("aggregate(items.giants, -1L, (bits, own) -> bits & own)")
-    baskets = (F.count("*") + F.bit_count(F.min("giants"))).alias("baskets")
     levels = []
     for size in range(2, max_size + 1):
         if levels:
             grown = stage(grown.join(levels[-1], "codes", "semi"))
         grown = _extend(grown, size)
-        listed = _subsets(ordinary, size, size).select("items.code", shared_giants)
-        counts = grown.select("codes", "giants").union(listed).groupBy("codes").agg(baskets)
-        levels.append(stage(counts.where(F.col("baskets") >= min_baskets)))
+        listed = _subsets(ordinary, size, size).select("items.code", F.array_max("items.spared"))
+        found = grown.select("codes", "spared").union(listed).groupBy("codes", "spared").count()
+        hopeful = stage(found.where(F.col("count") + F.size("spared") >= min_baskets))
+        counts = hopeful.select("codes", "count").union(_in_spared(hopeful, coded, size))
+        totals = counts.groupBy("codes").agg(F.sum("count").alias("baskets"))
+        levels.append(stage(totals.where(F.col("baskets") >= min_baskets)))
     return union_all(levels)
 
 
+def _in_spared(sets: DataFrame, coded: DataFrame, size: int) -> DataFrame:
+    """A row of `codes` and a count of 1 for each spared basket that holds all items of a set."""
+    place = ["rank", "code"]
+    asked = sets.select("codes", F.explode("spared").alias("rank"))
+    asked = asked.withColumn("code", F.explode("codes"))
+    held = stage(asked.groupBy(*place).count().join(coded, place, "semi"))
+    hits = salted_join(asked, held, place, "count", spread_by=["codes"]).groupBy("codes", "rank")
+    return hits.count().where(F.col("count") == size).select("codes", F.lit(1))
+
+
 def _extend(sets: DataFrame, size: int) -> DataFrame:
     """Unite the sets of a basket that differ only in their last item, in blocks of even work."""
     blocks = F.ceil(F.col("basket_size") / _SETS_PER_TASK)
@@ -137,7 +145,7 @@ def _extend(sets: DataFrame, size: int) -> DataFrame:
         stem,
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
         last.alias("addition"),
-        F.col("giants").alias("its_giants"),
+        F.col("spared").alias("its_spared"),
     )
     keys = ["basket", "stem", "block"]
     # Both sides look small on disk, but the join multiplies them. It must neither be broadcast
@@ -148,7 +156,7 @@ def _extend(sets: DataFrame, size: int) -> DataFrame:
         .where(last < F.col("addition"))
         .select(
             F.concat("codes", F.array("addition")).alias("codes"),
-            F.col("giants").bitwiseAND(F.col("its_giants")).alias("giants"),
+            F.greatest("spared", "its_spared").alias("spared"),
             "basket",
             "basket_size",
         )
