@@ -79,9 +79,9 @@ def write_csv(path: Path, lines: Iterable[str], header: str = HEADER) -> None:
     path.write_text("".join(f"{line}\n" for line in (header, *lines)), encoding="utf-8")
 
 
-def data_files(folder: str | Path) -> dict[str, int]:
+def data_files(folder: str | Path, below: str = "**") -> dict[str, int]:
     """The time of the last change of each Parquet file under `folder`, by relative path."""
-    found = Path(folder).rglob("*.parquet")
+    found = Path(folder).glob(f"{below}/*.parquet")
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
 
 

@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.failures import stopped_at
 from tests.samples import data_files, fact_frame, odd_sales, raw_frame, sale
 from tillroll.operators import quality
-from tillroll.operators.summaries import DAILY_SALES, SALES_BY_REGION, SUMMARIES
+from tillroll.operators.summaries import DAILY_SALES, SALES_BY_CATEGORY, SALES_BY_REGION, SUMMARIES
 from tillroll.plans import batch, releases, report
 from tillroll.plans.settings import RunOptions, Settings
 from tillroll.sources.lake import Lake
@@ -138,3 +138,18 @@ def test_the_report_reads_well(spark):
         "  label  category     units    revenue",
         "  Mug    Kitchenware      3  $1,254.50",
     ]
+
+
+def test_a_huge_price_is_summed_and_an_unsummable_one_leaves_the_fact_intact(spark, lake):
+    batch.publish(raw_frame(spark, [*TEN_SALES[1:], sale("huge", unit_price=1e20)]), lake)
+    assert lake.read(SALES_BY_CATEGORY).first()[3:] == (1e20, 1e19, 1e19)
+    before = data_files(lake.root)
+    with pytest.raises(Exception, match="too large to be summed"):
+        batch.publish(raw_frame(spark, [*TEN_SALES, sale("absurd", unit_price=1e300)]), lake)
+    assert data_files(lake.root) == before
+
+
+def test_bloom_filters_shrink_to_fit_a_small_file(spark, lake):
+    lake.fact.overwrite(fact_frame(spark, [sale()]))
+    [file] = Path(lake.fact_path).rglob("*.parquet")
+    assert file.stat().st_size < 250_000

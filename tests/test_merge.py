@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
@@ -9,8 +10,8 @@ from tests.failures import stopped_at
 from tests.samples import data_files, fact_frame, feed_frame, received, sale
 from tillroll.operators import changes
 from tillroll.operators.quality import QualityLimits
-from tillroll.operators.summaries import CUSTOMER_SUMMARY, DAILY_SALES, SUMMARIES
-from tillroll.plans import merge, upkeep
+from tillroll.operators.summaries import CUSTOMER_SUMMARY, DAILY_SALES, SUMMARIES, totals_by
+from tillroll.plans import erasure, merge, upkeep
 from tillroll.sources.lake import FactTable, Lake
 from tillroll.sources.scratch import stage
 
@@ -43,10 +44,14 @@ MERGED = [STORED["resent"], STORED["neighbour"], STORED[None], MOVED, DATED, NEW
 def lake(spark, tmp_path):
     lake = Lake.at(spark, str(tmp_path))
     lake.fact.overwrite(fact_frame(spark, STORED.values()))
-    lake.write_summary(CUSTOMER_SUMMARY, CUSTOMER_SUMMARY.unordered(lake.fact.read()))
+    lake.write_totals(CUSTOMER_SUMMARY, totals_by(lake.fact.read(), "customer_id"))
     return lake
 
 
+def fact_files(lake):
+    return data_files(lake.fact_path, below="year=*/month=*")
+
+
 def merge_feed(lake, summaries=(CUSTOMER_SUMMARY,)):
     return merge.merge_feed(feed_frame(lake.spark, FEED), lake, summaries)
 
@@ -59,10 +64,10 @@ def assert_merged(lake, summaries=(CUSTOMER_SUMMARY,)):
 
 
 def test_only_changed_months_are_rewritten(lake):
-    before = data_files(lake.fact_path)
+    before = fact_files(lake)
     assert merge_feed(lake) == {(2024, 2), (2024, 3), (2024, 4), (2025, 1), (None, None)}
     assert_merged(lake)
-    after = data_files(lake.fact_path)
+    after = fact_files(lake)
     assert {str(Path(name).parent) for name, _ in before.items() & after.items()} == {
         "year=2024/month=1"
     }
@@ -81,6 +86,7 @@ def test_merging_the_same_feed_again_touches_no_file(lake):
 def test_every_summary_can_be_kept_current(lake):
     for summary in SUMMARIES:
         lake.write_summary(summary, summary.unordered(lake.fact.read()))
+    merge.merge_feed(feed_frame(lake.spark, FEED[2:4]), lake, SUMMARIES)
     merge_feed(lake, SUMMARIES)
     assert_merged(lake, SUMMARIES)
 
@@ -93,7 +99,12 @@ def test_summaries_are_rebuilt_if_absent_or_too_widely_affected(lake, monkeypatc
 
 @pytest.mark.parametrize(
     "owner, step, after",
-    [(Lake, "write_summary", False), (Lake, "write_summary", True), (FactTable, "_swap_in", True)],
+    [
+        (Lake, "write_summary", False),
+        (Lake, "write_summary", True),
+        (FactTable, "_swap_in", True),
+        (FactTable, "append", True),
+    ],
 )
 def test_a_stopped_merge_can_be_run_again(lake, owner, step, after):
     with stopped_at(owner, step, after):
@@ -152,7 +163,7 @@ def test_failing_deliveries_are_held_back_unchanged(spark, lake, tmp_path):
 def test_a_summary_of_an_earlier_load_is_not_built_upon(spark, lake):
     lake.write_summary(DAILY_SALES, DAILY_SALES.unordered(fact_frame(spark, [sale("old")])))
     lake.fact.overwrite(fact_frame(spark, STORED.values()))
-    assert not lake.has_summary(DAILY_SALES)
+    assert not lake.is_current(DAILY_SALES)
     merge_feed(lake, [DAILY_SALES])
     assert_merged(lake, [DAILY_SALES])
 
@@ -170,6 +181,63 @@ def test_compacting_merges_small_files_and_keeps_the_rows(spark, lake):
     for number in range(3):
         lake.fact.append(fact_frame(spark, [sale(f"late {number}", transaction_date=None)]))
     rows = stage(lake.fact.read())
-    assert upkeep.compact(lake.fact, min_files=3) == {(None, None)}
+    assert upkeep.compact(lake.fact) == {(None, None)}
     assert_same_rows(lake.fact.read(), rows)
-    assert len(data_files(lake.fact_path)) == 4
+    assert len(fact_files(lake)) == 4
+
+
+def test_a_stopped_compaction_can_be_run_again_and_leaves_summaries_current(spark, lake):
+    for number in range(2):
+        lake.fact.append(fact_frame(spark, [sale(f"late {number}")]))
+    rows = stage(lake.fact.read())
+    lake.write_summary(DAILY_SALES, DAILY_SALES.unordered(rows))
+    with stopped_at(FactTable, "_swap_in"):
+        upkeep.compact(lake.fact)
+    next(Path(lake.fact_path, "year=2024/month=1").glob("*.parquet")).unlink()
+    upkeep.compact(lake.fact)
+    assert_same_rows(lake.fact.read(), rows)
+    assert len(fact_files(lake)) == 4 and lake.is_current(DAILY_SALES)
+
+
+def test_a_summary_that_missed_a_merge_is_not_built_upon(spark, lake):
+    merge.merge_feed(feed_frame(spark, FEED[:5]), lake)
+    assert not lake.is_current(CUSTOMER_SUMMARY)
+    merge.merge_feed(feed_frame(spark, FEED[5:]), lake, [CUSTOMER_SUMMARY])
+    assert_merged(lake)
+
+
+def test_an_older_record_does_not_bring_a_voided_sale_back(spark, lake):
+    merge_feed(lake)
+    held = [received(0, STORED["voided"], minute=40), received(99, STORED["moved"], minute=29)]
+    assert merge.merge_feed(feed_frame(spark, held), lake, [CUSTOMER_SUMMARY]) == set()
+    assert_merged(lake)
+
+
+def test_new_sales_neither_read_nor_rewrite_a_stored_file(spark, lake):
+    merge_feed(lake)
+    stored = {path: path.read_bytes() for path in Path(lake.fact_path).glob("year=*/*/*.parquet")}
+    for path in stored:
+        path.write_bytes(b"Made unreadable for this test")
+    before = fact_files(lake)
+    new = [received(20, sale("TXN0000010001", transaction_date="2024-02-20", customer_id="steady"))]
+    assert merge.merge_feed(feed_frame(spark, new), lake, [CUSTOMER_SUMMARY]) == {(2024, 2)}
+    assert before.items() < fact_files(lake).items()
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert_same_rows(lake.read(CUSTOMER_SUMMARY), CUSTOMER_SUMMARY.unordered(lake.fact.read()))
+
+
+def test_an_erased_id_is_left_in_no_file_even_after_a_stop(spark, lake):
+    spellings = [" cust07", "CUST07-old", "CUST070", "CUST071 CUST07", "CUST0"]
+    rows = [sale(name, customer_id=name, transaction_date=None) for name in spellings]
+    feed = feed_frame(spark, [received(number, row) for number, row in enumerate(rows)])
+    merge.merge_feed(feed, lake, [CUSTOMER_SUMMARY, DAILY_SALES])
+    with stopped_at(FactTable, "_swap_in"):
+        erasure.erase_customers(lake, ["Cust07", "nobody at all"])
+    erasure.erase_customers(lake, ["Cust07", "nobody at all"])
+
+    tables = [pq.ParquetFile(path).read().to_pydict() for path in Path(lake.root).rglob("*.parquet")]
+    left = {name for table in tables for name in table.get("customer_id", ())}
+    assert left == {"CUST000000000", "CUST070", "CUST0", "steady", "left", "C1", None}
+    assert lake.read(CUSTOMER_SUMMARY).first()[:2] == ("CUST000000000", 3)
+    assert lake.is_current(DAILY_SALES)

@@ -82,3 +82,10 @@ def test_the_database_comes_from_the_environment_and_hides_its_password():
 def test_a_whole_url_selects_another_database():
     url = "jdbc:mysql://db.example.com/shop"
     assert Database.from_environment(ENVIRONMENT | {"TILLROLL_JDBC_URL": url}).url == url
+
+
+def test_the_jdbc_class_is_named_so_that_added_jars_are_found():
+    postgres = {"POSTGRES_HOST": "db.example", "POSTGRES_DB": "sales"}
+    assert Database.from_environment(postgres).driver == "org.postgresql.Driver"
+    other = {"TILLROLL_JDBC_URL": "jdbc:other:sales", "TILLROLL_JDBC_DRIVER": "org.example.Other"}
+    assert Database.from_environment(other).driver == "org.example.Other"

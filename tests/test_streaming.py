@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tests.samples import (
     feed_frame,
     odd_feed,
     odd_sales,
+    received,
     sale,
     write_csv,
     write_tables,
@@ -24,10 +26,10 @@ from tillroll.operators.changes import apply_versions, latest_versions
 from tillroll.operators.summaries import CUSTOMER_SUMMARY, DAILY_SALES, PRODUCT_PERFORMANCE
 from tillroll.queries import incremental, streams
 from tillroll.schema import FEED_SCHEMA
-from tillroll.sources import versions
+from tillroll.sources import id_blocks, versions
 from tillroll.sources.csv_files import stream_sales_csv
 from tillroll.sources.lake import FactTable, Lake
-from tillroll.sources.versions import SnapshotTable
+from tillroll.sources.versions import SegmentedTable, SnapshotTable
 from tillroll.streaming.appends import start_fact_appends, start_running_summary
 from tillroll.streaming.ingest import start_raw_ingest
 from tillroll.streaming.monitor import start_quality_monitor
@@ -39,6 +41,7 @@ from tillroll.streaming.upserts import start_upserts
 RAW = odd_sales(100, seed=8, ids=120)
 FEED = odd_feed(250, seed=9, ids=120)
 FILES = [FEED[start : start + 50] for start in range(0, len(FEED), 50)]
+YEAR = 365 * 24 * 3600
 
 
 class Arrivals:
@@ -50,10 +53,10 @@ class Arrivals:
         self.data_dir = write_tables(folder, RAW, FEED, [])
         self.folder.mkdir()
 
-    def land(self, *numbers: int):
+    def land(self, *numbers: int, age: int = 0):
         """Let these files arrive in this order, and give the feed as a stream of single files."""
         for number in numbers:
-            arrival = len(list(self.folder.iterdir()))
+            arrival = len(list(self.folder.iterdir())) - age
             path = self.folder / f"{number}.parquet"
             pq.write_table(as_table(FILES[number], FEED_SCHEMA), path)
             os.utime(path, (1_700_000_000 + arrival,) * 2)
@@ -65,11 +68,12 @@ def arrivals(spark, tmp_path):
     return Arrivals(spark, tmp_path)
 
 
-def test_each_csv_file_is_loaded_once(spark, tmp_path):
+def test_each_csv_file_is_loaded_once_however_old(spark, tmp_path):
     landing, table = tmp_path / "landing", str(tmp_path / "raw")
-    for name in ("a b.csv", "resent.csv", None):
+    for age, name in enumerate(["a b.csv", "resent.csv", None]):
         if name:
             write_csv(landing / name, [csv_line(quantity="two"), "", csv_line("T2")])
+            os.utime(landing / name, (time.time() - age * YEAR,) * 2)
         rows = stream_sales_csv(spark, str(landing))
         start_raw_ingest(rows, table, str(tmp_path / "checkpoint")).awaitTermination()
     stored = spark.read.parquet(table).select("file_name", "transaction_id", "quantity")
@@ -112,13 +116,13 @@ def test_running_totals_count_each_sale_once(spark, arrivals):
         start_running_summary(arrivals.land(*files), table, arrivals.checkpoint).awaitTermination()
 
     catch_up(0, 1)
-    with stopped_at(SnapshotTable, "write", after=True):
+    with stopped_at(SegmentedTable, "write", after=True):
         catch_up(2)
     with stopped_at(versions, "commit_version"):
         catch_up(3)
     catch_up(4)
     assert_matches_sql(table.read(), streams.RUNNING_CUSTOMER_SUMMARY_SQL, arrivals.data_dir)
-    assert len(list(Path(table.root).iterdir())) == SnapshotTable.slots
+    assert len(list(Path(table.root).iterdir())) <= 2 * len(FILES).bit_length()
 
 
 def test_upserts_in_any_order_equal_one_merge(spark, arrivals):
@@ -193,6 +197,14 @@ def test_hourly_figures_take_in_late_rows(spark, arrivals):
         catch_up(checkpoint=arrivals.checkpoint + "-other")
 
 
+def test_a_year_old_feed_file_that_lands_after_a_restart_is_read_once(spark, arrivals):
+    table = SnapshotTable(spark, arrivals.output)
+    for files, age in [((0, 1, 2, 3), 0), ((4,), YEAR), ((), 0)]:
+        feed = arrivals.land(*files, age=age)
+        start_quality_monitor(feed, table, arrivals.checkpoint).awaitTermination()
+    assert_matches_sql(table.read(), streams.HOURLY_FAULTS_SQL, arrivals.data_dir)
+
+
 def test_large_state_is_kept_on_disk_without_changing_the_session(spark, arrivals):
     settings = spark.conf.getAll
     fact = FactTable(spark, arrivals.output)
@@ -204,3 +216,27 @@ def test_large_state_is_kept_on_disk_without_changing_the_session(spark, arrival
         query.stop()
     assert any(Path(arrivals.checkpoint).rglob("*.changelog"))
     assert spark.conf.getAll == settings
+
+
+def test_what_a_batch_reads_and_writes_does_not_grow_with_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_blocks, "_ROWS_PER_GROUP", 50)
+    ledger = SegmentedTable(spark, str(tmp_path), latest_versions, id_blocks.block_writer)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    read, written = [], []
+    try:
+        for batch_id in range(20):
+            # The odd ids make every batch's range of ids cover all earlier ones.
+            ids = ["TXN-PENDING", f"txn{batch_id}", *(f"TXN{batch_id:06}{n:04}" for n in range(998))]
+            batch = latest_versions(feed_frame(spark, [received(batch_id, sale(one)) for one in ids]))
+            if earlier := ledger.read_before(batch_id):
+                lookup = earlier.where(id_blocks.in_blocks_of(batch))
+                lookup.collect()
+                scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+                read.append(scan.metrics().apply("numOutputRows").value())
+            ledger.write(batch, batch_id)
+            newest = versions.list_versions(spark, str(tmp_path))[-1].folder
+            written.append(len(pq.read_table(newest.removeprefix("file:"), columns=["feed_id"])))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(read) < 1000
+    assert written[::2] == [1000] * 10 and sum(written) < 3 * 20 * 1000

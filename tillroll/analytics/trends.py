@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import mean_amount, share, sum_cents, to_dollars
+from tillroll.functions.money import divide_cents, mean_amount, share, sum_cents, to_dollars
 from tillroll.operators.enrichment import TRANSACTION_SIZES
-from tillroll.operators.summaries import totals_by
+from tillroll.operators.summaries import totals_by, with_totals
 
 
 def category_growth(sales: DataFrame) -> DataFrame:
@@ -82,3 +82,38 @@ def weekday_pattern(sales: DataFrame) -> DataFrame:
         to_dollars(F.sum("cents")).alias("revenue"),
         mean_amount(F.sum("cents"), F.count("*")).alias("avg_daily_revenue"),
     )
+
+
+def price_volume_bridge(sales: DataFrame, year_before: int, year_after: int) -> DataFrame:
+    """Each category's change in revenue, split into units, prices, new products and lost ones.
+
+    For a product sold in both years, the later units at the earlier mean price, rounded half-up to
+    cents, divide the effect of volume from that of price. The parts add up to the cent.
+    """
+
+    def in_year(year: int, name: str) -> Column:
+        return F.sum(F.when(F.col("year") == year, F.col(name)))
+
+    items = (
+        with_totals(sales.where(F.col("year").isin(year_before, year_after)))
+        .groupBy("category", "product_id")
+        .agg(
+            in_year(year_before, "cents").alias("before"),
+            in_year(year_after, "cents").alias("after"),
+            divide_cents(
+                in_year(year_before, "cents") * in_year(year_after, "units"),
+                in_year(year_before, "units"),
+            ).alias("at_old_prices"),
+        )
+    )
+    before, after, at_old_prices = map(F.col, ("before", "after", "at_old_prices"))
+    parts = {
+        "revenue_before": before,
+        "volume_effect": at_old_prices - before,
+        "price_effect": after - at_old_prices,
+        "new_revenue": F.when(before.isNull(), after),
+        "lost_revenue": F.when(after.isNull(), before),
+        "revenue_after": after,
+    }
+    totals = (to_dollars(F.zeroifnull(F.sum(cents))).alias(name) for name, cents in parts.items())
+    return items.groupBy("category").agg(*totals)

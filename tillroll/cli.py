@@ -5,11 +5,11 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.constraints import SERVING_TABLES
 from tillroll.operators.summaries import CUSTOMER_SUMMARY, DAILY_SALES, SUMMARIES, summaries_named
-from tillroll.plans import batch, merge, quarantine, releases, serving, upkeep
+from tillroll.plans import batch, erasure, merge, quarantine, releases, serving, upkeep
 from tillroll.plans.settings import INPUT_FORMATS, Settings, load_settings
 from tillroll.schema import FEED_SCHEMA
 from tillroll.sources import csv_files
@@ -65,10 +65,13 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the CSV files that have a wrong header, too few lines or malformed lines."""
+    """List the CSV files that are not read, or have a wrong header, too few or malformed lines."""
     files = csv_files.audit_files(spark, options.input)
     faulty = files.where("NOT header_ok OR NOT enough_records OR malformed_lines > 0")
-    faulty.orderBy("header_ok", "enough_records", "file_name").show(options.rows, truncate=False)
+    if options.output:
+        files.write.parquet(options.output)
+    else:
+        _show(faulty.orderBy("header_ok", "enough_records", "file_name"), options.rows)
 
 
 def screen(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -82,7 +85,7 @@ def screen(spark: SparkSession, options: argparse.Namespace) -> None:
 def update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a Parquet feed of new, corrected and voided sales into the published outputs."""
     feed = spark.read.schema(FEED_SCHEMA).parquet(options.input)
-    lake, summaries = _whole_lake(spark, options.output), summaries_named(options.summaries)
+    lake, summaries = Lake.at(spark, options.output), summaries_named(options.summaries)
     if options.hold_back:
         merge.merge_passing_deliveries(feed, lake, options.hold_back, summaries)
     else:
@@ -98,7 +101,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
         case "raw":
             query = ingest.start_raw_ingest(rows, target, **timing)
         case "append":
-            query = appends.start_fact_appends(rows, Lake.at(spark, target).fact, **timing)
+            query = appends.start_fact_appends(rows, _changeable(spark, target).fact, **timing)
         case "customers":
             table = RunningSummary(spark, target, CUSTOMER_SUMMARY)
             query = appends.start_running_summary(rows, table, **timing)
@@ -107,7 +110,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
             query = revisions.start_revised_summary(rows, table, **timing)
         case "upsert":
             summaries = summaries_named(options.summaries)
-            query = upserts.start_upserts(rows, _whole_lake(spark, target), summaries, **timing)
+            query = upserts.start_upserts(rows, Lake.at(spark, target), summaries, **timing)
         case "quality":
             query = monitor.start_quality_monitor(rows, SnapshotTable(spark, target), **timing)
     query.awaitTermination()
@@ -116,12 +119,17 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the groups in which each published summary differs from the published fact."""
     lake = _published(spark, options.input)
-    upkeep.reconcile(lake, list(filter(lake.has_summary, SUMMARIES))).show(truncate=False)
+    upkeep.reconcile(lake, list(filter(lake.was_written, SUMMARIES))).show(truncate=False)
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the months of the fact in which appends have left many small files."""
-    upkeep.compact(Lake.at(spark, options.output).fact)
+    upkeep.compact(_changeable(spark, options.output).fact)
+
+
+def erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Remove customers' ids from the published outputs, and keep their sales as anonymous ones."""
+    erasure.erase_customers(Lake.at(spark, options.output), options.customers)
 
 
 def serve(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -135,22 +143,36 @@ def serve(spark: SparkSession, options: argparse.Namespace) -> None:
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer a SQL query over published outputs, named sales_transactions and agg_<summary>."""
     lake = _published(spark, options.input)
-    stored = [each for each in SERVING_TABLES if not each.summary or lake.has_summary(each.summary)]
-    serving.run_query(lake, options.statement, stored).show(options.rows, truncate=False)
+    stored = [each for each in SERVING_TABLES if not each.summary or lake.was_written(each.summary)]
+    answer = serving.run_query(lake, options.statement, stored)
+    if options.output:
+        log.info("Stored %d rows", serving.export(lake, answer, options.output).count())
+    else:
+        _show(answer, options.rows)
+
+
+def lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the published sales with the given transaction ids, and say which are not there."""
+    sales = serving.look_up(_published(spark, options.input), options.transactions)
+    _show(sales, len(options.transactions))
+
+
+def _show(rows: DataFrame, count: int) -> None:
+    rows.show(count, truncate=False)
 
 
 def _published(spark: SparkSession, root: str) -> Lake:
     """The outputs under `root`: its current release, if it holds releases."""
     if list_versions(spark, root):
         return releases.open_release(spark, root)
-    return _whole_lake(spark, root)
+    lake = Lake.at(spark, root)
+    lake.require_whole()
+    return lake
 
 
-def _whole_lake(spark: SparkSession, root: str) -> Lake:
-    """The lake under `root`, unless a batch run has left it half written."""
+def _changeable(spark: SparkSession, root: str) -> Lake:
     lake = Lake.at(spark, root)
-    if lake.status() not in (None, batch.SUCCESS):
-        raise RuntimeError(f"The last run into {root} has not completed; start it again")
+    lake.prepare_for_changes()
     return lake
 
 
@@ -197,6 +219,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(reconcile, input="the folder of an earlier run")
     add(compact, output="the folder that a stream appends to")
+    add(erase, output="the folder of an earlier run").add_argument("customers", nargs="+")
+    add(lookup, input="the folder of an earlier run").add_argument("transactions", nargs="+")
 
     filling = add(serve, input="the folder of an earlier run", output="the tables' folder")
     filling.add_argument("--schema", default=serving.SERVING_SCHEMA, help="in Spark's catalog")
@@ -213,4 +237,5 @@ def _parser() -> argparse.ArgumentParser:
         )
     for sub in (auditing, asking):
         sub.add_argument("--rows", type=int, default=100, help="how many rows to print")
+        sub.add_argument("--output", help="a folder for the whole result as Parquet, instead")
     return parser

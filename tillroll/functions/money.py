@@ -14,6 +14,9 @@ CENTS = "decimal(38,0)"
 # A double holds every whole number of up to fifteen digits, and tells all such decimals apart.
 _EXACT_IN_DOUBLE = 1e15
 
+# Exact means need six fraction digits, which leaves room for sums of up to 10^30 dollars.
+MAX_AMOUNT = 1e27
+
 
 def line_total(quantity: Column, unit_price: Column) -> Column:
     """Non-negative quantity times price, rounded half-up to cents after multiplying.
@@ -51,25 +54,42 @@ def to_dollars(cents: Column) -> Column:
 
 
 def exact_price(unit_price: Column) -> Column:
-    """A price as a decimal that keeps its fractions of a cent."""
-    return unit_price.cast("decimal(38,18)")
+    """A price as a decimal that keeps its fractions of a cent; 0 if it is too large to have any."""
+    return F.when(unit_price >= _EXACT_IN_DOUBLE, 0).otherwise(unit_price).cast("decimal(38,18)")
+
+
+def outsize_price(unit_price: Column) -> Column:
+    """In cents, a price that `exact_price` leaves out; else null, which costs nothing to sum."""
+    return F.when(unit_price >= _EXACT_IN_DOUBLE, to_cents(unit_price))
+
+
+def summable(amount: Column) -> Column:
+    """The amount itself, or an error if it is too large for exact sums."""
+    refusal = F.format_string("An amount of %s dollars is too large to be summed exactly", amount)
+    return F.when(amount > MAX_AMOUNT, F.raise_error(refusal)).otherwise(amount)
 
 
 def mean_amount(cents: Column, count: Column) -> Column:
-    """Non-negative `cents` divided by `count`, in dollars, half-up to cents; null if count is 0.
+    """Non-negative `cents` divided by `count`, in dollars, half-up to cents; null if count is 0."""
+    return to_dollars(divide_cents(cents, count))
+
+
+def divide_cents(cents: Column, count: Column) -> Column:
+    """Non-negative `cents` divided by `count`, half-up to whole cents; null if count is 0.
 
     Decimal division rounds its quotient, and rounding that again can be a cent off in large
     groups. Taking the remainder away first leaves a division without one.
     """
     divisor = F.nullif(count * 2, F.lit(0))
     shifted = cents * 2 + count
-    return to_dollars((shifted - shifted % divisor) / divisor)
+    return ((shifted - shifted % divisor) / divisor).cast(CENTS)
 
 
-def mean_price(price_sum: Column, count: Column) -> Column:
-    """The mean of `count` prices from the sum of their `exact_price`, half-up to cents."""
+def mean_price(price_sum: Column, count: Column, outsize_sum: Column | None = None) -> Column:
+    """The mean of `count` prices from the sums of their two forms, half-up to cents."""
     # The rounding boundary lies at a whole tenth of a cent, so later digits cannot matter.
-    return mean_amount(F.floor(price_sum, F.lit(3)) * 100, count)
+    cents = F.floor(price_sum, F.lit(3)) * 100
+    return mean_amount(cents if outsize_sum is None else cents + F.zeroifnull(outsize_sum), count)
 
 
 def share(part: Column, whole: Column) -> Column:

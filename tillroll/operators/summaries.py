@@ -26,6 +26,7 @@ _TOTALS = {
     "units": F.sum,
     "cents": F.sum,
     "price_sum": F.sum,
+    "outsize_sum": F.sum,
     "first_date": F.min,
     "last_date": F.max,
 }
@@ -42,12 +43,20 @@ def with_totals(sales: DataFrame) -> DataFrame:
             "units": F.col("quantity").cast("bigint"),
             "cents": money.to_cents(F.col("total_amount")),
             "price_sum": money.exact_price(F.col("unit_price")),
+            "outsize_sum": money.outsize_price(F.col("unit_price")),
             "first_date": F.col("transaction_date"),
             "last_date": F.col("transaction_date"),
         }
     )
 
 
+def negate_totals(totals: DataFrame, where: Column) -> DataFrame:
+    """Make the chosen rows subtract their sums when rolled up. Dates cannot be subtracted."""
+    # Multiplying by a sign would cost the widest decimals some of their fraction digits.
+    signed = {name: F.when(where, -F.col(name)).otherwise(F.col(name)) for name in SUMMED_TOTALS}
+    return totals.withColumns(signed)
+
+
 def roll_up(totals: DataFrame, *keys: str | Column) -> DataFrame:
     """Combine rows of totals by `keys`, null being a value. Spark prunes the unused totals."""
     return totals.groupBy(*keys).agg(*(add(name).alias(name) for name, add in _TOTALS.items()))
@@ -91,7 +100,7 @@ class Measure(Enum):
             case Measure.AVERAGE_VALUE:
                 return money.mean_amount(F.col("cents"), F.col("sale_count"))
             case Measure.AVERAGE_PRICE:
-                return money.mean_price(F.col("price_sum"), F.col("sale_count"))
+                return money.mean_price(*map(F.col, ("price_sum", "sale_count", "outsize_sum")))
             case _:
                 return F.col(self.name.lower())
 
@@ -112,6 +121,11 @@ class Summary:
         measures = [f"{name} {measure.data_type}" for name, measure in self.measures.items()]
         return ", ".join(keys + measures)
 
+    @property
+    def shows_dates(self) -> bool:
+        """Whether it has a first or last date, which taking a sale away leaves unknown."""
+        return not {Measure.FIRST_DATE, Measure.LAST_DATE}.isdisjoint(self.measures.values())
+
     def of(self, sales: DataFrame) -> DataFrame:
         """This summary of enriched sales, in its published order."""
         return self.unordered(sales).orderBy(*self.order())

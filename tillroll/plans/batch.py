@@ -25,13 +25,11 @@ from tillroll.operators.summaries import SUMMARIES, Summary, summarize
 from tillroll.plans import report
 from tillroll.plans.settings import RunOptions, Settings
 from tillroll.sources.csv_files import read_sales_csv
-from tillroll.sources.lake import Lake
+from tillroll.sources.lake import FAILED, RUNNING, SUCCESS, Lake
 from tillroll.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
-RUNNING, FAILED, SUCCESS = "running", "failed", "success"
-
 
 class QualityError(ValueError):
     """The input failed a blocking quality check, and nothing was written."""

@@ -22,13 +22,18 @@ def publish_release(
     if options.database:
         raise ValueError("Database tables cannot switch together with a release")
     spark = raw.sparkSession
-    folder = f"{root}/run-{uuid.uuid4().hex}"
+    folder = new_run_folder(root)
     result = batch.publish(raw, Lake.at(spark, folder), options)
     number = 1 + max((version.number for version in list_versions(spark, root)), default=0)
     commit_version(spark, Version(number, folder))
     return number, result
 
 
+def new_run_folder(root: str) -> str:
+    """A folder for a run, which readers pass over until it is committed as a release."""
+    return f"{root}/run-{uuid.uuid4().hex}"
+
+
 def open_release(spark: SparkSession, root: str, number: int | None = None) -> Lake:
     """The outputs of the current release, or of the one with this number."""
     releases = [each for each in list_versions(spark, root) if number in (None, each.number)]

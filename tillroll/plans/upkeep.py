@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import union_all
-from tillroll.operators.summaries import SUMMARIES, Summary, summarize
-from tillroll.sources.lake import MONTH_COLUMNS, FactTable, Lake, Month, months_of
+from tillroll.functions.money import to_dollars
+from tillroll.operators.joins import join_null_safe, union_all
+from tillroll.operators.summaries import SUMMARIES, Summary, summarize, totals_by
+from tillroll.sources.lake import MONTH_COLUMNS, FactTable, Lake, Month, in_months
+from tillroll.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -23,18 +25,40 @@ def reconcile(lake: Lake, summaries: Sequence[Summary] = SUMMARIES) -> DataFrame
     return union_all(_compare(each, lake.read(each), current[each.name]) for each in summaries)
 
 
-def compact(fact: FactTable, small_file_bytes: int = 4 * 2**20, min_files: int = 8) -> set[Month]:
-    """Rewrite the months that have `min_files` or more small files, as appends leave them.
+def file_totals(fact: FactTable) -> DataFrame:
+    """Each month's number of data `files` and their `bytes`."""
+    totals = F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+    return fact.files().groupBy(*MONTH_COLUMNS).agg(*totals)
 
-    Rows do not change. Stop other writers first. Returns the months that were rewritten.
+
+def compact(fact: FactTable, file_bytes: int = 128 * 2**20) -> set[Month]:
+    """Rewrite the months that have over twice the files they would need at `file_bytes` each.
+
+    Rows do not change, so summaries stay current and a stream can resume. Stop other writers first.
+    Returns the months that were rewritten.
     """
     fact.recover()
-    small = fact.files().where(F.col("file_size") < small_file_bytes)
-    crowded = months_of(small.groupBy(*MONTH_COLUMNS).count().where(F.col("count") >= min_files))
-    if crowded:
-        fact.replace_months(fact.read(), crowded)
-    log.info("Compacted %d months of %s", len(crowded), fact.path)
-    return crowded
+    months = file_totals(fact).withColumn("needed", F.ceil(F.col("bytes") / file_bytes))
+    crowded = months.where(F.col("files") > 2 * F.col("needed")).collect()
+    if file_counts := {(row.year, row.month): row.needed for row in crowded}:
+        fact.repack(file_counts)
+    log.info("Compacted %d months of %s", len(file_counts), fact.path)
+    return set(file_counts)
+
+
+def compact_and_measure(fact: FactTable) -> DataFrame:
+    """Compact, and give each month's files before and after, with the sales that it then holds."""
+    before = stage(file_totals(fact).toDF(*MONTH_COLUMNS, "files_before", "bytes_before"))
+    compacted = compact(fact)
+    files = join_null_safe(before, file_totals(fact), MONTH_COLUMNS)
+    return join_null_safe(files, totals_by(fact.read(), *MONTH_COLUMNS), MONTH_COLUMNS).select(
+        *before.columns,
+        F.col("files").alias("files_after"),
+        in_months(compacted).alias("compacted"),
+        F.col("sale_count").alias("row_count"),
+        "units",
+        to_dollars(F.col("cents")).alias("revenue"),
+    )
 
 
 def _compare(summary: Summary, stored: DataFrame, current: DataFrame) -> DataFrame:

@@ -34,6 +34,28 @@ LEFT JOIN monthly AS year_ago
     ON year_ago.category = this.category AND year_ago.number = this.number - 12"""
 
 
+def revenue_price_volume_bridge(
+    spark: SparkSession, data_dir: str, year_before: int = 2023, year_after: int = 2024
+) -> DataFrame:
+    """What units, prices, new products and lost ones did to each category's yearly revenue."""
+    return trends.price_volume_bridge(enrich_sales(spark, data_dir), year_before, year_after)
+
+
+PRICE_VOLUME_BRIDGE_SQL = f"""{WITH_SALES},
+items AS (
+    SELECT category, sum(cents) FILTER (year = 2023) AS was, sum(cents) FILTER (year = 2024) AS now,
+        sum(quantity) FILTER (year = 2023) AS units,
+        (2 * was * sum(quantity) FILTER (year = 2024) + units) // (2 * units) AS repriced
+    FROM sales WHERE year IN (2023, 2024) GROUP BY category, product_id)
+SELECT category, coalesce(sum(was), 0) / 100 AS revenue_before,
+    coalesce(sum(repriced - was), 0) / 100 AS volume_effect,
+    coalesce(sum(now - repriced), 0) / 100 AS price_effect,
+    coalesce(sum(now) FILTER (was IS NULL), 0) / 100 AS new_revenue,
+    coalesce(sum(was) FILTER (now IS NULL), 0) / 100 AS lost_revenue,
+    coalesce(sum(now), 0) / 100 AS revenue_after
+FROM items GROUP BY category"""
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of category, region and payment method, with subtotals."""
     return trends.cube(enrich_sales(spark, data_dir))

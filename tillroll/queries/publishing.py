@@ -10,12 +10,12 @@ from pyspark.sql.types import StructType
 from tillroll.functions.money import to_dollars
 from tillroll.functions.rows import as_rows, record
 from tillroll.operators.constraints import SERVING_TABLES
-from tillroll.operators.joins import union_all
-from tillroll.operators.summaries import totals_by
-from tillroll.plans import batch, releases
+from tillroll.operators.joins import join_null_safe, union_all
+from tillroll.operators.summaries import CUSTOMER_SUMMARY, totals_by
+from tillroll.plans import batch, erasure
 from tillroll.plans.settings import RunOptions, load_settings
 from tillroll.queries import summaries
-from tillroll.queries.cleaning import CLEAN_SALES_SQL, ENRICHED_SALES_SQL, WITH_SALES, enrich_sales
+from tillroll.queries.cleaning import CLEAN_SALES_SQL, ENRICHED_SALES_SQL, WITH_SALES, enrich_sales, with_sales
 from tillroll.sources.database import ENVIRONMENT_VARIABLES, Database
 from tillroll.sources.lake import Lake
 from tillroll.sources.scratch import new_folder
@@ -25,16 +25,27 @@ HEADLINE_SETTINGS = Path(__file__).with_name("headline_summaries.toml")
 
 OUTPUT_MEASURES = "output_name string, row_count bigint, revenue double"
 
+# The customers whom `erase_customers` erases by default.
+ERASURE_REQUESTS = (
+    "CUST000000029",
+    "CUST000000074",
+    "CUST000000088",
+    "CUST000000177",
+    "CUST000000179",
+)
+
 
 def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in the shared folder."""
     return Lake.at(spark, new_folder(spark, "lake"))
 
 
-def target_database() -> Database:
+def target_database(spark: SparkSession) -> Database:
     """The database that the environment names or else, for local mode only, one in memory."""
     if any(os.environ.get(ENVIRONMENT_VARIABLES[setting]) for setting in ("url", "host")):
         return Database.from_environment()
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("Executors cannot reach a database in memory; name one in the environment")
     return Database.in_memory()
 
 
@@ -103,16 +114,6 @@ def publish_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.measure_outputs(lake)
 
 
-def publish_outputs_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `publish_all`, as a release that readers see switch in one step."""
-    root = new_folder(spark, "releases")
-    try:
-        releases.publish_release(read_raw_sales(spark, data_dir), root)
-    except batch.QualityError:
-        return nothing_published(spark, OUTPUT_MEASURES)
-    return batch.measure_outputs(releases.open_release(spark, root))
-
-
 OUTPUT_MEASURES_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table.output}' AS output_name, count(*) AS row_count,
@@ -149,3 +150,25 @@ HEADLINE_SUMMARIES_SQL = " UNION ALL ".join(
     FROM ({summaries.STATEMENTS[name]}) WHERE (SELECT count(*) FROM raw_sales) >= 10"""
     for name in ("sales_by_category", "sales_by_region", "sales_by_payment")
 )
+
+
+def erase_customers(
+    spark: SparkSession, data_dir: str, customers: tuple[str, ...] = ERASURE_REQUESTS
+) -> DataFrame:
+    """The stored customer summary after an erasure, with each customer's rows in the stored fact."""
+    lake = lake_with_all_outputs(spark, data_dir)
+    erasure.erase_customers(lake, customers)
+    rows = lake.fact.read().groupBy("customer_id").agg(F.count("*").alias("fact_rows"))
+    return join_null_safe(lake.read(CUSTOMER_SUMMARY), rows, ["customer_id"], "left")
+
+
+_ANONYMISED_SALES = f"""
+SELECT * REPLACE (
+    if(regexp_matches(customer_id, '(?i)({"|".join(ERASURE_REQUESTS)})([^0-9]|$)'),
+        'CUST000000000', customer_id) AS customer_id)
+FROM ({ENRICHED_SALES_SQL})"""
+
+CUSTOMERS_AFTER_ERASURE_SQL = f"""{with_sales(_ANONYMISED_SALES)}
+SELECT summary.*, fact_rows FROM ({summaries.BY_CUSTOMER}) AS summary
+JOIN (SELECT customer_id AS id, count(*) AS fact_rows FROM sales GROUP BY ALL)
+    ON customer_id IS NOT DISTINCT FROM id"""

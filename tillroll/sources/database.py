@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 # The environment variable behind each connection setting.
 ENVIRONMENT_VARIABLES = {
     "url": "TILLROLL_JDBC_URL",
+    "driver": "TILLROLL_JDBC_DRIVER",
     "host": "POSTGRES_HOST",
     "port": "POSTGRES_PORT",
     "name": "POSTGRES_DB",
@@ -35,7 +36,10 @@ class DatabaseLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """A database that executors can reach. Its JDBC jar must be on Spark's class path."""
+    """A database that executors can reach. Its JDBC jar must be on Spark's class path.
+
+    Java does not find a jar added with `--jars` by the URL alone, so name its class in `driver`.
+    """
 
     url: str = field(repr=False)
     user: str | None = None
@@ -43,6 +47,7 @@ class Database:
     schema: str | None = None
     connections: int = 8
     batch_size: int = 10_000
+    driver: str | None = None
 
     @classmethod
     def from_environment(
@@ -64,6 +69,8 @@ class Database:
             if not (host and name):
                 raise ValueError("Set {host} and {name}, or {url}".format(**ENVIRONMENT_VARIABLES))
             settings["url"] = f"jdbc:postgresql://{host}:{port}/{name}?reWriteBatchedInserts=true"
+        if settings["url"].startswith("jdbc:postgresql:"):
+            settings.setdefault("driver", "org.postgresql.Driver")
         return cls(**settings)
 
     @classmethod
@@ -109,5 +116,5 @@ class Database:
         return f"{self.schema}.{table}" if self.schema else table
 
     def _connection(self) -> dict[str, str]:
-        options = {"url": self.url, "user": self.user, "password": self.password}
+        options = {name: getattr(self, name) for name in ("url", "driver", "user", "password")}
         return {name: value for name, value in options.items() if value is not None}

@@ -3,16 +3,18 @@
 import json
 import logging
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import summable
 from tillroll.operators.summaries import Summary
-from tillroll.schema import FACT_COLUMNS, FACT_SCHEMA
+from tillroll.schema import FACT_COLUMNS, FACT_SCHEMA, TRANSACTION_ID
 from tillroll.sources import filesystem
+from tillroll.sources.versions import list_versions
 
 log = logging.getLogger(__name__)
 
@@ -23,13 +25,18 @@ MONTH_COLUMNS = ("year", "month")
 # A partition of the fact: (year, month), or (None, None) for undated sales.
 Month = tuple[int | None, int | None]
 
-# Bloom filters let lookups by customer or product skip row groups, as an index would.
+# Bloom filters let lookups by id skip row groups, as an index would. They shrink to fit their rows.
 _LOOKUP_FILTERS = {
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.enabled#transaction_id": True,
     "parquet.bloom.filter.enabled#customer_id": True,
     "parquet.bloom.filter.enabled#product_id": True,
 }
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LOAD_MARKER = "_LOAD_ID"
+_VERSION_FILE = "_FACT_VERSION"
+
+# How far a batch run has come.
+RUNNING, FAILED, SUCCESS = "running", "failed", "success"
 
 
 def months_of(sales: DataFrame) -> set[Month]:
@@ -44,8 +51,7 @@ def month_code() -> Column:
 
 def in_months(months: Collection[Month]) -> Column:
     """True for the sales of the given partitions, else false."""
-    codes = sorted(0 if year is None else year * 100 + month for year, month in months)
-    return F.coalesce(month_code(), F.lit(0)).isin(codes)
+    return F.coalesce(month_code(), F.lit(0)).isin(sorted(map(_code, months)))
 
 
 @dataclass(frozen=True)
@@ -73,30 +79,44 @@ class FactTable:
         """Replace the whole table and return the number of sales handed to the writer."""
         handed_over = Observation()
         # Counted in the writing stage, where Spark takes each task's count once despite retries.
-        counted = _by_month(sales).observe(handed_over, F.count("*").alias("rows"))
-        _writer(counted, partitionOverwriteMode="static").parquet(self.path, mode="overwrite")
-        filesystem.write_text(self.spark, f"{self.path}/{_LOAD_MARKER}", uuid.uuid4().hex)
+        counted = by_month(_checked(sales)).observe(handed_over, F.count("*").alias("rows"))
+        lookup_writer(counted, partitionOverwriteMode="static").parquet(self.path, mode="overwrite")
+        self._advance()
         return handed_over.get["rows"]
 
-    def load_id(self) -> str:
-        """A token that changes with each `overwrite`, and tells which summaries predate it."""
-        return filesystem.read_text(self.spark, f"{self.path}/{_LOAD_MARKER}") or "never loaded"
+    def version(self) -> str:
+        """A token that changes whenever rows do."""
+        return filesystem.read_text(self.spark, f"{self.path}/{_VERSION_FILE}") or "never loaded"
+
+    def vouch_for(self, folder: str) -> None:
+        """Record in a folder that its content agrees with this table as it is now."""
+        filesystem.write_text(self.spark, f"{folder}/{_VERSION_FILE}", self.version())
+
+    def vouches_for(self, folder: str) -> bool:
+        """Whether no row has changed since `vouch_for` was called for the folder."""
+        return filesystem.read_text(self.spark, f"{folder}/{_VERSION_FILE}") == self.version()
 
     def append(self, sales: DataFrame) -> None:
         """Add sales without touching any stored file."""
-        _writer(_by_month(sales), **filesystem.own_attempt()).parquet(self.path, mode="append")
+        self._advance()
+        writer = lookup_writer(by_month(_checked(sales)), **filesystem.own_attempt())
+        writer.parquet(self.path, mode="append")
 
     def replace_months(self, sales: DataFrame, months: Collection[Month]) -> None:
-        """Give `months` the content that they have in `sales`, which may derive from this table.
+        """Give `months` the content that they have in `sales`, which may derive from this table."""
+        self._advance()
+        self._replace(_checked(sales), months)
 
-        Spark swaps partitions one by one, so a crash could lose a month. The new rows are
-        therefore stored first and named in a note, from which `recover` can finish the work.
-        """
-        with filesystem.temporary_folder(self.spark, f"{self.path}/_pending") as folder:
-            rows_path = f"{folder}/rows"
-            sales.where(in_months(months)).write.parquet(rows_path)
-            self._write_note({"rows": rows_path.removeprefix(self.path), "months": list(months)})
-            self._swap_in(rows_path, months)
+    def repack(self, file_counts: Mapping[Month, int]) -> None:
+        """Rewrite each month into at most the given number of files. No row changes."""
+        entries = [F.lit(n) for month, count in file_counts.items() for n in (_code(month), count)]
+        count = F.create_map(*entries)[F.zeroifnull(month_code())]
+        rows = self.read().withColumn("file", F.pmod(F.xxhash64(TRANSACTION_ID), count))
+        self._replace(rows, file_counts, writers=sum(file_counts.values()))
+
+    def leftovers(self) -> list[str]:
+        """The folders of replacements that broke off. After `recover`, nothing needs them."""
+        return filesystem.glob(self.spark, f"{filesystem.escape_glob(self.path)}/_pending/*/rows")
 
     def recover(self) -> None:
         """Make the table ready for a merge: create it if absent, finish a broken replacement."""
@@ -111,17 +131,37 @@ class FactTable:
             return
         if note:
             log.warning("Finishing an interrupted replacement of months in %s", self.path)
-            self._swap_in(self.path + note["rows"], {tuple(month) for month in note["months"]})
+            months = set(map(tuple, note["months"]))
+            self._swap_in(self.path + note["rows"], months, note.get("writers"))
+
+    def _advance(self) -> None:
+        filesystem.write_text(self.spark, f"{self.path}/{_VERSION_FILE}", uuid.uuid4().hex)
 
-    def _swap_in(self, rows_path: str, months: Collection[Month]) -> None:
-        rows = self.spark.read.schema(FACT_SCHEMA).parquet(rows_path)
-        writer = _writer(_by_month(rows), partitionOverwriteMode="dynamic")
+    def _replace(
+        self, sales: DataFrame, months: Collection[Month], writers: int | None = None
+    ) -> None:
+        """Spark swaps partitions one by one, so a crash could lose a month.
+
+        The new rows are therefore stored first and named in a note, from which `recover` can
+        finish the work.
+        """
+        with filesystem.temporary_folder(self.spark, f"{self.path}/_pending") as folder:
+            rows_path = f"{folder}/rows"
+            sales.where(in_months(months)).write.parquet(rows_path)
+            relative = rows_path.removeprefix(self.path)
+            self._write_note({"rows": relative, "months": list(months), "writers": writers})
+            self._swap_in(rows_path, months, writers)
+
+    def _swap_in(self, rows_path: str, months: Collection[Month], writers: int | None) -> None:
+        rows = self.spark.read.parquet(rows_path)
+        dealt = rows.repartition(writers, *MONTH_COLUMNS, "file") if writers else by_month(rows)
+        writer = lookup_writer(dealt.drop("file"), partitionOverwriteMode="dynamic")
         writer.parquet(self.path, mode="overwrite")
         # Dynamic overwrite skips months without rows. Overwritten with nothing, they keep no data
         # file and cease to be partitions.
         for emptied in set(months) - months_of(rows):
             year, month = (_NULL_PARTITION if part is None else int(part) for part in emptied)
-            writer = _writer(rows.limit(0), partitionOverwriteMode="static")
+            writer = lookup_writer(rows.limit(0), partitionOverwriteMode="static")
             writer.parquet(f"{self.path}/year={year}/month={month}", mode="overwrite")
         self._write_note({})
 
@@ -169,16 +209,53 @@ class Lake:
             return self.fact.read()
         return self.spark.read.schema(summary.schema).parquet(self._path_of(summary))
 
+    def read_current(self, summary: Summary | None) -> DataFrame:
+        """Like `read`, but a summary that the fact has moved on from is computed afresh."""
+        if summary and self.was_written(summary) and not self.is_current(summary):
+            log.warning("The stored %s is stale; answering from the fact instead", summary.name)
+            return summary.unordered(self.fact.read())
+        return self.read(summary)
+
     def write_summary(self, summary: Summary, rows: DataFrame) -> None:
         """Replace a summary's rows. Its files, taken by name, hold them in the published order."""
-        path = self._path_of(summary)
-        rows.orderBy(*summary.order()).write.parquet(path, mode="overwrite")
-        filesystem.write_text(self.spark, f"{path}/{_LOAD_MARKER}", self.fact.load_id())
-
-    def has_summary(self, summary: Summary) -> bool:
-        """Whether a summary was written to its end since the fact was last overwritten."""
-        marker = f"{self._path_of(summary)}/{_LOAD_MARKER}"
-        return filesystem.read_text(self.spark, marker) == self.fact.load_id()
+        rows.orderBy(*summary.order()).write.parquet(self._path_of(summary), mode="overwrite")
+        self.confirm(summary)
+
+    def confirm(self, summary: Summary) -> None:
+        """Declare that a stored summary agrees with the fact as it is now."""
+        self.fact.vouch_for(self._path_of(summary))
+
+    def was_written(self, summary: Summary) -> bool:
+        """Whether a summary was ever stored here."""
+        return filesystem.exists(self.spark, self._path_of(summary))
+
+    def is_current(self, summary: Summary) -> bool:
+        """Whether a summary was written to its end since the fact last changed."""
+        return self.fact.vouches_for(self._path_of(summary))
+
+    def current_totals(self, summary: Summary) -> DataFrame | None:
+        """The exact totals behind a summary, if they were stored since the fact last changed."""
+        path = self._totals_path(summary)
+        return self.spark.read.parquet(path) if self.fact.vouches_for(path) else None
+
+    def write_totals(self, summary: Summary, totals: DataFrame) -> None:
+        """Replace a summary, and keep its exact totals so that a merge can add to them."""
+        totals.write.parquet(self._totals_path(summary), mode="overwrite")
+        self.fact.vouch_for(self._totals_path(summary))
+        rows = self.current_totals(summary).select(*summary.keys, *summary.measure_columns())
+        self.write_summary(summary, rows)
+
+    def require_whole(self) -> None:
+        """Refuse a lake that a batch run has left half written."""
+        if self.status() not in (None, SUCCESS):
+            raise RuntimeError(f"The last run into {self.root} has not completed; start it again")
+
+    def prepare_for_changes(self) -> None:
+        """Refuse a folder in which readers would not see changes, and mend a broken replacement."""
+        if list_versions(self.spark, self.root):
+            raise RuntimeError(f"{self.root} holds releases, which never change; publish a new one")
+        self.require_whole()
+        self.fact.recover()
 
     def status(self) -> str | None:
         """How far the last batch run came: `running`, `failed` or `success`; None before any."""
@@ -191,13 +268,26 @@ class Lake:
     def _path_of(self, summary: Summary) -> str:
         return f"{self.summaries_path}/{summary.name}"
 
+    def _totals_path(self, summary: Summary) -> str:
+        return f"{self.fact_path}/_merges/totals/{summary.name}"
 
-def _by_month(sales: DataFrame) -> DataFrame:
+
+def by_month(sales: DataFrame) -> DataFrame:
     """Bring each month together for few files, while Spark splits large months among tasks."""
-    return sales.select(*FACT_COLUMNS).hint("rebalance", *MONTH_COLUMNS)
+    return sales.hint("rebalance", *MONTH_COLUMNS)
 
 
-def _writer(sales: DataFrame, **options: object) -> DataFrameWriter:
+def lookup_writer(sales: DataFrame, **options: object) -> DataFrameWriter:
     """A partitioned writer. Date order inside files lets date ranges skip row groups."""
     ordered = sales.sortWithinPartitions(*MONTH_COLUMNS, "transaction_date")
     return ordered.write.partitionBy(*MONTH_COLUMNS).options(**_LOOKUP_FILTERS, **options)
+
+
+def _checked(sales: DataFrame) -> DataFrame:
+    """The fact's columns. Amounts are checked before the shuffle, and so before any file goes."""
+    return sales.select(*FACT_COLUMNS).withColumn("total_amount", summable(F.col("total_amount")))
+
+
+def _code(month: Month) -> int:
+    year, number = month
+    return 0 if year is None else year * 100 + number

@@ -5,10 +5,12 @@ Creating an empty file is atomic on every file system, object stores included, s
 either the whole version or none of it. There must be one writer at a time.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillroll.sources import filesystem
 
@@ -38,8 +40,8 @@ def commit_version(spark: SparkSession, version: Version) -> None:
 class SnapshotTable:
     """A table that a stream writes anew after each batch.
 
-    Snapshots take turns in a few folders. So storage stays bounded, a repeated batch finds the
-    snapshot before it intact, and a reader has `slots - 1` batches' time to finish.
+    Snapshots take turns in a few folders. So storage stays bounded, and a reader has
+    `slots - 1` batches' time to finish.
     """
 
     spark: SparkSession
@@ -48,24 +50,65 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The newest complete snapshot."""
-        versions = list_versions(self.spark, self.root)
-        if not versions:
-            raise FileNotFoundError(f"No snapshot has been written to {self.root}")
-        return self.spark.read.parquet(versions[-1].folder)
-
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """The snapshot that the previous batch left; None for the first batch."""
-        if batch_id == 0:
-            return None
-        folders = dict(list_versions(self.spark, self.root))
-        if batch_id - 1 not in folders:
-            raise FileNotFoundError(f"{self.root} lacks the snapshot of batch {batch_id - 1}")
-        return self.spark.read.parquet(folders[batch_id - 1])
+        return self.spark.read.parquet(_newest(self.spark, self.root).folder)
 
     def write(self, snapshot: DataFrame, batch_id: int) -> None:
         """Store the table as it is after a batch. Repeating a batch is harmless."""
-        if any(version.number > batch_id for version in list_versions(self.spark, self.root)):
-            raise ValueError(f"{self.root} belongs to a stream with another checkpoint")
+        _refuse_later_batches(self.spark, self.root, batch_id)
         folder = f"{self.root}/slot-{batch_id % self.slots}"
         snapshot.write.parquet(folder, mode="overwrite")
         commit_version(self.spark, Version(batch_id, folder))
+
+
+@dataclass(frozen=True)
+class SegmentedTable:
+    """A table to which a stream adds rows batch by batch, and whose rows `combine` can shrink.
+
+    Segments cover 1, 2, 4, ... batches and carry over like the digits of a binary counter. After n
+    batches there are at most log2(n) + 1 of them, and no row was written more often than that. Each
+    size takes turns in two folders, so a reader has at least a batch's time to finish.
+    """
+
+    spark: SparkSession
+    root: str
+    combine: Callable[[DataFrame], DataFrame]
+    writer: Callable[[DataFrame], DataFrameWriter] = attrgetter("write")
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches, combined within each segment only."""
+        return self.read_before(_newest(self.spark, self.root).number + 1)
+
+    def read_before(self, batch_id: int, first: int = 0) -> DataFrame | None:
+        """The rows of the batches from `first`, which begins a segment, up to `batch_id`, if any."""
+        folders, wanted = dict(list_versions(self.spark, self.root)), []
+        while batch_id > first:
+            if batch_id - 1 not in folders:
+                raise FileNotFoundError(f"{self.root} lacks the segment of batch {batch_id - 1}")
+            wanted.append(folders[batch_id - 1])
+            batch_id -= _lowest_bit(batch_id)
+        return self.spark.read.parquet(*wanted) if wanted else None
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. Repeating a batch is harmless."""
+        _refuse_later_batches(self.spark, self.root, batch_id)
+        size = _lowest_bit(batch_id + 1)
+        if (carried := self.read_before(batch_id, first=batch_id + 1 - size)) is not None:
+            rows = rows.unionByName(carried.select(*rows.columns))
+        folder = f"{self.root}/batches-{size}-slot-{batch_id // (2 * size) % 2}"
+        self.writer(self.combine(rows)).parquet(folder, mode="overwrite")
+        commit_version(self.spark, Version(batch_id, folder))
+
+
+def _newest(spark: SparkSession, root: str) -> Version:
+    if not (versions := list_versions(spark, root)):
+        raise FileNotFoundError(f"No batch has been written to {root}")
+    return versions[-1]
+
+
+def _refuse_later_batches(spark: SparkSession, root: str, batch_id: int) -> None:
+    if any(version.number > batch_id for version in list_versions(spark, root)):
+        raise ValueError(f"{root} belongs to a stream with another checkpoint")
+
+
+def _lowest_bit(number: int) -> int:
+    return number & -number

@@ -1,6 +1,6 @@
 """Streams in which a transaction's first record is final, and later copies are dropped.
 
-No watermark is set: a copy may come any time later, so Spark's state keeps every transaction.
+No watermark is set: a copy may come any time later, so Spark's state keeps every id.
 """
 
 from pyspark.sql import DataFrame
@@ -18,17 +18,25 @@ from tillroll.streaming.runner import start_updates
 from tillroll.streaming.totals import RunningSummary
 
 
-def new_sales(feed: DataFrame) -> DataFrame:
-    """In update mode: the valid, enriched sales whose transaction first appears in this batch.
+def with_new_ids(feed: DataFrame) -> DataFrame:
+    """In update mode: a batch's records, and for each of their ids a row that tells if it `is_new`.
 
-    Within a batch the least `feed_id` wins, where `dropDuplicates` would keep any copy. As an
-    aggregation it also reduces the copies of a frequent id before they are shuffled.
+    Only ids enter the state, and the copies of a frequent one are reduced before they are shuffled.
     """
-    stamped = feed.withColumn("batch_time", F.current_timestamp())
-    first = stamped.groupBy(TRANSACTION_ID).agg(
+    # Spark fixes the time for each batch and keeps it when the batch is repeated.
+    ids = feed.select(TRANSACTION_ID, F.current_timestamp().alias("seen")).groupBy(TRANSACTION_ID)
+    marks = ids.agg((F.min("seen") == F.max("seen")).alias("is_new"))
+    return marks.unionByName(feed, allowMissingColumns=True)
+
+
+def new_sales(batch: DataFrame) -> DataFrame:
+    """The valid, enriched sales whose transaction first appears in a batch of `with_new_ids`.
+
+    Within a batch the least `feed_id` wins, where `dropDuplicates` would keep any copy.
+    """
+    first = batch.groupBy(TRANSACTION_ID).agg(
         F.min_by(F.struct(*SURVIVOR_COLUMNS), "feed_id").alias("record"),
-        # Spark fixes the time for each batch and keeps it when the batch is repeated.
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        F.bool_or("is_new").alias("is_new"),
     )
     return enrich(standardize(first.where("is_new").select(TRANSACTION_ID, "record.*")))
 
@@ -40,15 +48,15 @@ def start_fact_appends(
     # Only the first batch after a start can be one that was already written in part.
     may_repeat = fact.exists()
 
-    def append(sales: DataFrame, batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         nonlocal may_repeat
         if may_repeat:
-            _append_missing(sales, fact)
+            _append_missing(new_sales(batch), fact)
         else:
-            fact.append(sales)
+            fact.append(new_sales(batch))
         may_repeat = False
 
-    return start_updates(new_sales(feed), append, checkpoint, every)
+    return start_updates(with_new_ids(feed), append, checkpoint, every)
 
 
 def start_running_summary(
@@ -56,10 +64,10 @@ def start_running_summary(
 ) -> StreamingQuery:
     """Keep a summary of the `new_sales` of a feed in `feed_id` order."""
 
-    def add(sales: DataFrame, batch_id: int) -> None:
-        table.add(with_totals(sales), batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(with_totals(new_sales(batch)), batch_id)
 
-    return start_updates(new_sales(feed), add, checkpoint, every)
+    return start_updates(with_new_ids(feed), add, checkpoint, every)
 
 
 def _append_missing(sales: DataFrame, fact: FactTable) -> None:

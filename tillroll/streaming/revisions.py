@@ -1,11 +1,11 @@
 """A summary that follows late, corrected and voided sales without maintaining a fact.
 
-Each batch books its records in an append-only ledger. Where one supersedes an earlier record, the
-earlier sale is subtracted from the summary and the new one added. Nothing is rewritten but the
-summary itself, and no record is too late.
+Each batch books its records in a ledger, of which it reads only the blocks of ids that it touches.
+Where a record supersedes an earlier one, the earlier sale is subtracted from the summary and the new
+one added. No record is too late.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,8 +13,11 @@ from tillroll.functions.rows import as_rows, record
 from tillroll.operators.changes import VERSION_COLUMNS, latest_versions
 from tillroll.operators.cleaning import standardize
 from tillroll.operators.enrichment import enrich
-from tillroll.operators.summaries import SUMMED_TOTALS, Measure, with_totals
+from tillroll.operators.summaries import negate_totals, with_totals
 from tillroll.schema import SALE_COLUMNS, TRANSACTION_ID
+from tillroll.sources.id_blocks import block_writer, in_blocks_of
+from tillroll.sources.scratch import scratch_scope, stage
+from tillroll.sources.versions import SegmentedTable
 from tillroll.streaming.runner import start
 from tillroll.streaming.totals import RunningSummary
 
@@ -23,37 +26,38 @@ def start_revised_summary(
     feed: DataFrame, table: RunningSummary, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a summary of each transaction's latest record, in whatever order records arrive."""
-    if {Measure.FIRST_DATE, Measure.LAST_DATE} & set(table.summary.measures.values()):
+    if table.summary.shows_dates:
         raise ValueError("First and last dates cannot be subtracted; use start_upserts for them")
 
     # Blank the fields that the summary does not need, which keeps the ledger narrow.
     needed = {TRANSACTION_ID, "quantity", "unit_price", "transaction_date", *table.summary.keys}
     blanks = {name: F.lit(None).cast("string") for name in SALE_COLUMNS if name not in needed}
 
+    ledger = SegmentedTable(table.spark, f"{table.root}/ledger", _latest_by_range, block_writer)
+
     def revise(batch: DataFrame, batch_id: int) -> None:
-        records = _book(batch.withColumns(blanks), f"{table.root}/ledger", batch_id)
-        sales = with_totals(enrich(standardize(_handovers(records))))
-        table.add(sales.withColumns({name: _signed(name) for name in SUMMED_TOTALS}), batch_id)
+        with scratch_scope(table.spark):
+            versions = stage(latest_versions(batch.withColumns(blanks)))
+            records = _with_earlier(versions, ledger.read_before(batch_id))
+            sales = with_totals(enrich(standardize(_handovers(records))))
+            table.add(negate_totals(sales, where=F.col("sign") < 0), batch_id)
+            ledger.write(versions, batch_id)
 
     return start(feed.writeStream.foreachBatch(revise), checkpoint, every)
 
 
-def _book(batch: DataFrame, ledger_path: str, batch_id: int) -> DataFrame:
-    """Store a batch's latest records; return them and the `earlier` ones of their transactions."""
-    spark, versions = batch.sparkSession, latest_versions(batch)
-    own_path = f"{ledger_path}/batch={batch_id}"
-    # In id order, so that later batches can skip the row groups outside their range of ids.
-    versions.sortWithinPartitions(TRANSACTION_ID).write.parquet(own_path, mode="overwrite")
-    booked = spark.read.schema(versions.schema).parquet(own_path)
-    id_range = booked.agg(F.min(TRANSACTION_ID), F.max(TRANSACTION_ID)).first()
-    earlier = (
-        spark.read.schema(versions.schema)
-        .parquet(ledger_path)
-        .where((F.col("batch") < batch_id) & F.col(TRANSACTION_ID).between(*id_range))
-        .join(booked, TRANSACTION_ID, "semi")
-        .select(*booked.columns, F.lit(True).alias("earlier"))
-    )
-    return earlier.unionByName(booked.withColumn("earlier", F.lit(False)))
+def _latest_by_range(versions: DataFrame) -> DataFrame:
+    """Like `latest_versions` for rows with few copies of an id, with a range of ids in each task."""
+    return latest_versions(versions.repartitionByRange(TRANSACTION_ID))
+
+
+def _with_earlier(versions: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """A batch's stored records, and the `earlier` ones of their transactions."""
+    records = versions.withColumn("earlier", F.lit(False))
+    if ledger is None:
+        return records
+    earlier = ledger.where(in_blocks_of(versions)).join(versions, TRANSACTION_ID, "semi")
+    return records.unionByName(earlier.select(*versions.columns, F.lit(True).alias("earlier")))
 
 
 def _handovers(records: DataFrame) -> DataFrame:
@@ -65,8 +69,3 @@ def _handovers(records: DataFrame) -> DataFrame:
     )
     both = as_rows([record(sale=F.col("before"), sign=-1), record(sale=F.col("after"), sign=1)])
     return winners.select(both).where(F.isnotnull("sale")).select("sale.*", "sign")
-
-
-def _signed(name: str) -> Column:
-    # Multiplying by the sign would cost the widest decimals some of their fraction digits.
-    return F.when(F.col("sign") < 0, -F.col(name)).otherwise(F.col(name))

@@ -1,4 +1,4 @@
-"""Summaries that a stream keeps by adding each batch's totals to those of the batch before."""
+"""Summaries that a stream keeps by storing what each batch adds to their totals."""
 
 from dataclasses import dataclass
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.summaries import TOTAL_COLUMNS, Summary, roll_up
-from tillroll.sources.versions import SnapshotTable
+from tillroll.sources.versions import SegmentedTable
 
 
 @dataclass(frozen=True)
 class RunningSummary:
-    """Snapshots under `root` that hold a summary's columns and the exact `totals` behind them."""
+    """A summary's exact totals under `root`. A batch writes only the groups that it changes."""
 
     spark: SparkSession
     root: str
@@ -19,19 +19,16 @@ class RunningSummary:
 
     def read(self) -> DataFrame:
         """The summary as of the last complete batch."""
-        return self._snapshots.read().drop("totals")
+        groups = self._combine(self._segments.read()).where(F.col("sale_count") > 0)
+        return groups.select(*self.summary.keys, *self.summary.measure_columns())
 
     def add(self, totals: DataFrame, batch_id: int) -> None:
         """Add a batch's rows of totals, which may be negative. Repeating a batch is harmless."""
-        keys = self.summary.keys
-        parts = totals.select(*keys, *TOTAL_COLUMNS)
-        if (previous := self._snapshots.read_before(batch_id)) is not None:
-            parts = parts.unionByName(previous.select(*keys, "totals.*"))
-        groups = roll_up(parts, *keys).where(F.col("sale_count") > 0)
-        exact = F.struct(*TOTAL_COLUMNS).alias("totals")
-        snapshot = groups.select(*keys, *self.summary.measure_columns(), exact)
-        self._snapshots.write(snapshot, batch_id)
+        self._segments.write(totals.select(*self.summary.keys, *TOTAL_COLUMNS), batch_id)
 
     @property
-    def _snapshots(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.root)
+    def _segments(self) -> SegmentedTable:
+        return SegmentedTable(self.spark, self.root, self._combine)
+
+    def _combine(self, totals: DataFrame) -> DataFrame:
+        return roll_up(totals, *self.summary.keys)

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.changes import latest_versions
 from tillroll.operators.summaries import Summary
-from tillroll.plans.merge import merge_versions
+from tillroll.plans.merge import merge_feed
 from tillroll.sources.lake import Lake
-from tillroll.streaming.runner import start_updates
+from tillroll.streaming.runner import start
 
 
 def start_upserts(
@@ -21,12 +20,12 @@ def start_upserts(
 ) -> StreamingQuery:
     """Keep the lake's fact and the given summaries current with new, corrected and voided sales.
 
-    Spark's state holds the latest record of every transaction, voided ones too, so an older
-    record that arrives late changes nothing. Each batch merges the current record of the
-    transactions that it mentions, which is safe to repeat. The lake may start empty.
+    Each batch is one `merge_feed`, which is safe to repeat and ignores a record older than one that
+    was merged, by this stream or any other job. The lake may start empty.
     """
+    lake.prepare_for_changes()
 
-    def merge(versions: DataFrame, batch_id: int) -> None:
-        merge_versions(versions, lake, summaries)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_feed(batch, lake, summaries)
 
-    return start_updates(latest_versions(feed), merge, checkpoint, every)
+    return start(feed.writeStream.foreachBatch(merge), checkpoint, every)
