@@ -70,6 +70,15 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_pages(spark, folder)
 
 
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(page_id < original, 'revisit', 'response') AS record_type,
+    nullif(original, page_id) AS refers_to, coalesce(nullif(url, ''), 'about:blank') AS url
+FROM (
+    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), NULL) AS original
+    FROM (SELECT page_id, url, coalesce(html, '') AS payload FROM pages))"""
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
@@ -80,6 +89,23 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_embeddings(read_table(spark, data_dir, "embeddings"))
 
 
+VECTOR_COMPONENTS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        AND len([x FOR x IN embedding IF x <> 0]) > 0),
+links AS (
+    SELECT one.vec_id, other.vec_id AS partner
+    FROM usable AS one JOIN usable AS other USING (label)
+    WHERE one.vec_id <> other.vec_id AND list_cosine_similarity(one.vector, other.vector) >= 0.98),
+reached(vec_id, origin) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION SELECT partner, origin FROM reached JOIN links USING (vec_id) WHERE origin < partner)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(origin) AS component_id, vec_id = min(origin) AS kept
+FROM reached GROUP BY vec_id"""
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, and whether it was held out of training."""
     docs = read_table(spark, data_dir, "documents")
@@ -123,5 +149,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return remains.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+KEPT_WORDS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+runs AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM placed),
+judged AS (SELECT *, len(run) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS late FROM runs),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS remains
+    FROM (FROM judged QUALIFY NOT bool_or(late) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING))
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(remains, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (doc_id)"""
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
