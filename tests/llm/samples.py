@@ -23,7 +23,8 @@ ODD_TEXTS = [
 def words(count: int, seed: int) -> list[str]:
     """Lower-case nonsense words, few of which repeat."""
     draw = random.Random(seed)
-    return ["".join(draw.choices("bcdfghjklmnpqrstvwxzé", k=draw.randint(4, 8))) for _ in range(count)]
+    letters = "bcdfghjklmnpqrstvwxzé"
+    return ["".join(draw.choices(letters, k=draw.randint(4, 8))) for _ in range(count)]
 
 
 def prose(count: int, seed: int) -> str:

@@ -56,7 +56,9 @@ def test_ranks_in_any_order_merge_as_one_pair_at_a_time_would(seed):
 
     def plainly(piece: bytes) -> list[int]:
         parts = [piece] if piece in ranks else [bytes([byte]) for byte in piece]
-        while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        while pairs := [
+            (ranks[a + b], place) for place, (a, b) in enumerate(pairwise(parts)) if a + b in ranks
+        ]:
             _, place = min(pairs)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return [ranks[part] for part in parts]

@@ -21,10 +21,10 @@ CASES = [
     ("pwd=hunter2 token: abcd", []),
     ("user=bob\n \npwd=hunter2", []),
     ("user=bob\r\n[mail]\r\npwd=hunter2", []),
-    ("host: db.example:5432\npassword: p@ss!", [("endpoint", "db.example:5432"), ("password", "p@ss!")]),
+    ("host: db.test:5432\npassword: p@ss!", [("endpoint", "db.test:5432"), ("password", "p@ss!")]),
     ("user=bob" + " " * 196 + "pwd=near", [("login", "bob"), ("password", "near")]),
     ("user=bob" + " " * 197 + "pwd=far", []),
-    ("sql://amy:pw@db.example/x", [("login", "amy"), ("password", "pw"), ("endpoint", "db.example")]),
+    ("sql://amy:pw@db.test/x", [("login", "amy"), ("password", "pw"), ("endpoint", "db.test")]),
     ("see https://docs.example/a for the compass: north", []),
     (KEY, []),
     (f"{ACCESS_ID},{KEY}", [("access", ACCESS_ID), ("key", KEY)]),

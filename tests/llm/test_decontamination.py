@@ -15,7 +15,7 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Tom", "Ana", 3, 1.5, "miles", "Tom", "miles")
 RIDDLE = "what has keys but opens nothing"
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, prose(40, 2)), (3, RIDDLE), (4, "word"), (5, None), (6, "")]
+ITEMS = [(1, ORIGINAL), *enumerate([ORIGINAL, prose(40, 2), RIDDLE, "word", None, ""], 1)]
 
 # Each passage, the items that it gives away, and how many of them only by their template.
 CASES = [
@@ -43,7 +43,7 @@ def benchmark(spark, rows=ITEMS):
 
 
 def test_copies_and_consistent_variants_are_found(spark, many_tasks):
-    leaks = [(None, ORIGINAL), (50, ORIGINAL), (50, ORIGINAL), (9103, f"{prose(50_000, 7)} {ORIGINAL}")]
+    leaks = [(None, ORIGINAL), *[(50, ORIGINAL)] * 2, (9103, f"{prose(50_000, 7)} {ORIGINAL}")]
     docs = documents(spark, PLANTED + leaks + odd_documents())
     found = find_contamination(docs, benchmark(spark)).drop("matched_words")
     expected = [(number, bool(items), items, n) for number, (_, items, n) in enumerate(CASES)]

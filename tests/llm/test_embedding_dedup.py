@@ -21,7 +21,7 @@ def plainly(rows):
 
     ids, units = [row[0] for row in rows], [unit(*row[1:]) for row in rows]
     links = [
-        [b for b, (other, y) in enumerate(units) if a != b and own and own == other and x @ y >= 0.98]
+        [b for b, (its, y) in enumerate(units) if a != b and own and own == its and x @ y >= 0.98]
         for a, (own, x) in enumerate(units)
     ]
     names = components(ids, links)
@@ -33,10 +33,12 @@ def vectors():
     spread = 0.9 ** np.arange(40)
     centres = draw.normal(size=(12, 40)) * spread
     picks = draw.choice(12, 500, p=[0.34, *[0.06] * 11])
-    cloud = (centres[picks] + 0.15 * draw.normal(size=(500, 40)) * spread) * draw.uniform(1, 9, (500, 1))
+    noise = 0.15 * draw.normal(size=(500, 40)) * spread
+    cloud = (centres[picks] + noise) * draw.uniform(1, 9, (500, 1))
     rows = [(vector.tolist(), number % 2) for number, vector in enumerate(cloud)]
     rows += [([np.cos(angle), np.sin(angle)], 0) for angle in np.arange(0, 4, 0.19)]
-    rows += [rows[0]] * 40 + [(rows[0][0], None)] * 2 + [([3e38, 3e38], 0), ([1e-40], 0), ([2.0], 0)]
+    rows += [rows[0]] * 40 + [(rows[0][0], None)] * 2
+    rows += [([3e38, 3e38], 0), ([1e-40], 0), ([2.0], 0)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
     rows += [(vector, 0) for vector in unusable] * 2
     numbered = [(int(number), *row) for number, row in zip(draw.permutation(len(rows)), rows)]

@@ -42,7 +42,7 @@ def corpus():
     texts = [edited(words(120, seed=1), draw.randint(0, 3)) for _ in range(90)]
     chain = words(400, seed=2)
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 8)]
-    # Against all 54 words, the first 44 have a similarity of exactly 0.8, and the last 43 just less.
+    # Against all 54 words, the first 44 are exactly 0.8 similar, and the last 43 just less.
     for seed in range(100, 500):
         whole = words(54, seed)
         texts += [" ".join(whole), " ".join(whole[:44] if seed % 4 else whole[11:])]

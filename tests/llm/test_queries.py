@@ -53,7 +53,8 @@ def test_query_equals_its_sql(spark, query, medium_data):
             connection.read_parquet(f"{medium_data}/{name}.parquet").create_view(name)
         expected = connection.sql(STATEMENTS[query]).to_arrow_table()
     actual = query(spark, medium_data).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
@@ -108,7 +109,8 @@ def test_toxicity_on_held_out_labels(spark, large_data):
     toxic = column(large_data, "labels", "toxic")
     rows = queries.toxicity_scores(spark, large_data).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
-    pairs = [(row.predicted, toxic[row.doc_id]) for row in rows if row.held_out and row.doc_id in toxic]
+    judged = [row for row in rows if row.held_out and row.doc_id in toxic]
+    pairs = [(row.predicted, toxic[row.doc_id]) for row in judged]
     hits, false_alarms, misses = map(pairs.count, [(1, 1), (1, 0), (0, 1)])
     assert hits / (hits + false_alarms) >= 0.9 and hits / (hits + misses) >= 0.85
 
@@ -122,7 +124,8 @@ def run_pipeline(spark, folder, rows):
     for name, table in tables.items():
         table.write.parquet(str(folder / f"{name}.parquet"))
     decode = library_encoding().decode
-    return [(row.doc_id, decode(row.ids)) for row in corpus_pipeline.run(spark, str(folder)).collect()]
+    encoded = corpus_pipeline.run(spark, str(folder)).collect()
+    return [(row.doc_id, decode(row.ids)) for row in encoded]
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):

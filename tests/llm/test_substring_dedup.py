@@ -37,7 +37,8 @@ def corpus():
         borrowed = passage[start : start + draw.randint(10, 20)]
         rows.append((number, "\n ".join([*words(draw.randrange(9), 1000 + number), *borrowed])))
     copies = [(number, prose(40, seed=2)) for number in (None, *range(400, 480), 400)]
-    return [*rows, *copies, (500, "la " * 50), (501, "la " * 13), (502, "LA " * 13), *odd_documents()]
+    chants = [(500, "la " * 50), (501, "la " * 13), (502, "LA " * 13)]
+    return rows + copies + chants + odd_documents()
 
 
 @pytest.mark.parametrize("window, counters", [(13, 4), (2, 0.01)], ids=["roomy", "full sketch"])

@@ -9,7 +9,6 @@ import pytest
 from hypothesis import given, settings
 from tokenizers import Tokenizer
 
-from tests.comparing import rows_of
 from tests.llm.samples import documents, nulls_last, odd_documents, prose
 from tests.llm.test_bpe import TRICKY_TEXTS
 from tillroll.llm.queries import TOKENIZER_FILE, vocabulary_file

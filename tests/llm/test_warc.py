@@ -18,7 +18,7 @@ from tillroll.llm.warc_source import WarcReader, WarcWriter, read_warc
 BLOCKS = [b"", b"WARC/1.1\r\n\r\n\x1f\x8b", prose(30_000, seed=1).encode(), b"last"]
 MEMBERS = [
     encode_record({"WARC-Type": kind, "WARC-Target-URI": url}, block)
-    for kind, url, block in zip(["warcinfo", "request", "resource", "resource"], [None, *"abc"], BLOCKS)
+    for kind, url, block in zip(["warcinfo", "request", *["resource"] * 2], [None, *"abc"], BLOCKS)
 ]
 LAYOUTS = {
     "sized members": b"".join(MEMBERS),
@@ -42,7 +42,8 @@ def urls(folder, *filters) -> list[str | None]:
 @pytest.mark.parametrize("layout", LAYOUTS)
 @pytest.mark.parametrize("wanted", [(0, 1, 2, 3), (1, 3), ()])
 def test_any_blocks_can_be_read_or_skipped(layout, wanted):
-    found = [read() if n in wanted else None for n, (_, read) in enumerate(records(LAYOUTS[layout]))]
+    numbered = enumerate(records(LAYOUTS[layout]))
+    found = [read() if n in wanted else None for n, (_, read) in numbered]
     assert found == [block if n in wanted else None for n, block in enumerate(BLOCKS)]
 
 
@@ -55,8 +56,9 @@ def test_a_file_cut_short_is_an_error(layout, with_blocks):
 
 def test_folded_headers_and_chunked_bodies():
     body = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
-    record = b"WARC/1.0\r\nNote: one\r\n two\r\ncontent-length:%d\r\n\r\n%s\r\n\r\n" % (len(body), body)
-    [(note, payload)] = [(headers["note"], http_payload(read())) for headers, read in records(record)]
+    head = b"WARC/1.0\r\nNote: one\r\n two\r\ncontent-length:%d\r\n\r\n" % len(body)
+    found = records(head + body + b"\r\n\r\n")
+    [(note, payload)] = [(headers["note"], http_payload(read())) for headers, read in found]
     assert (note, payload) == ("one two", b"abc")
 
 
@@ -83,7 +85,8 @@ def test_one_table_can_be_filtered_in_several_ways(spark, tmp_path):
     table = read_warc(spark, str(tmp_path))
     assert table.where("record_type = 'request'").count() == 1
     assert table.count() == 4
-    assert table.where("target_uri = 'c'").union(table.where("record_type = 'resource'")).count() == 3
+    both = table.where("target_uri = 'c'").union(table.where("record_type = 'resource'"))
+    assert both.count() == 3
 
 
 def test_only_committed_files_are_read_and_small_ones_share_a_task(tmp_path):
@@ -105,14 +108,15 @@ PAGES = [
     *[(8, "http://c.example/ü", LARGE, "response", None)] * 2,
     *[(5, None, LARGE, "revisit", 8)] * 2,
     *((number, "", SMALL, "response", None) for number in (10, 11)),
-    *((number, "u", html, "response", None) for number, html in [(12, None), (12, ""), (None, HUGE)]),
+    *((n, "u", html, "response", None) for n, html in [(12, None), (12, ""), (None, HUGE)]),
 ]
 
 
 @pytest.mark.parametrize("pages", [PAGES, []], ids=["odd", "empty"])
 def test_equal_large_payloads_are_stored_once(spark, many_tasks, tmp_path, pages):
     folder = str(tmp_path / "odd name%41")
-    archive_pages(frame(spark, pages, page_id=pa.int64(), url=pa.string(), html=pa.string()), folder)
+    table = frame(spark, pages, page_id=pa.int64(), url=pa.string(), html=pa.string())
+    archive_pages(table, folder)
     payloads = [(html or "").encode() for _, _, html, _, _ in pages]
     assert Counter(rows_of(list_pages(spark, folder).drop("url"))) == Counter(
         (page[0], len(payload), hashlib.sha1(payload).hexdigest(), *page[3:])

@@ -70,7 +70,8 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, min_words: int
     widths = dict(known.groupBy(F.size("slots")).count().collect())
     bloom = _bloom_filter(known, sum(widths.values()))
     scan = partial(_of_documents, widths=sorted(widths), bloom=bloom)
-    hits = stage(keyed_texts(docs).mapInArrow(scan, _WINDOWS).select("key", "hash", "place", "fillers"))
+    hits = keyed_texts(docs).mapInArrow(scan, _WINDOWS)
+    hits = stage(hits.select("key", "hash", "place", "fillers"))
 
     known = known.withColumnsRenamed({"key": "item", "place": "item_place", "fillers": "originals"})
     wanted = stage(known.join(hits.groupBy("hash").count(), "hash"))

@@ -65,7 +65,8 @@ def link_embeddings(
     sides = stage(_tile_sides(blocks, threshold))
     tiles = blocks.join(sides, [*_GROUP, "block"]).drop(*_GROUP, *_LEADS).repartition("tile")
     compare = partial(_compare, basis=basis, threshold=threshold)
-    summaries = tiles.sortWithinPartitions("tile", "block", "node").mapInArrow(compare, LINK_SUMMARY)
+    ordered = tiles.sortWithinPartitions("tile", "block", "node")
+    summaries = ordered.mapInArrow(compare, LINK_SUMMARY)
     return classify(rows, nodes, summaries).select(
         F.col("key.id").alias("vec_id"),
         "n_links",
@@ -77,7 +78,7 @@ def link_embeddings(
 def contenders(
     left: np.ndarray, right: np.ndarray, is_open: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of two matrices of unit vectors that are in an open pair which reaches `threshold`."""
+    """The rows of two matrices of unit vectors whose open pairs can reach `threshold`."""
     rows, columns = np.arange(len(left)), np.arange(len(right))
     products, done = np.zeros(is_open.shape), 0
     while len(rows) and done < left.shape[1]:
@@ -94,7 +95,7 @@ def contenders(
 
 
 def _principal_axes(nodes: DataFrame) -> np.ndarray:
-    """An orthonormal basis whose columns are ordered by the energy of all unit vectors along them."""
+    """An orthonormal basis, with its columns ordered by the energy of all unit vectors in them."""
     widest = nodes.agg(F.max("width")).first()[0] or 0
     size = min(max(widest, len(_LEADS)), _ROTATED_DIMENSIONS)
 
@@ -107,7 +108,8 @@ def _principal_axes(nodes: DataFrame) -> np.ndarray:
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "moment": total.ravel()[cells]})
 
-    partial_sums = nodes.select("width", "embedding").mapInArrow(moments, "cell long, moment double")
+    vectors = nodes.select("width", "embedding")
+    partial_sums = vectors.mapInArrow(moments, "cell long, moment double")
     cells, sums = partial_sums.groupBy("cell").sum("moment").toArrow().columns
     total = np.zeros((size, size))
     total.flat[to_numpy(cells)] = to_numpy(sums)
@@ -157,7 +159,8 @@ def _tile_sides(blocks: DataFrame, threshold: float) -> DataFrame:
         .where((F.col("block") <= F.col("facing")) & (distance <= _radius(threshold)))
         .sortWithinPartitions(*_GROUP, "block", "facing")
         .withColumn("tile", F.monotonically_increasing_id())
-        .select(*_GROUP, "tile", F.explode(F.array_distinct(F.array("block", "facing"))).alias("block"))
+        .withColumn("block", F.explode(F.array_distinct(F.array("block", "facing"))))
+        .select(*_GROUP, "tile", "block")
     )
 
 
@@ -170,7 +173,9 @@ def _compare(batches: Batches, basis: np.ndarray, threshold: float) -> Batches:
                 yield summarise_links(tile, one, other)
 
 
-def _links(matrix: np.ndarray, blocks: np.ndarray, basis: np.ndarray, threshold: float) -> np.ndarray:
+def _links(
+    matrix: np.ndarray, blocks: np.ndarray, basis: np.ndarray, threshold: float
+) -> np.ndarray:
     """The linked pairs of rows within one block, or between two."""
     rotated = _unit(matrix, len(basis))
     rotated[:, : len(basis)] = rotated[:, : len(basis)] @ basis
@@ -199,7 +204,7 @@ def _by_width(batch: pa.RecordBatch) -> list[tuple[pa.RecordBatch, np.ndarray]]:
 
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
-    """Vectors of one length, each scaled by a power of two so that no square over- or underflows."""
+    """Vectors of one length, each scaled by a power of two so that its norm is near 1."""
     matrix = Ragged.from_arrow(rows["embedding"]).values.reshape(len(rows), -1).astype(np.float64)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 

@@ -60,13 +60,13 @@ def common_licences(spark: SparkSession) -> DataFrame:
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
-    """The `licence` and `text` of each file in a folder, such as the SPDX list's `Apache-2.0.txt`."""
+    """The `licence` and `text` of each file in a folder, such as SPDX's `Apache-2.0.txt`."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("licence")
     return spark.read.text(folder, wholetext=True).select(name, F.col("value").alias("text"))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Each document's `doc_id`, the `licence` that its entire text is, and all `licences` it states.
+    """Each document's `doc_id`, the `licence` that its entire text is, and all `licences` in it.
 
     `known` has a row of `licence` and `text` for each wording. A document states a licence if its
     entire text, an entire paragraph or an entire line is such a wording; a mere mention is not
@@ -89,13 +89,16 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
         )
     )
     return with_findings(docs, findings).select(
-        F.col("key.id").alias("doc_id"), "licence", F.coalesce("licences", F.array()).alias("licences")
+        F.col("key.id").alias("doc_id"),
+        "licence",
+        F.coalesce("licences", F.array()).alias("licences"),
     )
 
 
 def _without_boilerplate(text: Column) -> Column:
     """Lower-case lines, without copyright statements and list numbers."""
-    lines = F.replace(F.replace(F.lower(text), F.lit("\r\n"), F.lit("\n")), F.lit("&"), F.lit("and"))
+    lines = F.replace(F.lower(text), F.lit("\r\n"), F.lit("\n"))
+    lines = F.replace(lines, F.lit("&"), F.lit("and"))
     return F.regexp_replace(lines, f"{_COPYRIGHT_LINE}|{_LIST_NUMBER}", "")
 
 

@@ -1,9 +1,9 @@
 """Candidates for a Jaccard join from a MinHash LSH forest (Bawa, Condie and Ganesan, 2005).
 
 A node has a label of eight MinHash digits in each tree. The trees are kept as one table of leaves,
-sorted by label, in which every subtree of the prefix tries is a run of rows. Two nodes are candidates
-if their labels share a prefix in any tree. The search starts with whole labels, and shortens the
-prefix until the recall, estimated from the pairs found so far, reaches its target.
+sorted by label, in which every subtree of the prefix tries is a run of rows. Two nodes are
+candidates if their labels share a prefix in any tree. The search starts with whole labels, and
+shortens the prefix until the recall, estimated from the pairs found so far, reaches its target.
 
 Pairs are never rows. Subtrees with the same least node form a cell, a cell is cut into blocks, and
 a task compares one block with another: a tile. Its result is a bitmap of partners for each node.
@@ -14,6 +14,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -92,45 +93,8 @@ class LshForest:
 
         return next((d for d in range(searched, 1, -1) if recall(d) >= self.recall), 1)
 
-    def match(self, batches: Batches, depth: int, searched: int) -> Batches:
-        """The pairs of each tile whose longest match has `depth` digits or more, but not `searched`."""
-        plausible = self._least_plausible_agreement()
-        for batch, bounds in whole_groups(batches, TILE):
-            digits = bytes_of(batch["signature"]).values.view(_DIGIT).reshape(len(batch), -1)
-            blocks, trees, sizes = (to_numpy(batch[name]) for name in ("block", "trees", "size"))
-            is_diagonal = to_numpy(batch["first_block"]) == to_numpy(batch["second_block"])
-            rows, seats, partners, weakest = [], [], [], []
-            for start, stop in pairwise(bounds.tolist()):
-                sides = np.arange(stop - start) if is_diagonal[start] else blocks[start:stop]
-                together = trees[start:stop, None] & trees[start:stop] != 0
-                fits = sizes[start:stop, None] / sizes[start:stop] >= self.threshold
-                one, other = np.nonzero((sides[:, None] < sides) & together & fits & fits.T)
-
-                equal = np.packbits(digits[start + one] == digits[start + other], axis=1)
-                agreement = np.bitwise_count(equal).sum(axis=1)
-                lengths = _PREFIX_LENGTH[equal]
-                # A pair belongs to the cell of the first tree in which it matches.
-                is_own = trees[start + one] >> (lengths >= depth).argmax(axis=1) & 1 == 1
-                new = is_own & (agreement >= plausible) & (lengths.max(axis=1) < searched)
-                if new.any():
-                    table = np.zeros((stop - start, stop - start), np.int32)
-                    table[one[new], other[new]] = table[other[new], one[new]] = agreement[new]
-                    taken = np.flatnonzero(table.any(axis=1))
-                    marks = table[taken] > 0
-                    rows += (start + taken).tolist()
-                    seats += taken.tolist()
-                    partners += map(bytes, np.packbits(marks, axis=1))
-                    weakest += table[taken].min(axis=1, where=marks, initial=2**30).tolist()
-            yield (
-                batch.select([*TILE, "node", "copies"])
-                .take(pa.array(rows, pa.int64()))
-                .append_column("seat", pa.array(seats, pa.int32()))
-                .append_column("partners", pa.array(partners, pa.binary()))
-                .append_column("least_agreement", pa.array(weakest, pa.int32()))
-            )
-
-    def _least_plausible_agreement(self) -> int:
-        """So few equal digits that skipping pairs with fewer costs a thousandth of what may be missed."""
+    def least_plausible_agreement(self) -> int:
+        """Skipping pairs with fewer equal digits costs a thousandth of what may be missed."""
         n, p = self.trees * LEVELS, self.threshold
         tail = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
         return max(1, sum(chance <= (1 - self.recall) / 1000 for chance in tail))
@@ -143,15 +107,15 @@ def find_candidates(forest: LshForest, nodes: DataFrame) -> DataFrame:
     Bit `s` of `partners` marks the node whose `seat` in the tile is `s`. Each pair is in one tile.
     """
     leaves = stage(_leaves(forest, nodes))
-    rounds, agreements = [], Counter()
+    passes, agreements = [], Counter()
     depth, searched = LEVELS, LEVELS + 1
     while depth < searched:
-        match = partial(forest.match, depth=depth, searched=searched)
-        rounds.append(stage(_tiles(forest, leaves, nodes, depth).mapInArrow(match, _MATCHES)))
+        match = partial(_match, forest=forest, lengths=range(depth, searched))
+        passes.append(stage(_tiles(forest, leaves, nodes, depth).mapInArrow(match, _MATCHES)))
         # At most one row for each digit of a signature.
-        agreements.update(dict(rounds[-1].groupBy("least_agreement").count().collect()))
+        agreements.update(dict(passes[-1].groupBy("least_agreement").count().collect()))
         depth, searched = forest.depth_needed(agreements, depth), depth
-    return union_all(rounds)
+    return union_all(passes)
 
 
 def _leaves(forest: LshForest, nodes: DataFrame) -> DataFrame:
@@ -202,10 +166,64 @@ def _tiles(forest: LshForest, leaves: DataFrame, nodes: DataFrame, depth: int) -
 
 
 def _descend(batches: Batches, shortest: int) -> Batches:
-    """A leaf's longest match is with a neighbour. A batch's end leaves may match anything beyond."""
+    """A leaf's longest match is with a neighbour. A batch's end leaves may match anything."""
     for batch in filter(len, batches):
         labels = bytes_of(batch["label"]).values.reshape(len(batch), -1)
         equal_bytes = np.logical_and.accumulate(labels[1:] == labels[:-1], axis=1).sum(axis=1)
         lengths = np.concatenate([[LEVELS], (equal_bytes - 1) // _DIGIT.itemsize, [LEVELS]])
         reach = np.maximum(lengths[:-1], lengths[1:]).astype(np.int32)
         yield batch.append_column("reach", pa.array(reach)).filter(reach >= shortest)
+
+
+class _Members(NamedTuple):
+    """Nodes of tiles. Within a tile, those on different `sides` are compared."""
+
+    sides: np.ndarray
+    trees: np.ndarray
+    sizes: np.ndarray
+    digits: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Members":
+        is_diagonal = to_numpy(batch["first_block"]) == to_numpy(batch["second_block"])
+        sides = np.where(is_diagonal, np.arange(len(batch)), to_numpy(batch["block"]))
+        digits = bytes_of(batch["signature"]).values.view(_DIGIT).reshape(len(batch), -1)
+        return cls(sides, to_numpy(batch["trees"]), to_numpy(batch["size"]), digits)
+
+    def agreements(self, tile: slice, lengths: range, threshold: float) -> np.ndarray:
+        """The equal digits of each own pair whose longest match has one of `lengths`; else 0."""
+        sides, trees, sizes, digits = (column[tile] for column in self)
+        fits = sizes[:, None] / sizes >= threshold
+        together = (trees[:, None] & trees) != 0
+        one, other = np.nonzero((sides[:, None] < sides) & together & fits & fits.T)
+
+        equal = np.packbits(digits[one] == digits[other], axis=1)
+        matched = _PREFIX_LENGTH[equal]
+        # A pair belongs to the cell of the first tree in which it matches.
+        first_tree = (matched >= lengths.start).argmax(axis=1)
+        is_new = ((trees[one] >> first_tree) & 1 == 1) & (matched.max(axis=1) < lengths.stop)
+        table = np.zeros(together.shape, np.int32)
+        table[one, other] = table[other, one] = is_new * np.bitwise_count(equal).sum(axis=1)
+        return table
+
+
+def _match(batches: Batches, forest: LshForest, lengths: range) -> Batches:
+    """A row for each node that has candidates in a tile, with a bitmap of them."""
+    plausible = forest.least_plausible_agreement()
+    for batch, bounds in whole_groups(batches, TILE):
+        members, rows, seats, partners, weakest = _Members.of(batch), [], [], [], []
+        for start, stop in pairwise(bounds.tolist()):
+            table = members.agreements(slice(start, stop), lengths, forest.threshold)
+            taken = np.flatnonzero(table.max(axis=1) >= plausible)
+            marks = table[taken] >= plausible
+            rows += (start + taken).tolist()
+            seats += taken.tolist()
+            partners += map(bytes, np.packbits(marks, axis=1))
+            weakest += table[taken].min(axis=1, where=marks, initial=table.max()).tolist()
+        yield (
+            batch.select([*TILE, "node", "copies"])
+            .take(pa.array(rows, pa.int64()))
+            .append_column("seat", pa.array(seats, pa.int32()))
+            .append_column("partners", pa.array(partners, pa.binary()))
+            .append_column("least_agreement", pa.array(weakest, pa.int32()))
+        )

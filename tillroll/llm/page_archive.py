@@ -11,18 +11,20 @@ from tillroll.sources.scratch import stage
 
 _PAGE_ID = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def archive_pages(
     pages: DataFrame, path: str, min_revisit_bytes: int = 1000, captured_at: datetime | None = None
 ) -> None:
-    """Write a record for each row of `page_id`, `url` and `html`, with the HTML in UTF-8 as payload.
+    """Write a record for each row of `page_id`, `url` and `html`. Its payload is the HTML in UTF-8.
 
-    Of equal payloads of at least `min_revisit_bytes`, that with the largest id is a response and the
-    others revisit it. Rows that tie for the largest id are all responses, and a null id is the
+    Of equal payloads of at least `min_revisit_bytes`, that with the largest id is a response and
+    the others revisit it. Rows that tie for the largest id are all responses, and a null id is the
     smallest. A null `html` is empty. A null or empty `url` is `about:blank`, and line breaks in one
-    are percent-encoded.
+    are percent-encoded. Other columns are ignored, and an empty table gives an empty archive.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(
@@ -65,8 +67,8 @@ def archive_pages(
 def list_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read back what `archive_pages` wrote, a row for each record.
 
-    `payload_bytes` and the SHA-1 `payload_digest` are measured on the stored payload; for a revisit,
-    on that of the response whose page is `refers_to`. Payloads are never shuffled.
+    `payload_bytes` and the SHA-1 `payload_digest` are measured on the stored payload; for a
+    revisit, on that of the response whose page is `refers_to`. Payloads are never shuffled.
     """
 
     def of_type(record_type: str, *columns: Column) -> DataFrame:

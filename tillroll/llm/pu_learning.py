@@ -21,7 +21,8 @@ class LinearModel(NamedTuple):
 
     def scores(self, examples: Ragged) -> np.ndarray:
         """For each list of feature numbers, a score from 0 to 1."""
-        sums = np.bincount(examples.owners(), self.weights[examples.values], len(examples.lengths()))
+        weights = self.weights[examples.values]
+        sums = np.bincount(examples.owners(), weights, len(examples.lengths()))
         return 0.5 + 0.5 * np.tanh((sums + self.bias) / 2)
 
 

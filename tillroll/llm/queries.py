@@ -75,7 +75,8 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
     if(page_id < original, 'revisit', 'response') AS record_type,
     nullif(original, page_id) AS refers_to, coalesce(nullif(url, ''), 'about:blank') AS url
 FROM (
-    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), NULL) AS original
+    SELECT *,
+        if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), NULL) AS original
     FROM (SELECT page_id, url, coalesce(html, '') AS payload FROM pages))"""
 
 
@@ -146,18 +147,21 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those it keeps."""
     remains = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    return remains.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return remains.select("doc_id", "n_words", "n_removed", digest)
 
 
 KEPT_WORDS_SQL = r"""
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 runs AS (
     SELECT *, list(word) OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
     FROM placed),
-judged AS (SELECT *, len(run) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS late FROM runs),
+judged AS (
+    SELECT *, len(run) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS late FROM runs),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS remains
     FROM (FROM judged QUALIFY NOT bool_or(late) OVER (

@@ -4,14 +4,15 @@ Documents are stored in blocks of bounded size, and windows are dealt to shards
 
 1. Each block sends its sketch to the shards. Each shard merges its part of all sketches and tells
    the blocks which of their windows are estimated to repeat. An estimate is never too low.
-2. Only those windows are grouped exactly, by a 128-bit digest, to find the block that has each first.
+2. Only those windows are grouped exactly, by a 128-bit digest, to find where each occurs first.
 3. Each block removes the words that lie in a window which it, or another block, has earlier.
 
-The merged sketch grows with the corpus and is never broadcast, so it does not fill up. A block names
-each window once, however often it occurs there, and shards answer with one flag for each.
+The merged sketch grows with the corpus and is never broadcast, so it does not fill up. A block
+names each window once, however often it occurs there, and shards answer with one flag for each.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -64,7 +65,8 @@ def remove_repeated_passages(
     sketches = blocks.mapInArrow(
         passes.sketch, "block long, shard long, keys array<int>, counts array<tinyint>"
     )
-    estimates = _ask_shards(sketches, partial(_estimate, width=counters_per_window), "may_repeat")
+    estimate = partial(_may_repeat, counters_per_window=counters_per_window)
+    estimates = _ask_shards(sketches, estimate, "may_repeat")
     blocks = blocks.join(estimates.hint("merge"), "block", "left")
     suspects = blocks.mapInArrow(
         passes.suspects,
@@ -87,7 +89,7 @@ def count_min(keys: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Block:
-    """The windows of some documents. Distinct windows are numbered in the order of their digests."""
+    """The windows of some documents. Distinct ones are numbered in the order of their digests."""
 
     def __init__(self, packed: pa.BinaryScalar, window: int) -> None:
         documents = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
@@ -161,12 +163,14 @@ class _Passes(NamedTuple):
                 }
             )
 
-    def _blocks(self, batches: Batches):
+    def _blocks(self, batches: Batches) -> Iterator[tuple[pa.StructScalar, _Block]]:
         for batch in batches:
             for row in batch.to_struct_array():
                 yield row, _Block(row["documents"], self.window)
 
-    def _by_shard(self, row: pa.StructScalar, hashes: np.ndarray, **columns) -> pa.RecordBatch:
+    def _by_shard(
+        self, row: pa.StructScalar, hashes: np.ndarray, **columns: np.ndarray
+    ) -> pa.RecordBatch:
         """Cut columns into a list for each shard. Shards are ranges of the sorted `hashes`."""
         shards = ((hashes >> 32) * np.uint64(self.shards) >> 32).view(np.int64)
         bounds = run_bounds(shards)
@@ -185,7 +189,9 @@ def _pack(batches: Batches, block_bytes: int) -> Batches:
         yield pa.record_batch({"text_bytes": [batch.nbytes], "documents": [bytes(sink.getvalue())]})
 
 
-def _ask_shards(questions: DataFrame, decide, name: str) -> DataFrame:
+def _ask_shards(
+    questions: DataFrame, decide: Callable[[pa.Table], np.ndarray], name: str
+) -> DataFrame:
     """For each `block`, a flag for each window it asked about, in the order of asking."""
 
     def answer(shard: pa.Table) -> pa.Table:
@@ -199,9 +205,9 @@ def _ask_shards(questions: DataFrame, decide, name: str) -> DataFrame:
     return answers.repartition("block").groupBy("block").agg(F.flatten(in_order).alias(name))
 
 
-def _estimate(shard: pa.Table, width: float) -> np.ndarray:
+def _may_repeat(shard: pa.Table, counters_per_window: float) -> np.ndarray:
     keys, counts = (Ragged.from_arrow(shard[name]).values for name in ("keys", "counts"))
-    return count_min(keys, counts, math.ceil(width * len(keys))) > 1
+    return count_min(keys, counts, math.ceil(counters_per_window * len(keys))) > 1
 
 
 def _is_earlier_elsewhere(shard: pa.Table) -> np.ndarray:

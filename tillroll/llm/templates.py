@@ -1,6 +1,6 @@
 """Texts as templates: their words, with typed placeholders for numbers, names and units.
 
-What a word is never depends on its neighbours, so a passage has the same template wherever it stands.
+A word's type never depends on its neighbours, so a passage has one template wherever it stands.
 """
 
 from enum import IntEnum
@@ -37,8 +37,8 @@ SENTENCE_OPENERS = """
     a after all also an and answer are as assume at because before both but by calculate can
     compute determine did do does during each every explain find first for from given he her his
     how i if in is it its last later let my next no not now of on or our question she since so solve
-    some suppose that the their then there these they this those to today was we were what when where
-    which while who why with write yesterday you your
+    some suppose that the their then there these they this those to today was we were what when
+    where which while who why with write yesterday you your
 """.split()
 
 

@@ -66,7 +66,7 @@ def fit_toxicity(
     max_unlabelled: int = 400_000,
     max_features: int = 2**14,
 ) -> ToxicityModel:
-    """Learn from the documents that any row of `labels` marks `toxic` = 1, and from all as unlabelled.
+    """Learn from the documents that a row of `labels` marks `toxic` = 1, against all documents.
 
     `prior` is the share of toxic documents in the corpus. It defaults to their share among those
     with a label that is not null, which suits a random audit; that is the only use of labels 0.
@@ -83,8 +83,9 @@ def fit_toxicity(
         raise ValueError("prior must be from 0 to 1")
 
     texts = numbered_texts(docs)
-    confirmed = verdicts.where(F.col("toxic") == 1).join(texts.select("doc_id").distinct(), "doc_id")
-    drawn = stage(confirmed.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_positives))
+    confirmed = verdicts.where(F.col("toxic") == 1).select("doc_id")
+    confirmed = confirmed.join(texts.select("doc_id").distinct(), "doc_id")
+    drawn = stage(confirmed.orderBy(F.xxhash64("doc_id")).limit(max_positives))
     positives = stage(texts.join(broadcast_if_small(drawn), "doc_id").distinct())
 
     words = _telling_words(positives, texts, prior, max_features)

@@ -1,7 +1,7 @@
 """Reading and writing the records of a WARC file (ISO 28500), headers first.
 
-Each record is written as its own gzip member, whose extra field `sl` states the member's size, as is
-customary. A reader that does not want a record's block can then step over it without inflating it.
+Each record is written as its own gzip member, whose customary extra field `sl` states the member's
+size. A reader that does not want a record's block can then step over it without inflating it.
 """
 
 import io
@@ -113,7 +113,7 @@ class _Member(io.RawIOBase):
 def _read_stream(
     stream: io.BufferedReader, size: int | None = None
 ) -> Iterator[tuple[Headers, Callable[[], bytes]]]:
-    """The records of uncompressed bytes. If their `size` is known, the last block may stay unread."""
+    """The records in uncompressed bytes. If their `size` is known, the last block can go unread."""
     while (headers := _read_headers(stream)) is not None:
         if not headers.get("content-length", "").isdecimal():
             raise MalformedWarc("A record has no valid Content-Length")

@@ -69,7 +69,7 @@ _BATCH_ROWS = 4096
 def read_warc(
     spark: SparkSession, path: str, where: Column | str = "true", **options: object
 ) -> DataFrame:
-    """The records of a WARC file, or of all in a folder, that meet the pushed-down condition `where`.
+    """The records of a WARC file, or of a folder's, that meet the pushed-down condition `where`.
 
     A damaged file fails the job, by name. Prefer this to `spark.read.format("warc")`: Spark 4.1
     applies the filters last pushed into a Python source to every use of the same DataFrame.
@@ -153,7 +153,7 @@ class WarcReader(api.DataSourceReader):
             with io.BufferedReader(system.open_input_file(path), 2**20) as file:
                 for headers, read_block in read_records(file):
                     row = {column: headers.pop(name, None) for column, name in names.items()}
-                    row |= {"content_length": int(headers.pop("content-length")), "headers": headers}
+                    row.update(content_length=int(headers.pop("content-length")), headers=headers)
                     if not all(_holds(one, row) for one in self._filters):
                         continue
                     if self._with_payload:
@@ -213,7 +213,8 @@ def _archives(path: str) -> list[fs.FileInfo]:
     system, root = _locate(path)
     if (single := system.get_file_info(root)).is_file:
         return [single]
-    files = [file for file in system.get_file_info(fs.FileSelector(root, False, True)) if file.is_file]
+    entries = system.get_file_info(fs.FileSelector(root, recursive=True))
+    files = [entry for entry in entries if entry.is_file]
     committed: dict[str, set[str]] = {}
     for manifest in (file for file in files if file.base_name.startswith(_MANIFEST)):
         with system.open_input_stream(manifest.path) as stream:
@@ -222,7 +223,9 @@ def _archives(path: str) -> list[fs.FileInfo]:
 
     def is_visible(file: fs.FileInfo) -> bool:
         folder, name = posixpath.split(file.path)
-        return name in committed[folder] if folder in committed else name.endswith((".warc", ".warc.gz"))
+        if folder in committed:
+            return name in committed[folder]
+        return name.endswith((".warc", ".warc.gz"))
 
     return list(filter(is_visible, files))
 
