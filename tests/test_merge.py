@@ -236,7 +236,8 @@ def test_an_erased_id_is_left_in_no_file_even_after_a_stop(spark, lake):
         erasure.erase_customers(lake, ["Cust07", "nobody at all"])
     erasure.erase_customers(lake, ["Cust07", "nobody at all"])
 
-    tables = [pq.ParquetFile(path).read().to_pydict() for path in Path(lake.root).rglob("*.parquet")]
+    files = map(pq.ParquetFile, Path(lake.root).rglob("*.parquet"))
+    tables = [file.read().to_pydict() for file in files]
     left = {name for table in tables for name in table.get("customer_id", ())}
     assert left == {"CUST000000000", "CUST070", "CUST0", "steady", "left", "C1", None}
     assert lake.read(CUSTOMER_SUMMARY).first()[:2] == ("CUST000000000", 3)

@@ -226,8 +226,10 @@ def test_what_a_batch_reads_and_writes_does_not_grow_with_history(spark, tmp_pat
     try:
         for batch_id in range(20):
             # The odd ids make every batch's range of ids cover all earlier ones.
-            ids = ["TXN-PENDING", f"txn{batch_id}", *(f"TXN{batch_id:06}{n:04}" for n in range(998))]
-            batch = latest_versions(feed_frame(spark, [received(batch_id, sale(one)) for one in ids]))
+            ids = ["TXN-PENDING", f"txn{batch_id}"]
+            ids += (f"TXN{batch_id:06}{number:04}" for number in range(998))
+            rows = [received(batch_id, sale(one)) for one in ids]
+            batch = latest_versions(feed_frame(spark, rows))
             if earlier := ledger.read_before(batch_id):
                 lookup = earlier.where(id_blocks.in_blocks_of(batch))
                 lookup.collect()

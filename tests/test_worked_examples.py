@@ -26,7 +26,8 @@ def check(spark, tmp_path):
 
 def test_neither_batch_has_priority(check):
     raw = [sale("A", quantity=2), sale("B", unit_price=NAN), sale(None, customer_id=None)]
-    later = [sale("A", quantity=3), sale("a"), sale("B", unit_price=INFINITY), sale(None, quantity=-4)]
+    later = [sale("A", quantity=3), sale("a"), sale("B", unit_price=INFINITY)]
+    later.append(sale(None, quantity=-4))
     expected = [("A", 2, 10.0), ("a", 1, 10.0), ("B", 1, INFINITY), (None, -4, 10.0)]
     feed = [received(number, row) for number, row in enumerate(later)]
     check(cleaning.union_batches, raw, expected, feed, "transaction_id quantity unit_price")
@@ -83,7 +84,8 @@ def test_the_main_variant_wins_ties_by_name(check):
 
 def test_growth_does_not_skip_an_empty_month(check):
     days = [("2023-03-31", "A", 2), ("2023-12-31", "A", 4), ("2024-01-01", "A", 1)]
-    raw = sales("transaction_date category quantity", *days, ("2024-01-09", "B", 3), ("2024-03-01", "A", 5))
+    days += [("2024-01-09", "B", 3), ("2024-03-01", "A", 5)]
+    raw = sales("transaction_date category quantity", *days)
     expected = [
         ("A", 2023, 3, 20.0, 1.0, None, None),
         ("A", 2023, 12, 40.0, 1.0, None, None),
@@ -122,7 +124,8 @@ def test_trailing_totals_cover_exactly_7_and_28_days(check):
     days = ["2023-12-31", "2024-01-06", "2024-01-07", "2024-01-27", "2024-01-28"]
     raw = sales("transaction_date quantity", *zip(days, [1, 2, 4, 8, 16]))
     expected = [(10, 10, 10), (30, 30, 20), (60, 70, 60), (80, 150, 140), (240, 300, 300)]
-    check(analytics.store_rolling_revenue, raw, expected, columns="revenue_7d revenue_28d revenue_ytd")
+    columns = "revenue_7d revenue_28d revenue_ytd"
+    check(analytics.store_rolling_revenue, raw, expected, columns=columns)
 
 
 def test_tied_stores_share_a_rank(check):
@@ -175,7 +178,7 @@ def test_purchases_of_one_day_follow_their_ids(check):
 
 def test_the_bridge_adds_up_when_old_prices_round(check):
     both = [("P1", "2023-01-01", 2, 0.025), ("P1", "2024-12-31", 3, 1.0)]
-    once = [("P2", "2023-06-01", 1, 7.0), (None, "2024-06-01", 1, 2.0), ("P2", "2025-01-01", 1, 9.0)]
+    once = [("P2", "2023-06-01", 1, 7), (None, "2024-06-01", 1, 2), ("P2", "2025-01-01", 1, 9)]
     raw = sales("product_id transaction_date quantity unit_price", *both, *once)
     check(analytics.revenue_price_volume_bridge, raw, [("Kitchenware", 7.05, 0.03, 2.92, 2, 7, 5)])
 

@@ -6,8 +6,8 @@ revenue. The forecast is therefore a product of three steadier parts:
     the chain's sales that day  x  their typical value  x  the store's usual share of revenue
 
 The chain's sales follow their recent level, the weekday, and the course that the same weeks took
-in earlier years. Typical values are medians over weeks. Every day up to the cutoff counts, recent ones
-more. Only the chain's daily totals are collected, and the calendar bounds those.
+in earlier years. Typical values are medians over weeks. Every day up to the cutoff counts, recent
+ones more. Only the chain's daily totals are collected, and the calendar bounds those.
 """
 
 from datetime import date
@@ -72,7 +72,8 @@ def chain_forecast(sales: np.ndarray, revenue: np.ndarray, days: int) -> np.ndar
     by_weekday = weights @ sales[traded]
     daily = np.where(traded[:, None], sales, np.nan).ravel()
     level = _mean_of_known(daily[-_LEVEL_SPAN:])
-    return level * _season(daily, days) * np.resize(by_weekday / by_weekday.mean(), days) * sale_value
+    weekday = np.resize(by_weekday / by_weekday.mean(), days)
+    return level * _season(daily, days) * weekday * sale_value
 
 
 def _store_days(sales: DataFrame, cutoff: date, days: int) -> DataFrame:
@@ -115,7 +116,7 @@ def _chain_history(store_days: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _season(daily: np.ndarray, days: int) -> np.ndarray:
-    """Each coming day's sales against those of the last weeks, in the years that show both; else 1."""
+    """Each coming day's sales against the last weeks', in the years that show both; else 1."""
     years = np.arange(1, len(daily) // _YEAR + 1)
     ages = np.round(years * _WEEKS_PER_YEAR).astype(int) * _WEEK
     padded = np.concatenate([np.full(ages.max(initial=0) + _LEVEL_SPAN, np.nan), daily])

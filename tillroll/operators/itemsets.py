@@ -68,7 +68,8 @@ class Baskets:
         frequent = self.item_counts().where(F.col("baskets") >= min_baskets)
         # Rare items first leave fewest sets to try.
         codes = stage(with_position(frequent, [], [F.asc("baskets"), F.asc("item")], "code"))
-        by_size = with_position(self.oversized, [], [F.desc("basket_size"), F.asc("basket")], "rank")
+        largest_first = [F.desc("basket_size"), F.asc("basket")]
+        by_size = with_position(self.oversized, [], largest_first, "rank")
         coded = salted_join(self.contents, codes, ["item"], "baskets", ["basket"])
         coded = salted_join(coded, stage(by_size), ["basket"], "basket_size", ["code"], "left")
         coded = stage(coded.select("basket", "basket_size", "rank", "code", "baskets"))
@@ -88,7 +89,7 @@ def _subsets(ordinary: DataFrame, min_size: int, max_size: int) -> DataFrame:
 
 
 def _unspared(coded: DataFrame, min_baskets: int) -> DataFrame:
-    """The rows that produce sets, with the ranks of their item's `spared` baskets, smallest first."""
+    """The rows that produce sets, with their item's `spared` baskets by rank, smallest first."""
     largest = top_per_group(coded.dropna(subset="rank"), ["code"], [F.asc("rank")], min_baskets - 1)
     ranks = F.sort_array(F.collect_list("rank"), asc=False).alias("spared")
     spared = stage(largest.groupBy("code", "baskets").agg(ranks))

@@ -27,7 +27,8 @@ def erase_customers(lake: Lake, customer_ids: Collection[str]) -> set[Month]:
         raise ValueError("An empty id would match every customer")
     lake.prepare_for_changes()
     stored = list(filter(lake.was_written, SUMMARIES))
-    unaffected = [each for each in stored if "customer_id" not in each.keys and lake.is_current(each)]
+    anonymous = (summary for summary in stored if "customer_id" not in summary.keys)
+    unaffected = list(filter(lake.is_current, anonymous))
     with scratch_scope(lake.spark):
         fact = lake.fact.read()
         visits = fact.groupBy("customer_id", *MONTH_COLUMNS).count()
@@ -44,7 +45,7 @@ def erase_customers(lake: Lake, customer_ids: Collection[str]) -> set[Month]:
         elif "customer_id" in summary.keys or not lake.is_current(summary):
             lake.write_totals(summary, totals_by(lake.fact.read(), *summary.keys))
     for folder in lake.fact.leftovers():
-        log.warning("%s is left from a job that broke off and may hold erased ids; remove it", folder)
+        log.warning("Remove %s: a job that broke off left it, and it may hold erased ids", folder)
     return months
 
 

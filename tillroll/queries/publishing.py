@@ -15,7 +15,13 @@ from tillroll.operators.summaries import CUSTOMER_SUMMARY, totals_by
 from tillroll.plans import batch, erasure
 from tillroll.plans.settings import RunOptions, load_settings
 from tillroll.queries import summaries
-from tillroll.queries.cleaning import CLEAN_SALES_SQL, ENRICHED_SALES_SQL, WITH_SALES, enrich_sales, with_sales
+from tillroll.queries.cleaning import (
+    CLEAN_SALES_SQL,
+    ENRICHED_SALES_SQL,
+    WITH_SALES,
+    enrich_sales,
+    with_sales,
+)
 from tillroll.sources.database import ENVIRONMENT_VARIABLES, Database
 from tillroll.sources.lake import Lake
 from tillroll.sources.scratch import new_folder
@@ -45,7 +51,7 @@ def target_database(spark: SparkSession) -> Database:
     if any(os.environ.get(ENVIRONMENT_VARIABLES[setting]) for setting in ("url", "host")):
         return Database.from_environment()
     if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError("Executors cannot reach a database in memory; name one in the environment")
+        raise RuntimeError("Name a database in the environment; executors cannot share memory")
     return Database.in_memory()
 
 
@@ -155,7 +161,7 @@ HEADLINE_SUMMARIES_SQL = " UNION ALL ".join(
 def erase_customers(
     spark: SparkSession, data_dir: str, customers: tuple[str, ...] = ERASURE_REQUESTS
 ) -> DataFrame:
-    """The stored customer summary after an erasure, with each customer's rows in the stored fact."""
+    """The stored customer summary after an erasure, with each customer's rows in the fact."""
     lake = lake_with_all_outputs(spark, data_dir)
     erasure.erase_customers(lake, customers)
     rows = lake.fact.read().groupBy("customer_id").agg(F.count("*").alias("fact_rows"))

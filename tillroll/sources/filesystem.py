@@ -51,7 +51,7 @@ def list_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
 
 
 def arrival_options(files_per_batch: int | None) -> dict[str, object]:
-    """Options for a stream of files. By default Spark ignores those a week older than the newest."""
+    """Options for a stream of files. Without them, Spark ignores files a week behind the newest."""
     batch_size = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     return {"maxFileAge": "3650000d", **batch_size}
 

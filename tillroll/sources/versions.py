@@ -79,7 +79,7 @@ class SegmentedTable:
         return self.read_before(_newest(self.spark, self.root).number + 1)
 
     def read_before(self, batch_id: int, first: int = 0) -> DataFrame | None:
-        """The rows of the batches from `first`, which begins a segment, up to `batch_id`, if any."""
+        """The rows of any batches from `first`, which begins a segment, up to `batch_id`."""
         folders, wanted = dict(list_versions(self.spark, self.root)), []
         while batch_id > first:
             if batch_id - 1 not in folders:

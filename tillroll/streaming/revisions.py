@@ -1,8 +1,8 @@
 """A summary that follows late, corrected and voided sales without maintaining a fact.
 
 Each batch books its records in a ledger, of which it reads only the blocks of ids that it touches.
-Where a record supersedes an earlier one, the earlier sale is subtracted from the summary and the new
-one added. No record is too late.
+Where a record supersedes an earlier one, the earlier sale is subtracted from the summary and the
+new one added. No record is too late.
 """
 
 from pyspark.sql import DataFrame
@@ -47,7 +47,7 @@ def start_revised_summary(
 
 
 def _latest_by_range(versions: DataFrame) -> DataFrame:
-    """Like `latest_versions` for rows with few copies of an id, with a range of ids in each task."""
+    """`latest_versions` of rows with few copies of an id, with a range of ids in each task."""
     return latest_versions(versions.repartitionByRange(TRANSACTION_ID))
 
 
