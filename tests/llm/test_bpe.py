@@ -8,8 +8,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import rows_of
@@ -17,6 +18,7 @@ from tests.llm.samples import documents, odd_documents
 from tillroll.llm.bpe import SPLIT_PATTERN, BytePairCodec, decode_documents, encode_documents
 from tillroll.llm.queries import RANKS_FILE, vocabulary_file
 from tillroll.llm.rank_queue import RankQueue
+from tillroll.llm.words import split_before_spaces
 
 TRICKY_TEXTS = st.lists(st.text(" \n\t  　\x1c\x85'stl1.é€漢🛒", max_size=30), max_size=4)
 
@@ -41,6 +43,16 @@ def test_ids_equal_those_of_tiktoken(codecs, texts):
     assert own.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(texts=TRICKY_TEXTS)
+@example(texts=["a  ", "b"])
+def test_cutting_before_spaces_changes_no_pre_token(texts):
+    vocabulary, codes = split_before_spaces(pa.array(texts, pa.string()))
+    for text, pieces in zip(texts, codes.lists(), strict=True):
+        apart = [regex.findall(SPLIT_PATTERN, piece.as_py()) for piece in vocabulary.take(pieces)]
+        assert sum(apart, []) == regex.findall(SPLIT_PATTERN, text)
+
+
 def test_very_long_pre_tokens(codecs):
     own, library = codecs
     letters = "".join(random.Random(1).choices("etaoinshré", k=30_000))

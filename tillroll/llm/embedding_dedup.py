@@ -128,7 +128,8 @@ def _blocks(nodes: DataFrame, basis: np.ndarray, threshold: float, block_rows: i
     nodes = nodes.drop("digest")
     schema = nodes.withColumns(dict.fromkeys(_LEADS, F.lit(0.0))).schema
     slabs = (F.floor(F.col(lead) / _radius(threshold)) for lead in _LEADS[:-1])
-    order = [*_GROUP, *slabs, _LEADS[-1], "node"]
+    # Rounded, so that a task repeated on another machine deals its rows out in the same way.
+    order = [*_GROUP, *slabs, F.round(_LEADS[-1], 6), "node"]
     ordered = nodes.mapInArrow(project, schema).repartitionByRange(*order)
     block = F.expr(f"monotonically_increasing_id() div {block_rows:d}")
     return ordered.sortWithinPartitions(*order).withColumn("block", block)

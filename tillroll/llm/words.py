@@ -58,7 +58,7 @@ def split_terms(texts: pa.Array) -> Words:
 
 
 def split_before_spaces(texts: pa.Array) -> Words:
-    """Pieces that add up to each text, cut only before a space that no white space follows.
+    """Pieces that add up to each text, cut only before a space that something visible follows.
 
     No pre-token of a GPT-2 style vocabulary spans such a cut or depends on what lies beyond it.
     """
@@ -66,6 +66,8 @@ def split_before_spaces(texts: pa.Array) -> Words:
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+    # What follows a text's last byte belongs to the next text.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     encoded = binary_of(Ragged(data, cuts)).dictionary_encode()
