@@ -12,6 +12,8 @@ import numpy as np
 
 from tillroll.llm.arrays import Ragged
 
+_FIRST_WEIGHT = 5.0
+
 
 class LinearModel(NamedTuple):
     """Log-odds as a bias plus the weights of the features that an example has."""
@@ -37,15 +39,17 @@ def fit_non_negative(
 ) -> LinearModel:
     """Minimise the non-negative risk under the sigmoid loss, by Adam.
 
-    Features can only speak for the positive class, and each unit of weight costs as much as missing
+    Features can only speak for the positive class. Each starts as enough evidence by itself, and
+    keeps that weight unless the data speak against it; a unit of weight costs as much as missing
     `penalty` known positives. Without examples of both kinds, every score is the prior.
     """
     counts = [len(examples.lengths()) for examples in (positives, unlabelled)]
-    odds = np.clip(prior, 1e-6, 1 - 1e-6)
-    parameters = np.append(np.zeros(feature_count), np.log(odds / (1 - odds)))
-    model = LinearModel(parameters[:-1], parameters[-1])
+    share = np.clip(prior, 1e-6, 1 - 1e-6)
+    bias = np.log(share / (1 - share))
     if not all(counts):
-        return model
+        return LinearModel(np.zeros(feature_count), bias)
+    model = LinearModel(np.full(feature_count, _FIRST_WEIGHT), bias)
+    parameters = np.append(*model)
 
     def risk(examples: Ragged, scores: np.ndarray, label: int) -> tuple[float, np.ndarray]:
         """The mean loss if all examples had this label, and its gradient."""
