@@ -11,7 +11,7 @@ from tests.samples import fact_frame, sale
 from tillroll.operators.changes import apply_versions, latest_versions
 from tillroll.operators.summaries import CUSTOMER_SUMMARY
 from tillroll.plans.serving import find_sales
-from tillroll.queries import analytics, cleaning, quality, summaries
+from tillroll.queries import analytics, cleaning, models, quality, summaries
 from tillroll.queries.publishing import lake_with_fact
 from tillroll.sources.csv_files import inspect_lines
 from tillroll.sources.lake import FactTable, in_months
@@ -87,6 +87,11 @@ def test_a_merge_reads_only_the_months_it_rewrites(spark, lake, small_data, plan
     assert "202412" in detail(plan(merged.where(in_months({(2024, 12)}))), "PartitionFilters")
 
 
+def test_the_top_places_of_recommendation_lists_are_salted(spark, small_data, plan, many_tasks):
+    keys = detail(plan(models.product_recommendations(spark, small_data)), r"Left keys \[3\]")
+    assert re.search(r"list#\d+, products_before#\d+L, _salt#", keys)
+
+
 def test_a_screened_line_is_parsed_once(spark, tmp_path, plan):
     assert plan(inspect_lines(spark, str(tmp_path)).where("reason IS NULL")).count("from_csv") == 1
 

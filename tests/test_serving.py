@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import ParseException
 
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import fact_frame, odd_sales, raw_frame, sale
+from tests.samples import data_files, fact_frame, odd_sales, raw_frame, sale
 from tillroll.operators import constraints
 from tillroll.operators.constraints import FACT_TABLE, SERVING_TABLES
 from tillroll.operators.summaries import CUSTOMER_SUMMARY, DAILY_SALES
@@ -123,6 +123,18 @@ def test_catalog_tables_keep_their_rules_and_lose_no_row(spark, lake, tmp_path):
     }
 
 
+def test_tables_can_be_reopened_from_their_folder_alone(spark, lake, tmp_path):
+    serving.publish_tables(lake, str(tmp_path), "loading")
+    before = data_files(tmp_path)
+    for _ in range(2):
+        serving.reopen_tables(spark, str(tmp_path), "reading")
+    assert data_files(tmp_path) == before
+    for table in SERVING_TABLES:
+        loaded, reopened = (spark.table(f"{name}.{table.name}") for name in ("loading", "reading"))
+        assert reopened.dtypes == loaded.dtypes
+        assert_same_rows(reopened, loaded)
+
+
 def test_the_database_equals_the_parquet_outputs(spark, lake, options):
     # JDBC's calendar skips 5 to 14 October 1582. No other value may change.
     skipped_day = {date(1582, 10, 10): date(1582, 10, 15)}

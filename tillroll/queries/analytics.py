@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.analytics import baskets, customers, products, sketches, stores, trends
 from tillroll.queries.cleaning import WITH_SALES, enrich_sales
 from tillroll.queries.summaries import REVENUE, UNITS
+from tillroll.sources.scratch import stage_result
 
 # The day as of which customers are scored by default.
 YEAR_END = date(2024, 12, 31)
@@ -263,7 +264,7 @@ GROUP BY product_ids HAVING baskets >= 3 AND baskets * 5000 >= (SELECT max(baske
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products that are linked, directly or through others, by being bought together."""
-    return baskets.affinity_groups(enrich_sales(spark, data_dir))
+    return stage_result(spark, lambda: baskets.affinity_groups(enrich_sales(spark, data_dir)))
 
 
 AFFINITY_GROUPS_SQL = f"""{_WITH_BASKETS},

@@ -6,6 +6,7 @@ from tillroll.operators import constraints, quality
 from tillroll.queries import summaries
 from tillroll.queries.cleaning import ENRICHED_SALES_SQL, PARSED_DATE, enrich_sales
 from tillroll.schema import SALE_COLUMNS
+from tillroll.sources.scratch import stage_result
 from tillroll.sources.tables import read_feed, read_raw_sales
 
 
@@ -103,7 +104,7 @@ FROM raw_sales WHERE region IS NULL OR region NOT IN {quality.ALLOWED_REGIONS} G
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the fact and the summaries break the keys, lengths and ranges of their tables."""
-    return constraints.all_violations(enrich_sales(spark, data_dir))
+    return stage_result(spark, lambda: constraints.all_violations(enrich_sales(spark, data_dir)))
 
 
 # For each serving table: the statement behind its rows, its required columns with the primary key
