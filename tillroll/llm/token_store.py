@@ -8,6 +8,7 @@ integer run-length encoding. Stripes are read in parallel, also within a file. A
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +20,12 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.arrays import Batches, Ragged, bounds_of, text_slices, to_numpy
 from tillroll.llm.documents import numbered_texts
-from tillroll.llm.words import split_before_spaces
+from tillroll.llm.words import rejoin, split_before_spaces
 
 _ROWS = "doc_id long, offset long, n_tokens long, ids array<int>"
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+# The larger a slice, the smaller its share of distinct words.
+_SLICE_BYTES = 20 * 2**20
 
 
 class TextEncoder:
@@ -33,30 +36,33 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self._definition = definition
         self._token_bytes = _token_bytes(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         if self._token_bytes is None:
-            return self._encode(to_numpy(texts), is_pretokenized=False)
+            return self._encode(texts)
         vocabulary, codes = split_before_spaces(texts)
-        words = to_numpy(vocabulary).tolist()
-        calls = [words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids = self._encode(calls, is_pretokenized=True).values
+        ids = self._encode(rejoin(vocabulary, _WORDS_PER_CALL)).values
         token_starts = bounds_of(self._token_bytes[ids])
         word_starts = bounds_of(pc.binary_length(vocabulary))
         return codes.expand(Ragged(ids, np.searchsorted(token_starts, word_starts)))
 
-    def _encode(self, inputs: Sequence, is_pretokenized: bool) -> Ragged:
-        options = {"is_pretokenized": is_pretokenized, "add_special_tokens": False}
-        encodings = (self._tokenizer.encode_batch_fast([one], **options)[0] for one in inputs)
-        lists = [np.array(encoding.ids, np.int32) for encoding in encodings]
+    def _encode(self, texts: pa.Array) -> Ragged:
+        # One text at a time keeps the library on the task's own core.
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        lists = [np.array(encode([text])[0].ids, np.int32) for text in to_numpy(texts)]
         return Ragged.from_arrow(pa.array(lists, pa.list_(pa.int32())))
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
 
 @dataclass(frozen=True)
 class TokenStore:
@@ -78,12 +84,11 @@ class TokenStore:
         A null or empty text is the end id alone. Null ids come last, and rows that share an id are
         all stored, in an order that their texts fix. The folder must not hold a store yet.
         """
-        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
 
         def encode(batches: Batches) -> Batches:
-            encoder, written = None, 0
-            for batch in text_slices(batches):
-                encoder = encoder or TextEncoder(definition)
+            written = 0
+            for batch in text_slices(batches, _SLICE_BYTES):
                 ids, bounds = encoder.encode(batch["text"])
                 ended = Ragged(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
                 yield pa.record_batch(

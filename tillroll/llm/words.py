@@ -75,6 +75,17 @@ def split_before_spaces(texts: pa.Array) -> Words:
     return Words(encoded.dictionary.cast(pa.string()), codes)
 
 
+def rejoin(pieces: pa.Array, most: int) -> pa.Array:
+    """Join up to `most` pieces of `split_before_spaces` wherever it would cut them apart again."""
+    data, bounds = bytes_of(pieces)
+    starts, is_long = bounds[:-1], np.diff(bounds) > 1
+    may_join = np.zeros(len(bounds), bool)
+    first, second = data[starts[is_long]], data[starts[is_long] + 1]
+    may_join[:-1][is_long] = (first == ord(" ")) & ~_MAY_BEGIN_SPACE[second]
+    may_join[::most] = False
+    return binary_of(Ragged(data, bounds[~may_join])).cast(pa.string())
+
+
 def hash_pairs(strings: pa.Array) -> np.ndarray:
     """Two rows of independent 64-bit hashes, with a column for each string."""
     digests = b"".join(map(xxhash.xxh3_128_digest, to_numpy(strings.cast(pa.large_binary()))))
