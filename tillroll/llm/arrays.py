@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 8 * 2**20
+# Working on a slice takes about twenty bytes of memory for each byte of its text.
+SLICE_BYTES = 2 * 2**20
 
 
 class Ragged(NamedTuple):

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import SLICE_BYTES, Batches, Ragged, run_bounds, text_slices, to_numpy
+from tillroll.llm.arrays import Batches, Ragged, run_bounds, text_slices, to_numpy
 from tillroll.llm.documents import numbered_texts
 from tillroll.llm.words import Words, hash_pairs, hash_windows, split_words, starts_window
 from tillroll.operators.joins import shuffle_tasks
@@ -40,7 +40,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     window: int = 13,
     counters_per_window: float = 4,
-    block_bytes: int = SLICE_BYTES,
+    block_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """Each document's `doc_id`, remaining `text`, `n_words` before, and `n_removed` words.
 
