@@ -74,6 +74,8 @@ def test_masking_changes_only_the_spans(spark):
         HEX: "#",
         f"🛒 token=xx{HEX}yy{HEX}zz, {ACCESS_ID}{HEX[10:]}{HEX} end": "🛒 token=#, # end",
         "user=bob pwd=hunter2\n\npwd=alone": "user=# pwd=#\n\npwd=alone",
+        f"\ufeff{HEX}\ufeff\ufffe{HEX}\x00": "\ufeff#\ufeff\ufffe#\x00",
+        f"é{HEX}🛒" * 50_000: "é#🛒" * 50_000,
     }
     docs = documents(spark, [*enumerate(masked), *odd_documents()]).withColumn("size", F.lit(-1))
     result = redact_secrets(docs, "#", length_column="size")

@@ -18,6 +18,8 @@ DEFAULT_REACH = 200
 
 _SECRET, _LOCATOR, _BREAK = "secret", "locator", "break"
 _SPANS = "array<struct<kind: string, start: int, end: int, credential: int>>"
+_UTF32_BYTES = 4
+_UTF32_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -108,9 +110,9 @@ def redact_secrets(
     Spans that overlap or touch share a mask, and `length_column`, if the table has it, gets the new
     length. Other rows, those with a null text too, stay as they are.
     """
-    # As the argument of a function, the repaired text is worked out once and not for every span.
-    valid = F.array(F.make_valid_utf8("row.text"))
-    masked = F.transform(valid, lambda text: _masked(text, F.col("spans"), mask))[0]
+    # As the argument of a function, the text is encoded once and not for every span.
+    encoded = F.array(F.encode(F.make_valid_utf8("row.text"), "UTF-32"))
+    masked = F.transform(encoded, lambda text: _masked(text, F.col("spans"), mask))[0]
     found = with_findings(docs, _spans(docs, reach))
     found = found.withColumn("masked", F.when(F.col("spans").isNotNull(), masked))
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
@@ -229,14 +231,19 @@ def _of_rule(attribute: str, number: Column) -> Column:
     return F.get(F.lit([getattr(rule, attribute) for rule in _RULES]), number)
 
 
-def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """`text` with one mask for each run of spans that overlap or touch."""
+def _masked(utf32: Column, spans: Column, mask: str) -> Column:
+    """The text with one mask for each run of spans that overlap or touch.
+
+    Spark cuts a string by walking it from its start, but bytes of fixed width at once.
+    """
     # With starts and ends sorted apart, text is uncovered just from the nth end to the next start.
     opens = F.array_prepend(F.sort_array(spans["end"]), -1)
-    closes = F.array_append(spans["start"], F.length(text) + 1)
+    closes = F.array_append(spans["start"], (F.length(utf32) / _UTF32_BYTES).cast("int") + 1)
 
     def uncovered(start: Column, end: Column) -> Column:
         first = F.greatest(start, F.lit(0))
-        return F.when(start < end, F.substr(text, first + 1, end - first))
+        piece = F.substr(utf32, first * _UTF32_BYTES + 1, (end - first) * _UTF32_BYTES)
+        # Decoding takes one byte order mark off, which must not be one of the text's own.
+        return F.when(start < end, F.decode(F.concat(F.lit(_UTF32_MARK), piece), "UTF-32"))
 
     return F.array_join(F.zip_with(opens, closes, uncovered), mask)
