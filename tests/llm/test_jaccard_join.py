@@ -9,8 +9,9 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.llm.samples import components, documents, odd_documents, prose, with_extras, words
-from tillroll.llm.jaccard_join import drop_near_duplicates, jaccard_join, shingle_sets
-from tillroll.llm.lsh_forest import LEVELS, LshForest
+from tillroll.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from tillroll.llm.lsh_forest import LEVELS, LshForest, find_candidates
+from tillroll.llm.words import shingle_sets
 
 
 def plainly(rows):
@@ -56,6 +57,45 @@ def test_links_and_classes_are_exact_when_groups_span_many_tiles(spark, many_tas
     assert Counter(rows_of(result)) == Counter(plainly(corpus()))
 
 
+def test_the_same_classes_are_thinned_out_when_links_go_uncounted(spark):
+    rows = [(number, text) for number, text in corpus() if number in range(9000)]
+    kept = drop_near_duplicates(documents(spark, rows), forest=LshForest(block_nodes=12))
+    classes = {name for _, name, _ in plainly(rows)}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(classes)
+
+
+@pytest.fixture
+def candidates(monkeypatch):
+    """The tables of candidates that joins have gone on to verify."""
+    found = []
+
+    def recording(*arguments):
+        found.append(find_candidates(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr("tillroll.llm.jaccard_join.find_candidates", recording)
+    return found
+
+
+def near_copies(tail_lengths):
+    """A text of 100 shingles, with so many different words appended each time."""
+    return [(n, f"{prose(104, seed=0)} {prose(tail, n)}") for n, tail in enumerate(tail_lengths, 1)]
+
+
+def test_a_crowd_is_compared_only_with_the_texts_at_its_edge(spark, candidates):
+    rows = near_copies([*[1, 4, 7, 10] * 150, 20])
+    result = jaccard_join(documents(spark, rows + rows[:3]), forest=LshForest(block_nodes=16))
+    assert Counter(rows_of(result)) == Counter(plainly(rows + rows[:3]))
+    assert candidates[0].count() < 2 * len(rows)
+
+
+def test_a_wide_crowd_is_thinned_out_without_comparing_any_pair(spark, candidates):
+    docs = documents(spark, near_copies([*[24] * 300, 0]))
+    kept = drop_near_duplicates(docs, forest=LshForest(block_nodes=16))
+    assert [row.doc_id for row in kept.collect()] == [1]
+    assert candidates[0].isEmpty()
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).toArrow().shape == (0, 3)
 

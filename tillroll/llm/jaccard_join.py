@@ -9,19 +9,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import (
-    Batches,
-    Ragged,
-    bounds_of,
-    bytes_of,
-    text_slices,
-    to_numpy,
-    whole_groups,
-)
+from tillroll.llm.arrays import Batches, Ragged, bytes_of, text_slices, to_numpy, whole_groups
+from tillroll.llm.cores import find_cores
 from tillroll.llm.documents import KEY_TYPE, keyed_rows, keyed_texts
 from tillroll.llm.links import LINK_SUMMARY, classify, collapse_copies, summarise_links
-from tillroll.llm.lsh_forest import TILE, LshForest, find_candidates
-from tillroll.llm.words import hash_strings, hash_windows, split_words
+from tillroll.llm.lsh_forest import TILE, LshForest, find_candidates, find_crowds, sorted_leaves
+from tillroll.llm.words import shingle_sets
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.ranking import first_per_group
 from tillroll.sources.scratch import stage
@@ -42,7 +35,7 @@ def jaccard_join(
     Words are whatever stands between ASCII white space. A text of fewer than `shingle_words` words
     is one shingle. A null or blank text links with nothing. Repeated rows link with each other.
     """
-    return _classes(docs, shingle_words, forest).select(
+    return _classes(docs, shingle_words, forest, count_links=True).select(
         F.col("key.id").alias("doc_id"), F.col("keeper.id").alias("class_id"), "n_links"
     )
 
@@ -51,33 +44,32 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, forest: LshForest = LshForest()
 ) -> DataFrame:
     """Exactly one row of each class of `jaccard_join`, with the least id and all its columns."""
-    keepers = _classes(docs, shingle_words, forest).where(F.col("key") == F.col("keeper"))
+    classes = _classes(docs, shingle_words, forest, count_links=False)
+    keepers = classes.where(F.col("key") == F.col("keeper"))
     # The windows thin out repeated rows before the shuffle, which the join then shares.
     rows = first_per_group(keyed_rows(docs), ["key"], [F.xxhash64(F.col("row").cast("string"))])
     return rows.join(keepers.select("key").distinct(), "key", "left_semi").select("row.*")
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
-    """The distinct 64-bit hashes of each text's shingles, in ascending order."""
-    vocabulary, codes = split_words(texts)
-    lengths = codes.lengths()
-    padding = np.where(lengths > 0, np.maximum(shingle_words - lengths, 0), 0)
-    hashes = np.insert(hash_strings(vocabulary)[codes.values], codes.bounds[1:].repeat(padding), 0)
-    return hash_windows(Ragged(hashes, bounds_of(lengths + padding)), shingle_words).distinct()
-
-
-def _classes(docs: DataFrame, shingle_words: int, forest: LshForest) -> DataFrame:
-    texts = keyed_texts(docs)
+def _classes(
+    docs: DataFrame, shingle_words: int, forest: LshForest, count_links: bool
+) -> DataFrame:
+    """Each row's `key` and `keeper`, and with `count_links` its `n_links`."""
     sign = partial(_sign, shingle_words=shingle_words, forest=forest)
-    rows, nodes = collapse_copies(texts.mapInArrow(sign, _SIGNED))
-    matches = find_candidates(forest, nodes).drop("least_agreement")
+    rows, nodes = collapse_copies(keyed_texts(docs).mapInArrow(sign, _SIGNED))
+    texts = keyed_texts(docs).withColumnRenamed("key", "node")
+    leaves = stage(sorted_leaves(forest, nodes))
+    crowds = stage(find_crowds(forest, leaves).join(nodes.select("node", "copies"), "node"))
+    cores = find_cores(crowds, texts, shingle_words, forest.threshold, count_links)
+    matches = find_candidates(forest, leaves, nodes, cores).drop("least_agreement")
 
     wanted = broadcast_if_small(stage(matches.select("node").distinct()))
-    texts = texts.withColumnRenamed("key", "node").join(wanted, "node", "left_semi")
-    tiles = matches.join(texts.dropDuplicates(["node"]), "node").repartition(*TILE)
+    texts = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    tiles = matches.join(texts, "node").repartition(*TILE)
     verify = partial(_verify, shingle_words=shingle_words, threshold=forest.threshold)
     summaries = tiles.sortWithinPartitions(*TILE, "seat").mapInArrow(verify, LINK_SUMMARY)
-    return classify(rows, nodes, summaries)
+    classes = classify(rows, nodes, summaries.unionByName(cores.drop("core")))
+    return classes if count_links else classes.drop("n_links")
 
 
 def _sign(batches: Batches, shingle_words: int, forest: LshForest) -> Batches:

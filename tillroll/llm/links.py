@@ -56,8 +56,8 @@ def classify(rows: DataFrame, nodes: DataFrame, summaries: DataFrame) -> DataFra
     linked = counts.join(connected_components(counts, edges), "node")
     classes = (
         nodes.join(linked, "node", "left")
+        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
         .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
-        .where(F.col("n_links") > 0)
         .select("digest", "copies", "n_links", F.coalesce("component", "node").alias("keeper"))
     )
     keys, has_digest = rows.select("key", "digest", "serial"), F.col("digest").isNotNull()

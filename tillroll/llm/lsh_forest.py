@@ -7,6 +7,7 @@ shortens the prefix until the recall, estimated from the pairs found so far, rea
 
 Pairs are never rows. Subtrees with the same least node form a cell, a cell is cut into blocks, and
 a task compares one block with another: a tile. Its result is a bitmap of partners for each node.
+The nodes of a core are known to belong together, so blocks of the same core never meet.
 """
 
 import math
@@ -18,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Batches, Ragged, bytes_of, run_bounds, to_numpy, whole_groups
@@ -93,6 +94,15 @@ class LshForest:
 
         return next((d for d in range(searched, 1, -1) if recall(d) >= self.recall), 1)
 
+    def least_depth(self) -> int:
+        """The shortest prefix that a search can come to."""
+        return self.depth_needed(Counter(), LEVELS)
+
+    def blocks_for(self, nodes: Column, shingles: Column) -> Column:
+        """How many blocks so many nodes fill, if their sets hold so many shingles in all."""
+        load = F.greatest(nodes / self.block_nodes, shingles / self.block_shingles)
+        return F.least(F.ceil(load), nodes)
+
     def least_plausible_agreement(self) -> int:
         """Skipping pairs with fewer equal digits costs a thousandth of what may be missed."""
         n, p = self.trees * LEVELS, self.threshold
@@ -100,65 +110,127 @@ class LshForest:
         return max(1, sum(chance <= (1 - self.recall) / 1000 for chance in tail))
 
 
-def find_candidates(forest: LshForest, nodes: DataFrame) -> DataFrame:
-    """A row for each `node` and `TILE` in which it has candidates.
+def sorted_leaves(forest: LshForest, nodes: DataFrame) -> DataFrame:
+    """The leaves that could ever be matched, each with its longest match, `reach`.
 
     `nodes` is a stored table with `node`, `copies`, the `size` of the set and its `signature`.
-    Bit `s` of `partners` marks the node whose `seat` in the tile is `s`. Each pair is in one tile.
     """
-    leaves = stage(_leaves(forest, nodes))
+    labels = (
+        F.concat(F.lit(bytes([n])), F.substring("signature", n * _LABEL_BYTES + 1, _LABEL_BYTES))
+        for n in range(forest.trees)
+    )
+    leaves = nodes.select(F.posexplode(F.array(*labels)).alias("tree", "label"), "node", "size")
+    ordered = leaves.repartitionByRange("label", "node").sortWithinPartitions("label")
+    descend = partial(_descend, shortest=forest.least_depth())
+    return ordered.mapInArrow(descend, leaves.withColumn("reach", F.lit(0)).schema)
+
+
+def find_crowds(forest: LshForest, leaves: DataFrame) -> DataFrame:
+    """The `crowd` of each `node` that lies in a subtree too large for one block.
+
+    A group of near copies has such a subtree in every tree. A node's home is the largest that it
+    lies in, and its crowd is named after the largest home of any node in there. So the whole group
+    takes one name, although no subtree holds all of it.
+    """
+    leaves = _cut(leaves, forest.least_depth())
+    subtrees = leaves.groupBy("label").agg(*_load())
+    large = stage(subtrees.where(forest.blocks_for(F.col("nodes"), F.col("shingles")) > 1))
+    if large.isEmpty():
+        return leaves.select("node", F.lit(None).cast("long").alias("crowd")).limit(0)
+    homes = stage(
+        salted_join(leaves, large, ["label"], "nodes", spread_by=["node"])
+        .groupBy("node")
+        .agg(F.max(F.struct("nodes", "label")).alias("home"), F.collect_list("label").alias("all"))
+    )
+    names = stage(
+        homes.select(F.explode("all").alias("label"), "home")
+        .groupBy("label")
+        .agg(F.xxhash64(F.max("home")).alias("crowd"), F.count("*").alias("nodes"))
+    )
+    at_home = homes.select("node", "home.label")
+    return salted_join(at_home, names, ["label"], "nodes", ["node"]).select("node", "crowd")
+
+
+def find_candidates(
+    forest: LshForest, leaves: DataFrame, nodes: DataFrame, cores: DataFrame
+) -> DataFrame:
+    """A row for each `node` and `TILE` in which it has candidates outside its own `core`.
+
+    All three tables are stored ones. Bit `s` of `partners` marks the node whose `seat` in the tile
+    is `s`. Each pair is in one tile.
+    """
+    cores = broadcast_if_small(cores.select("node", "core"))
     passes, agreements = [], Counter()
     depth, searched = LEVELS, LEVELS + 1
     while depth < searched:
+        members = stage(_cell_members(_cut(leaves, depth)).join(cores, "node", "left"))
         match = partial(_match, forest=forest, lengths=range(depth, searched))
-        passes.append(stage(_tiles(forest, leaves, nodes, depth).mapInArrow(match, _MATCHES)))
+        passes.append(stage(_tiles(forest, members, nodes, depth).mapInArrow(match, _MATCHES)))
         # At most one row for each digit of a signature.
         agreements.update(dict(passes[-1].groupBy("least_agreement").count().collect()))
         depth, searched = forest.depth_needed(agreements, depth), depth
     return union_all(passes)
 
 
-def _leaves(forest: LshForest, nodes: DataFrame) -> DataFrame:
-    """The sorted leaves that could ever be matched, each with its longest match, `reach`."""
-    labels = (
-        F.concat(F.lit(bytes([n])), F.substring("signature", n * _LABEL_BYTES + 1, _LABEL_BYTES))
-        for n in range(forest.trees)
-    )
-    leaves = nodes.select(F.posexplode(F.array(*labels)).alias("tree", "label"), "node", "size")
-    ordered = leaves.repartitionByRange("label", "node").sortWithinPartitions("label")
-    descend = partial(_descend, shortest=forest.depth_needed(Counter(), LEVELS))
-    return ordered.mapInArrow(descend, leaves.withColumn("reach", F.lit(0)).schema)
+def _cut(leaves: DataFrame, depth: int) -> DataFrame:
+    """The leaves that may share `depth` digits with another, with their labels cut to these."""
+    prefix = F.substring("label", 1, 1 + depth * _DIGIT.itemsize)
+    return leaves.where(F.col("reach") >= depth).withColumn("label", prefix)
 
 
-def _tiles(forest: LshForest, leaves: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
-    """The nodes of each tile, with a bit in `trees` for each tree that puts them in its cell."""
-    prefix = F.substring("label", 1, 1 + depth * _DIGIT.itemsize)
-    leaves = leaves.where(F.col("reach") >= depth).withColumn("label", prefix)
+def _load() -> tuple[Column, Column]:
+    return F.count("*").alias("nodes"), F.sum("size").alias("shingles")
+
+
+def _cell_members(leaves: DataFrame) -> DataFrame:
+    """The nodes of each `cell`, with a bit in `trees` for each tree that puts them there."""
     subtrees = leaves.groupBy("label").agg(
         F.min(F.xxhash64("node")).alias("cell"), F.count("*").alias("leaves")
     )
     shared = stage(subtrees.where(F.col("leaves") > 1))
-    members = stage(
+    return (
         salted_join(leaves, shared, ["label"], "leaves", spread_by=["node"])
         .groupBy("cell", "node", "size")
         .agg(F.bit_or(F.expr("shiftleft(1L, tree)")).alias("trees"))
     )
 
-    load = F.greatest(F.count("*") / forest.block_nodes, F.sum("size") / forest.block_shingles)
-    cells = members.groupBy("cell").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    crowded = stage(cells.where(F.col("blocks") > 1))
+
+def _large_cells(forest: LshForest, members: DataFrame) -> DataFrame:
+    """Each `cell` of several `blocks`. All but its first `open_blocks` hold its `main_core`."""
+    main = F.max(F.when(F.col("core").isNotNull(), F.struct("nodes", "shingles", "core")))
+    loads = members.groupBy("cell", "core").agg(*_load())
+    names = ("nodes", "shingles")
+    cells = loads.groupBy("cell").agg(main.alias("main"), *(F.sum(n).alias(n) for n in names))
+    whole = [F.col(name) for name in names]
+    settled = [F.zeroifnull(F.col("main")[name]) for name in names]
+    open_blocks = forest.blocks_for(*(total - part for total, part in zip(whole, settled)))
+    return cells.where(forest.blocks_for(*whole) > 1).select(
+        "cell",
+        F.col("main.core").alias("main_core"),
+        open_blocks.alias("open_blocks"),
+        (open_blocks + forest.blocks_for(*settled)).alias("blocks"),
+    )
+
+
+def _tiles(forest: LshForest, members: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
+    """The nodes of each tile. An open block faces all in its cell, any other the open ones."""
     signed = nodes.drop("size").join(broadcast_if_small(members), "node")
-    blocks = F.coalesce("blocks", F.lit(1))
+    large = stage(_large_cells(forest, members))
+    blocks, open_blocks = (F.coalesce(name, F.lit(1)) for name in ("blocks", "open_blocks"))
+    is_settled = F.col("core") == F.col("main_core")
+    first = F.when(is_settled, open_blocks).otherwise(0)
+    choices = F.when(is_settled, blocks - open_blocks).otherwise(open_blocks)
+    faced = F.when(is_settled, open_blocks).otherwise(blocks)
     return (
-        salted_join(signed, crowded, ["cell"], "blocks", spread_by=["node"], how="left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        salted_join(signed, large, ["cell"], "blocks", spread_by=["node"], how="left")
+        .withColumn("block", first + F.pmod(F.xxhash64("node"), choices))
+        .withColumn("facing", F.explode(F.when(faced > 0, F.sequence(F.lit(0), faced - 1))))
         .select(
             F.lit(depth).alias("depth"),
             "cell",
             F.least("block", "facing").alias("first_block"),
             F.greatest("block", "facing").alias("second_block"),
-            *("node", "copies", "block", "trees", "size", "signature"),
+            *("node", "copies", "core", "block", "trees", "size", "signature"),
         )
         .repartition(*TILE)
         .sortWithinPartitions(*TILE, "node")
@@ -176,9 +248,10 @@ def _descend(batches: Batches, shortest: int) -> Batches:
 
 
 class _Members(NamedTuple):
-    """Nodes of tiles. Within a tile, those on different `sides` are compared."""
+    """Nodes of tiles. Within a tile, those on different `sides` and `cores` are compared."""
 
     sides: np.ndarray
+    cores: np.ndarray
     trees: np.ndarray
     sizes: np.ndarray
     digits: np.ndarray
@@ -188,13 +261,16 @@ class _Members(NamedTuple):
         is_diagonal = to_numpy(batch["first_block"]) == to_numpy(batch["second_block"])
         sides = np.where(is_diagonal, np.arange(len(batch)), to_numpy(batch["block"]))
         digits = bytes_of(batch["signature"]).values.view(_DIGIT).reshape(len(batch), -1)
-        return cls(sides, to_numpy(batch["trees"]), to_numpy(batch["size"]), digits)
+        # A node outside all cores gets a number of its own.
+        cores = to_numpy(batch["core"].dictionary_encode().indices.fill_null(-1))
+        cores = np.where(cores < 0, ~np.arange(len(batch)), cores)
+        return cls(sides, cores, to_numpy(batch["trees"]), to_numpy(batch["size"]), digits)
 
     def agreements(self, tile: slice, lengths: range, threshold: float) -> np.ndarray:
         """The equal digits of each own pair whose longest match has one of `lengths`; else 0."""
-        sides, trees, sizes, digits = (column[tile] for column in self)
+        sides, cores, trees, sizes, digits = (column[tile] for column in self)
         fits = sizes[:, None] / sizes >= threshold
-        together = (trees[:, None] & trees) != 0
+        together = ((trees[:, None] & trees) != 0) & (cores[:, None] != cores)
         one, other = np.nonzero((sides[:, None] < sides) & together & fits & fits.T)
 
         equal = np.packbits(digits[one] == digits[other], axis=1)
