@@ -115,6 +115,18 @@ def test_toxicity_on_held_out_labels(spark, large_data):
     assert hits / (hits + false_alarms) >= 0.9 and hits / (hits + misses) >= 0.85
 
 
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    def scores(folder, is_flipped):
+        verdicts = [(number, int((number % 5 == 0) != is_flipped(number))) for number in range(200)]
+        labels(spark, verdicts).write.parquet(str(folder / "labels.parquet"))
+        rows = [(number, text(number)) for number in range(400)]
+        documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
+        return {row.doc_id: row.score for row in queries.toxicity_scores(spark, folder).collect()}
+
+    flipped = scores(tmp_path / "flipped", lambda number: zlib.crc32(b"%d" % number) % 4 == 2)
+    assert flipped == pytest.approx(scores(tmp_path / "true", lambda number: False))
+
+
 def run_pipeline(spark, folder, rows):
     tables = {
         "documents": documents(spark, rows),

@@ -52,6 +52,17 @@ def test_every_row_gets_a_score_from_its_whole_text(spark, model):
     assert Counter(rows_of(model.drop_toxic(docs))) == Counter(with_extras(odd_documents()))
 
 
+def test_an_unseen_inflection_is_known_by_its_beginning(spark):
+    def inflected(number: int) -> tuple[int, str]:
+        endings = words(2, seed=number) if number % 5 == 0 else []
+        return number, " ".join([text(5 * number + 1), *(f"Ärgl{ending}" for ending in endings)])
+
+    confirmed = labels(spark, [(number, 1) for number in range(0, 300, 5)])
+    model = fit_toxicity(documents(spark, map(inflected, range(1000))), confirmed, prior=0.2)
+    scored = model.score(documents(spark, map(inflected, range(2000, 2200)))).collect()
+    assert all(row.predicted == (row.doc_id % 5 == 0) for row in scored)
+
+
 @pytest.mark.parametrize("rows", [[(1, "calm words"), (2, None)], []], ids=["clean", "empty"])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)

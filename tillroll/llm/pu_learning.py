@@ -12,7 +12,7 @@ import numpy as np
 
 from tillroll.llm.arrays import Ragged
 
-_FIRST_WEIGHT = 5.0
+_FIRST_WEIGHT = 2.0
 
 
 class LinearModel(NamedTuple):
@@ -39,9 +39,9 @@ def fit_non_negative(
 ) -> LinearModel:
     """Minimise the non-negative risk under the sigmoid loss, by Adam.
 
-    Features can only speak for the positive class. Each starts as enough evidence by itself, and
-    keeps that weight unless the data speak against it; a unit of weight costs as much as missing
-    `penalty` known positives. Without examples of both kinds, every score is the prior.
+    Features can only speak for the positive class. Each starts as moderate evidence, where the
+    loss is not yet flat; a unit of weight costs as much as missing `penalty` known positives.
+    Without examples of both kinds, every score is the prior.
     """
     counts = [len(examples.lengths()) for examples in (positives, unlabelled)]
     share = np.clip(prior, 1e-6, 1 - 1e-6)

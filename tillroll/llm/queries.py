@@ -115,9 +115,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model of `docs` that has seen neither text nor label of a held-out quarter of them."""
+    """A model of `docs` that takes neither examples nor labels from a held-out quarter."""
     labels = read_table(docs.sparkSession, data_dir, "labels")
-    return fit_toxicity(docs.where(~_is_held_out()), labels.where(~_is_held_out()))
+    return fit_toxicity(docs, labels, held_out=_is_held_out())
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:

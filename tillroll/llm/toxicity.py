@@ -1,14 +1,18 @@
-"""Scoring toxicity with a classifier learnt from confirmed toxic documents and unlabelled text."""
+"""Scoring toxicity with a classifier learnt from confirmed toxic documents and unlabelled text.
+
+The beginnings of a word count as further words. So inflections that are each too rare to learn
+from share their evidence, in any language that inflects by endings.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import Batches, Ragged, find_sorted, text_slices, to_numpy
+from tillroll.llm.arrays import Batches, Ragged, bounds_of, find_sorted, text_slices, to_numpy
 from tillroll.llm.documents import numbered_texts, whole_text
 from tillroll.llm.pu_learning import LinearModel, fit_non_negative
 from tillroll.llm.words import hash_strings, split_terms
@@ -20,8 +24,9 @@ DEFAULT_THRESHOLD = 0.3
 # A word can become a feature if this share of the documents that hold it seem to be toxic, and if
 # the log-likelihood ratio against a word that says nothing is at least this large.
 _MIN_PRECISION = 0.5
-_MIN_EVIDENCE = 3.0
+_MIN_EVIDENCE = 5.0
 _CANDIDATES_PER_FEATURE = 16
+_STEM_LETTERS = range(4, 9)
 
 
 @dataclass(frozen=True)
@@ -62,6 +67,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     prior: float | None = None,
+    held_out: Column | None = None,
     max_positives: int = 20_000,
     max_unlabelled: int = 400_000,
     max_features: int = 2**14,
@@ -74,8 +80,12 @@ def fit_toxicity(
     Word frequencies are counted over all documents. The classifier is fitted on at most
     `max_positives` and `max_unlabelled` examples, drawn by a hash, each reduced to the
     `max_features` most telling words. Without a toxic example, every score is the prior.
+
+    `held_out` is a condition on `doc_id`. Where it is true, a label is ignored and a text is no
+    example, so those documents can measure the model.
     """
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    may_teach = F.lit(True) if held_out is None else ~held_out.eqNullSafe(True)
+    verdicts = labels.where(may_teach).dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = verdicts.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     if prior is None:
         prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
@@ -89,8 +99,9 @@ def fit_toxicity(
     positives = stage(texts.join(broadcast_if_small(drawn), "doc_id").distinct())
 
     words = _telling_words(positives, texts, prior, max_features)
-    examples = _examples(positives, words, max_positives), _examples(texts, words, max_unlabelled)
-    return ToxicityModel(words, fit_non_negative(*examples, prior, len(words)))
+    known = _examples(positives, words, max_positives)
+    unlabelled = _examples(texts.where(may_teach), words, max_unlabelled)
+    return ToxicityModel(words, fit_non_negative(known, unlabelled, prior, len(words)))
 
 
 def _telling_words(positives: DataFrame, texts: DataFrame, prior: float, count: int) -> np.ndarray:
@@ -99,7 +110,7 @@ def _telling_words(positives: DataFrame, texts: DataFrame, prior: float, count:
     def tally(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             hashes, codes = _word_hashes(batch["text"])
-            present = Ragged(hashes[codes.values], codes.bounds).distinct()
+            present = codes.expand(hashes).distinct()
             yield pa.record_batch([*np.unique(present.values, return_counts=True)], ["word", "n"])
 
     frequent = (
@@ -153,10 +164,24 @@ def _examples(texts: DataFrame, words: np.ndarray, limit: int) -> Ragged:
 def _features(texts: pa.Array, words: np.ndarray) -> Ragged:
     """For each text, the places in `words` of those that it holds."""
     hashes, codes = _word_hashes(texts)
-    places = find_sorted(words, hashes).astype(np.int32)[codes.values]
-    return Ragged(places, codes.bounds).keep(places >= 0).distinct()
+    places = find_sorted(words, hashes.values).astype(np.int32)
+    return codes.expand(Ragged(places, hashes.bounds).keep(places >= 0)).distinct()
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
+def _word_hashes(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """The hashes of each distinct word and of its beginnings, and which words each text holds."""
     vocabulary, codes = split_terms(texts)
-    return hash_strings(pc.utf8_lower(vocabulary)).view(np.int64), codes
+    spellings = pc.utf8_lower(vocabulary).dictionary_encode()
+    words = spellings.dictionary
+    is_longer = to_numpy(pc.utf8_length(words))[:, None] > [0, *_STEM_LETTERS]
+    hashes = np.zeros(is_longer.shape, np.uint64)
+    hashes[:, 0] = hash_strings(words)
+    for column, letters in enumerate(_STEM_LETTERS, 1):
+        rows = is_longer[:, column]
+        stems = pc.utf8_slice_codeunits(words.filter(rows), 0, letters).dictionary_encode()
+        # Inverted, so that a beginning differs from the whole word that is spelt like it.
+        hashes[rows, column] = ~hash_strings(stems.dictionary)[to_numpy(stems.indices)]
+    return (
+        Ragged(hashes[is_longer].view(np.int64), bounds_of(is_longer.sum(axis=1))),
+        Ragged(to_numpy(spellings.indices)[codes.values], codes.bounds),
+    )
