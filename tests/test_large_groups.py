@@ -65,7 +65,7 @@ def test_exactly_the_first_row_of_each_group_is_marked(skewed):
     assert_same_rows(mark_first(copies, ["key"], order), copies.select("*", is_first))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
 def test_salted_join_equals_a_plain_join_without_its_large_task(skewed, how):
     rows = skewed.dropna(subset="key")
     lookup = rows.where("key >= 10").groupBy("key").count()
@@ -75,6 +75,14 @@ def test_salted_join_equals_a_plain_join_without_its_large_task(skewed, how):
     assert largest_task(salted) < largest_task(plain) * 0.6
 
 
+def test_a_hot_key_that_the_lookup_lacks_is_spread_too(spark, skewed):
+    lookup = spark.range(40).selectExpr("id AS key", "-id AS name")
+    salted = salted_join(skewed, lookup, ["key"], None, ["id"], "left")
+    plain = skewed.join(lookup, "key", "left")
+    assert_same_rows(salted, plain)
+    assert largest_task(salted) < largest_task(plain) * 0.6
+
+
 def test_null_keys_can_match(spark):
     left, right = (spark.sql(f"SELECT explode(array({key}, NULL)) AS key") for key in (1, 2))
     assert rows_of(join_null_safe(left, right, ["key"])) == [(None,)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.customers import identified_sales
 from tillroll.operators.components import connected_components
 from tillroll.operators.itemsets import Baskets
+from tillroll.operators.joins import salted_join
 from tillroll.sources.scratch import stage
 
 
@@ -71,11 +72,10 @@ def affinity_groups(sales: DataFrame, min_baskets: int = 3, min_percent: int = 5
 def _pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Frequent pairs, with the number of baskets that hold both and that hold each."""
     items = F.col("items")
-    # Stored, so that Spark knows their size and can split the pairs of a bestseller.
     counts = stage(baskets.item_counts())
-    return (
-        baskets.frequent_sets(min_baskets)
-        .select(items[0].alias("product_a"), items[1].alias("product_b"), "baskets")
-        .join(counts.toDF("product_a", "baskets_a"), "product_a")
-        .join(counts.toDF("product_b", "baskets_b"), "product_b")
-    )
+    pairs = baskets.frequent_sets(min_baskets)
+    pairs = pairs.select(items[0].alias("product_a"), items[1].alias("product_b"), "baskets")
+    for own, other in ("ab", "ba"):
+        key, count = f"product_{own}", f"baskets_{own}"
+        pairs = salted_join(pairs, counts.toDF(key, count), [key], count, [f"product_{other}"])
+    return pairs

@@ -13,19 +13,22 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     `links` joins nodes `a` and `b`, in either direction. Each pass merges nodes into nearby ones
     of low random rank, which shrinks the graph by a constant factor, even if it is one long
-    chain. Every pass is stored, so a lost executor costs one pass at most, and both sides of each
-    join are plain scans, so Spark's skew handling can split the partitions of hubs.
+    chain. Every pass is stored, so a lost executor costs one pass at most, and the links of a hub
+    are spread over several tasks.
     """
     edges = stage(_simplified(links))
     merges = []
     while not edges.isEmpty():
         merge = _merge_targets(edges, seed=len(merges))
-        edges = stage(_simplified(_rename(_rename(edges, "a", merge), "b", merge)))
+        for end in "ab":
+            edges = _rename(edges, end, merge, weight="degree")
+        edges = stage(_simplified(edges))
         merges.append(merge)
 
     labelled = nodes.select("node", F.col("node").alias("target"))
     if merges:
-        labelled = _rename(labelled, "target", _compose(merges))
+        labelled = nodes.select("node").join(_compose(merges), "node", "left")
+        labelled = labelled.select("node", F.coalesce("target", "node").alias("target"))
     labelled = stage(labelled)
     components = stage(
         labelled.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
@@ -40,29 +43,31 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node`'s `target`: its lowest neighbour, or that one's lowest neighbour if lower."""
+    """Each `node`'s `degree` and `target`: its lowest neighbour, or that one's if lower."""
 
     def rank(column: str) -> Column:
         return record(draw=F.xxhash64(F.lit(seed), column), node=F.col(column))
 
     ends = [record(node=F.col(one), other=F.col(other)) for one, other in ("ab", "ba")]
     lowest = F.min(rank("other"))["node"].alias("hook")
-    hooks = stage(edges.select(as_rows(ends)).groupBy("node").agg(lowest))
-    onward = hooks.select(F.col("node").alias("hook"), F.col("hook").alias("onward"))
+    degree = F.count("*").alias("degree")
+    hooks = stage(edges.select(as_rows(ends)).groupBy("node").agg(lowest, degree))
+    onward = hooks.toDF("hook", "onward", "hook_degree")
+    hooked = salted_join(hooks, onward, ["hook"], "hook_degree", spread_by=["node"])
     target = F.least(rank("hook"), rank("onward"))["node"].alias("target")
-    return stage(hooks.join(onward, "hook").select("node", target))
+    return stage(hooked.select("node", "degree", target))
 
 
-def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, merge: DataFrame, weight: str | None = None) -> DataFrame:
     """Replace the nodes in `column` by their targets, where they have one."""
-    renames = merge.select(F.col("node").alias(column), F.col("target").alias("renamed"))
-    joined = rows.join(renames, column, "left")
-    return joined.withColumn(column, F.coalesce("renamed", column)).drop("renamed")
+    renames = merge.withColumnRenamed("target", "renamed").withColumnRenamed("node", column)
+    joined = salted_join(rows, renames, [column], weight, spread_by=rows.columns, how="left")
+    return joined.withColumn(column, F.coalesce("renamed", column)).select(*rows.columns)
 
 
 def _compose(merges: list[DataFrame]) -> DataFrame:
     """Each node's target after all passes, joined from the last and smallest pass backwards."""
-    composed = merges[-1]
-    for merge in reversed(merges[:-1]):
-        composed = _rename(merge, "target", composed)
+    *earlier, composed = (merge.select("node", "target") for merge in merges)
+    for merge in reversed(earlier):
+        composed = stage(_rename(merge, "target", composed))
     return composed

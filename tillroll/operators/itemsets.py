@@ -115,7 +115,7 @@ def _grow_sets(coded: DataFrame, max_size: int, min_baskets: int) -> DataFrame:
     levels = []
     for size in range(2, max_size + 1):
         if levels:
-            grown = stage(grown.join(levels[-1], "codes", "semi"))
+            grown = stage(salted_join(grown, levels[-1], ["codes"], "baskets", ["basket"], "semi"))
         grown = _extend(grown, size)
         listed = _subsets(ordinary, size, size).select("items.code", F.array_max("items.spared"))
         found = grown.select("codes", "spared").union(listed).groupBy("codes", "spared").count()
@@ -165,6 +165,8 @@ def _extend(sets: DataFrame, size: int) -> DataFrame:
 
 
 def _decode(sets: DataFrame, codes: DataFrame) -> DataFrame:
-    members = sets.withColumn("code", F.explode("codes")).join(codes.select("code", "item"), "code")
+    names = codes.select("code", "item", F.col("baskets").alias("item_baskets"))
+    members = sets.withColumn("code", F.explode("codes"))
+    members = salted_join(members, names, ["code"], "item_baskets", spread_by=["codes"])
     items = F.sort_array(F.collect_list("item")).alias("items")
     return members.groupBy("codes", "baskets").agg(items).select("items", "baskets")

@@ -51,26 +51,30 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    weight: str,
+    weight: str | None,
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join that spreads frequent keys over several tasks.
+    """An inner, left or semi join that spreads frequent keys over several tasks.
 
     `lookup` is a stored table whose column `weight`, the same in all rows of a key, tells roughly
     how many of `rows` carry that key. If it measures small enough, it is broadcast. Otherwise a
     frequent key gets tasks in proportion to its weight: its lookup rows are repeated for each, and
     its rows pick one by a hash of the columns `spread_by`.
+
+    Without a `weight`, `rows` must be stored too, and its keys are counted. That also spreads
+    frequent keys which `lookup` lacks.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     tasks = shuffle_tasks(rows)
+    weights = lookup.select(*keys, weight).distinct() if weight else rows.groupBy(*keys).count()
     # Any key outside the `tasks` heaviest holds less than one task's share of the rows.
-    heaviest = lookup.select(*keys, weight).distinct().orderBy(F.desc(weight), *keys).limit(tasks)
-    total = heaviest.agg(F.sum(weight)).scalar()
-    salts = heaviest.select(*keys, F.ceil(F.col(weight) / total * tasks).alias("_salts"))
+    heaviest = weights.toDF(*keys, "_weight").orderBy(F.desc("_weight"), *keys).limit(tasks)
+    total = heaviest.agg(F.sum("_weight")).scalar()
+    salts = heaviest.select(*keys, F.ceil(F.col("_weight") / total * tasks).alias("_salts"))
     hot = F.broadcast(salts.where(F.col("_salts") > 1))
 
     salt_count = F.coalesce("_salts", F.lit(1))
