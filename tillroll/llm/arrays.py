@@ -99,14 +99,6 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
-def find_sorted(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The place of each value in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(values), -1)
-    places = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[places] == values, places, -1)
-
-
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Batches:
     """Cut batches into even slices with at most `size` bytes of `text`, plus one whole text."""
     for batch in filter(len, batches):

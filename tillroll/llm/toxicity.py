@@ -12,10 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import Batches, Ragged, bounds_of, find_sorted, text_slices, to_numpy
+from tillroll.llm.arrays import Batches, Ragged, bounds_of, bytes_of, text_slices, to_numpy
 from tillroll.llm.documents import numbered_texts, whole_text
 from tillroll.llm.pu_learning import LinearModel, fit_non_negative
-from tillroll.llm.words import hash_strings, split_terms
+from tillroll.llm.words import split_terms
 from tillroll.operators.joins import broadcast_if_small
 from tillroll.sources.scratch import stage
 
@@ -27,6 +27,7 @@ _MIN_PRECISION = 0.5
 _MIN_EVIDENCE = 5.0
 _CANDIDATES_PER_FEATURE = 16
 _STEM_LETTERS = range(4, 9)
+_HASHED_PLACES = 64
 
 
 @dataclass(frozen=True)
@@ -164,24 +165,26 @@ def _examples(texts: DataFrame, words: np.ndarray, limit: int) -> Ragged:
 def _features(texts: pa.Array, words: np.ndarray) -> Ragged:
     """For each text, the places in `words` of those that it holds."""
     hashes, codes = _word_hashes(texts)
-    places = find_sorted(words, hashes.values).astype(np.int32)
+    places = to_numpy(pc.index_in(hashes.values, pa.array(words)).fill_null(-1))
     return codes.expand(Ragged(places, hashes.bounds).keep(places >= 0)).distinct()
 
 
 def _word_hashes(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """The hashes of each distinct word and of its beginnings, and which words each text holds."""
+    """The hashes of each distinct word and of its beginnings, and which words each text holds.
+
+    A hash is the sum of a random number for each byte in its place, so one running sum gives all.
+    """
     vocabulary, codes = split_terms(texts)
-    spellings = pc.utf8_lower(vocabulary).dictionary_encode()
-    words = spellings.dictionary
-    is_longer = to_numpy(pc.utf8_length(words))[:, None] > [0, *_STEM_LETTERS]
-    hashes = np.zeros(is_longer.shape, np.uint64)
-    hashes[:, 0] = hash_strings(words)
-    for column, letters in enumerate(_STEM_LETTERS, 1):
-        rows = is_longer[:, column]
-        stems = pc.utf8_slice_codeunits(words.filter(rows), 0, letters).dictionary_encode()
-        # Inverted, so that a beginning differs from the whole word that is spelt like it.
-        hashes[rows, column] = ~hash_strings(stems.dictionary)[to_numpy(stems.indices)]
-    return (
-        Ragged(hashes[is_longer].view(np.int64), bounds_of(is_longer.sum(axis=1))),
-        Ragged(to_numpy(spellings.indices)[codes.values], codes.bounds),
-    )
+    data, bounds = bytes_of(pc.utf8_lower(vocabulary))
+    places = (np.arange(len(data)) - bounds[:-1].repeat(np.diff(bounds))) % _HASHED_PLACES
+    draws = np.random.RandomState(0).randint(2**63, size=_HASHED_PLACES * 256, dtype=np.int64)
+    letters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    sums = bounds_of(draws[places * 256 + data])[letters]
+
+    firsts = np.searchsorted(letters, bounds)
+    is_longer = np.diff(firsts)[:, None] > [0, *_STEM_LETTERS]
+    ends = np.column_stack([firsts[1:], firsts[:-1, None] + _STEM_LETTERS])
+    hashes = sums.take(ends, mode="clip") - sums[firsts[:-1], None]
+    # Inverted, so that a whole word differs from the beginning that is spelt like it.
+    hashes[:, 0] = ~hashes[:, 0]
+    return Ragged(hashes[is_longer], bounds_of(is_longer.sum(axis=1))), codes
