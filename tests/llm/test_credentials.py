@@ -33,14 +33,14 @@ CASES = [
 ]
 
 
-def strong_spans(text):
+def strong_spans(text, whole_matches=False):
     rules = [
         ("assign", re.compile(ASSIGN, re.IGNORECASE | re.ASCII), 2, 8),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16),
         ("hex", re.compile("[0-9a-f]+"), 0, 32),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -69,6 +69,16 @@ def test_strong_candidates_equal_those_of_plain_regular_expressions(spark):
     assert found == Counter((number, strong_spans(text)) for number, text in rows)
 
 
+def test_a_whole_match_begins_at_the_name_of_its_assignment(spark):
+    docs = documents(spark, [(1, f"🛒 Token = '{HEX}' user=bob secret=short")])
+    assert [span[:3] for span in scan_secrets(docs, whole_matches=True).first().spans] == [
+        ("assign", 2, 43),
+        ("hex", 11, 43),
+        ("login", 50, 53),
+        ("password", 61, 66),
+    ]
+
+
 def test_masking_changes_only_the_spans(spark):
     masked = {
         HEX: "#",

@@ -81,7 +81,9 @@ def test_secret_counts_and_digests(spark, medium_data, texts):
         return *counts, sha256(",".join("{}:{}:{}".format(*span) for span in spans).encode())
 
     found = sorted(rows_of(queries.secret_scan(spark, medium_data).drop("spans")))
-    assert found == [(number, *report(strong_spans(content))) for number, content in texts]
+    assert found == [
+        (number, *report(strong_spans(content, whole_matches=True))) for number, content in texts
+    ]
 
 
 def test_near_duplicates_equal_comparing_all_pairs(spark, medium_data, texts):

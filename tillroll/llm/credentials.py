@@ -87,16 +87,22 @@ _SCOPE_BREAK = Rule("break", _BREAK, r"\n[ \t\r]*+(?:-{3,}|\[[^\]\n]{1,80}\])?[
 _RULES = (*STRONG_RULES, *WEAK_RULES, _SCOPE_BREAK)
 
 
-def scan_secrets(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, reach: int = DEFAULT_REACH, whole_matches: bool = False
+) -> DataFrame:
     """The `doc_id` and `spans` of each document; no spans for a null or empty text.
 
     A span has a `kind`, and a `start` and exclusive `end` in code points. Parts at most `reach`
     code points apart are linked; their `credential` is the start of the first secret they are
     linked with, and null for a strong candidate that stands alone. Spans are sorted by start, and
     then in the order of the rules.
+
+    The span of an assignment is its value. With `whole_matches`, that of a strong candidate is all
+    that its pattern matches, so it begins at the name. Links and `credential` go by values always.
     """
     spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
-    return with_findings(docs, _spans(docs, reach)).select(F.col("key.id").alias("doc_id"), spans)
+    found = with_findings(docs, _spans(docs, reach, whole_matches))
+    return found.select(F.col("key.id").alias("doc_id"), spans)
 
 
 def redact_secrets(
@@ -122,18 +128,20 @@ def redact_secrets(
     return found.select(row.alias("row")).select("row.*")
 
 
-def _spans(docs: DataFrame, reach: int) -> DataFrame:
+def _spans(docs: DataFrame, reach: int, whole_matches: bool = False) -> DataFrame:
     """The `key` and `spans` of each document that has any."""
     if reach < 1:
         raise ValueError("reach must be at least 1")
     parts = stage(_parts(keyed_texts(docs)))
-    strong = parts.where(F.col("rule") < len(STRONG_RULES)).select("key", "start", "rule", "end")
+    strong = parts.where(F.col("rule") < len(STRONG_RULES)).drop("scope")
     reported = (
         _linked(parts, reach)
         .unionByName(strong, allowMissingColumns=True)
         .groupBy("key", "start", "rule", "end")
-        .agg(F.min("credential").alias("credential"))
+        .agg(F.min("credential").alias("credential"), F.min("match_start").alias("match_start"))
     )
+    if whole_matches:
+        reported = reported.withColumn("start", F.coalesce("match_start", "start"))
     ordered = F.sort_array(F.collect_list(F.struct("start", "rule", "end", "credential")))
 
     def named(span: Column) -> Column:
@@ -144,7 +152,7 @@ def _spans(docs: DataFrame, reach: int) -> DataFrame:
 
 
 def _parts(texts: DataFrame) -> DataFrame:
-    """Each candidate's `key`, `scope`, `rule` number, `start` and `end`."""
+    """Each candidate's `key`, `scope`, `rule` number, `start`, `end` and `match_start`."""
     # Every identifier and endpoint holds one of these strings; without them nothing can be linked.
     may_link = F.greatest(*(F.col("text").contains(mark) for mark in (":", "=", "AKIA")))
     matches = F.concat(
@@ -161,6 +169,7 @@ def _parts(texts: DataFrame) -> DataFrame:
         found.repartition("key")
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("matched"))
         .where(F.col("length") >= _of_rule("min_length", F.col("rule")))
     )
     earlier = (
@@ -174,12 +183,12 @@ def _parts(texts: DataFrame) -> DataFrame:
         placed.withColumn("scope", F.count_if(is_break).over(earlier))
         .withColumn("covered_to", F.max(F.when(is_strong, F.col("end"))).over(earlier))
         .where(~is_break & (is_strong | (F.col("end") > F.zeroifnull("covered_to"))))
-        .select("key", "scope", "rule", "start", "end")
+        .select("key", "scope", "rule", "start", "end", "match_start")
     )
 
 
 def _matches(number: int, rule: Rule, wanted: Column) -> Column:
-    """For each match: the `length` of its group, and its `advance` from the last match's end."""
+    """For each match: the length `matched`, its group's `length`, its `advance` from the last."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -188,9 +197,9 @@ def _matches(number: int, rule: Rule, wanted: Column) -> Column:
     )
 
     def measured(piece: Column, ordinal: Column) -> Column:
-        advance = F.length(piece["gap"]) + F.length(piece["match"])
-        length = F.length(piece["value"])
-        return record(rule=number, ordinal=ordinal, advance=advance, length=length)
+        matched, length = F.length(piece["match"]), F.length(piece["value"])
+        advance = F.length(piece["gap"]) + matched
+        return record(rule=number, ordinal=ordinal, advance=advance, matched=matched, length=length)
 
     matches = F.transform(F.filter(pieces, lambda piece: piece["match"].isNotNull()), measured)
     return F.when(wanted & text.rlike(rule.pattern), matches).otherwise(F.array())
