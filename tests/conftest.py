@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
+from tillroll.operators import ranking
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +47,12 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def as_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Clean few sales like many."""
+    monkeypatch.setattr(ranking, "SMALL_TABLE_ROWS", 0)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return _data_dir("sf0.001")

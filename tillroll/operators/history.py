@@ -1,6 +1,6 @@
 """Every version of each sale, with the time it was in force."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_cents, to_dollars
@@ -8,8 +8,13 @@ from tillroll.operators.changes import VERSION_COLUMNS
 from tillroll.operators.cleaning import SURVIVOR_COLUMNS, is_valid, standardize
 from tillroll.operators.enrichment import enrich
 from tillroll.operators.joins import union_all
+from tillroll.operators.key_filter import KeyFilter
 from tillroll.operators.ranking import with_running_totals
 from tillroll.schema import TRANSACTION_ID
+from tillroll.sources.scratch import stage
+
+# The history of an id with more feed records than this is split among tasks.
+LONG_HISTORY = 50_000
 
 
 def audit_trail(fact: DataFrame, feed: DataFrame) -> DataFrame:
@@ -17,7 +22,7 @@ def audit_trail(fact: DataFrame, feed: DataFrame) -> DataFrame:
 
     `change_kind` is `initial`, `insert`, `update` or `void`. A record that changes nothing gives no
     row. `amount_change` is what the version adds to revenue, so earlier figures can be reproduced.
-    A placeholder id may have any number of versions: no task sees all those of one id.
+    A placeholder id may have any number of versions: no task sees all of a long history.
     """
     state = F.struct(*SURVIVOR_COLUMNS, "total_amount").alias("state")
     records = union_all(
@@ -28,16 +33,12 @@ def audit_trail(fact: DataFrame, feed: DataFrame) -> DataFrame:
         ]
     ).dropna(subset=TRANSACTION_ID)
 
-    # The stored sale has no time of receipt, so it comes first forwards and last backwards.
-    forwards, backwards = ([by(name) for name in VERSION_COLUMNS] for by in (F.asc, F.desc))
-    latest = {"latest": F.struct(*VERSION_COLUMNS, "state")}
-    changes = (
-        with_running_totals(records, [TRANSACTION_ID], forwards, {}, latest)
-        .select(*records.columns, F.col("latest_before.state").alias("previous"))
-        .where(~F.col("state").eqNullSafe(F.col("previous")))
-    )
-    soonest = {"soonest": -F.unix_micros("received_at")}
-    versions = with_running_totals(changes, [TRANSACTION_ID], backwards, {"n": F.lit(1)}, soonest)
+    crowded = KeyFilter.of(feed.dropna(subset=TRANSACTION_ID), TRANSACTION_ID, LONG_HISTORY)
+    if crowded.is_empty():
+        versions = _versions(records)
+    else:
+        sliced = _sliced_versions(stage(crowded.matching(records)))
+        versions = _versions(crowded.others(records)).unionByName(sliced)
 
     def cents(version: str) -> Column:
         return F.zeroifnull(to_cents(F.col(f"{version}.total_amount")))
@@ -50,10 +51,44 @@ def audit_trail(fact: DataFrame, feed: DataFrame) -> DataFrame:
     )
     return versions.select(
         TRANSACTION_ID,
-        (F.col("n_overall") - F.col("n_before")).alias("version_no"),
+        "version_no",
         kind.alias("change_kind"),
         F.col("received_at").alias("valid_from"),
-        F.timestamp_micros(-F.col("soonest_before")).alias("valid_to"),
+        "valid_to",
         "state.*",
         to_dollars(cents("state") - cents("previous")).alias("amount_change"),
     )
+
+
+def _versions(records: DataFrame) -> DataFrame:
+    """The records that change a sale, with its `previous` state, `version_no` and `valid_to`."""
+    # The stored sale has no time of receipt, so it comes first.
+    history = Window.partitionBy(TRANSACTION_ID).orderBy(*VERSION_COLUMNS)
+    changes = records.withColumn("previous", F.lag("state").over(history)).where(_is_change())
+    return changes.select(
+        *changes.columns,
+        F.row_number().over(history).cast("bigint").alias("version_no"),
+        F.lead("received_at").over(history).alias("valid_to"),
+    )
+
+
+def _sliced_versions(records: DataFrame) -> DataFrame:
+    """Like `_versions` for histories of any length, at the cost of several more shuffles."""
+    forwards, backwards = ([by(name) for name in VERSION_COLUMNS] for by in (F.asc, F.desc))
+    latest = {"latest": F.struct(*VERSION_COLUMNS, "state")}
+    changes = (
+        with_running_totals(records, [TRANSACTION_ID], forwards, {}, latest)
+        .select(*records.columns, F.col("latest_before.state").alias("previous"))
+        .where(_is_change())
+    )
+    soonest = {"soonest": -F.unix_micros("received_at")}
+    versions = with_running_totals(changes, [TRANSACTION_ID], backwards, {"n": F.lit(1)}, soonest)
+    return versions.select(
+        *changes.columns,
+        (F.col("n_overall") - F.col("n_before")).alias("version_no"),
+        F.timestamp_micros(-F.col("soonest_before")).alias("valid_to"),
+    )
+
+
+def _is_change() -> Column:
+    return ~F.col("state").eqNullSafe(F.col("previous"))
