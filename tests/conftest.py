@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from tillroll.operators import ranking
+from tillroll.sources import lake
 
 
 @pytest.fixture(scope="session")
@@ -49,8 +50,10 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture
 def as_large(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Clean few sales like many."""
+    """Clean and store few sales like many, and fail if any go to their months one by one."""
     monkeypatch.setattr(ranking, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(lake, "SMALL_WRITE_ROWS", 0)
+    monkeypatch.setattr(lake, "by_month", lambda sales: pytest.fail("Sales were not packed"))
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import fact_frame, feed_frame, odd_sales, raw_frame, received, sale
 from tests.test_queries import STATEMENTS
-from tillroll.operators import history, key_filter, ranking
+from tillroll.operators import dealing, history, key_filter, ranking
 from tillroll.operators.key_filter import KeyFilter
 from tillroll.queries import analytics, cleaning, incremental, publishing, rules, serving, streams
 from tillroll.sources.lake import FactTable
@@ -30,6 +30,39 @@ def test_a_key_filter_misses_no_key_and_loses_no_row(spark, monkeypatch, words,
     assert_same_rows(repeated.matching(rows).union(repeated.others(rows)), rows)
 
 
+@pytest.mark.parametrize("max_packed_tasks", [3, 2], ids=["packed", "one by one"])
+def test_dealt_rows_arrive_unchanged_in_their_task(spark, monkeypatch, max_packed_tasks):
+    monkeypatch.setattr(dealing, "_MAX_PACKED_TASKS", max_packed_tasks)
+    monkeypatch.setattr(dealing, "_GATHERED_BYTES", 1)
+    # The text that is not UTF-8 is made up for the test.
+    rows = raw_frame(spark, odd_sales(300, seed=3)).withColumn("note", F.expr("string(x'41ff')"))
+    number = F.pmod(F.xxhash64("transaction_id"), F.lit(3))
+    dealt = dealing.deal(rows, 3, F.xxhash64("transaction_id"))
+    assert_same_rows(
+        dealt.withColumns({"note": F.hex("note"), "task": F.spark_partition_id()}),
+        rows.withColumns({"note": F.hex("note"), "task": number}),
+    )
+
+
+def test_a_large_month_from_one_task_is_written_by_several(spark, tmp_path, as_large):
+    days = F.expr("make_date(2024, 1, cast(id % 31 + 1 AS int))")
+    sales = spark.range(0, 4000, numPartitions=1).withColumns(
+        {name: F.lit(value) for name, value in fact_frame(spark, [sale()]).first().asDict().items()}
+        | {"transaction_id": F.md5(F.col("id").cast("string")), "transaction_date": days}
+    )
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        assert FactTable(spark, str(tmp_path)).overwrite(sales) == 4000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = list(map(pq.ParquetFile, tmp_path.glob("year=2024/month=1/*.parquet")))
+    assert len(files) == 4
+    for file in files:
+        stored = file.read()["transaction_date"].to_pylist()
+        assert stored == sorted(stored) and len(stored) < 1200
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
 def test_short_histories_take_one_shuffle(spark, capsys):
     feed = feed_frame(spark, [received(1, sale(quantity=2))])
     trail = history.audit_trail(fact_frame(spark, [sale()]).localCheckpoint(), feed)
@@ -40,3 +73,14 @@ def test_long_and_short_histories_together(spark, odd_data, monkeypatch, as_larg
     monkeypatch.setattr(history, "LONG_HISTORY", 2)
     trail = incremental.transaction_audit_trail(spark, odd_data)
     assert_matches_sql(trail, incremental.SALE_VERSIONS_SQL, odd_data)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        incremental.sales_etl_incremental_run,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_jobs_move_sales_to_their_months_in_packs(spark, query, odd_data, as_large):
+    assert_matches_sql(query(spark, odd_data), STATEMENTS[query], odd_data)

@@ -76,6 +76,23 @@ def test_only_changed_months_are_rewritten(lake):
     }
 
 
+def test_only_replaced_sales_are_joined_whole(lake, monkeypatch):
+    joined = []
+
+    def watched(operator):
+        def call(fact, versions):
+            joined.append({row.transaction_id for row in fact.collect()})
+            return operator(fact, versions)
+
+        return call
+
+    for operator in (changes.differing_rows, changes.apply_versions):
+        monkeypatch.setattr(merge, operator.__name__, watched(operator))
+    merge_feed(lake, summaries=())
+    assert joined == [{"resent", "moved", "voided", "dated"}] * 2
+    assert_merged(lake, summaries=())
+
+
 def test_merging_the_same_feed_again_touches_no_file(lake):
     merge_feed(lake)
     before = data_files(lake.root)
