@@ -81,6 +81,7 @@ def test_long_and_short_histories_together(spark, odd_data, monkeypatch, as_larg
         incremental.sales_etl_incremental_run,
         streams.stream_upsert_transactions,
         incremental.upsert_transactions,
+        publishing.erase_customers,
     ],
     ids=lambda query: query.__name__,
 )
