@@ -82,6 +82,7 @@ def test_long_and_short_histories_together(spark, odd_data, monkeypatch, as_larg
         streams.stream_upsert_transactions,
         incremental.upsert_transactions,
         publishing.erase_customers,
+        incremental.reconcile_summaries,
     ],
     ids=lambda query: query.__name__,
 )
