@@ -83,6 +83,7 @@ def test_long_and_short_histories_together(spark, odd_data, monkeypatch, as_larg
         incremental.upsert_transactions,
         publishing.erase_customers,
         incremental.reconcile_summaries,
+        incremental.incremental_customer_summary,
     ],
     ids=lambda query: query.__name__,
 )
