@@ -84,6 +84,7 @@ def test_long_and_short_histories_together(spark, odd_data, monkeypatch, as_larg
         publishing.erase_customers,
         incremental.reconcile_summaries,
         incremental.incremental_customer_summary,
+        incremental.load_passing_deliveries,
     ],
     ids=lambda query: query.__name__,
 )
