@@ -85,6 +85,7 @@ def test_long_and_short_histories_together(spark, odd_data, monkeypatch, as_larg
         incremental.reconcile_summaries,
         incremental.incremental_customer_summary,
         incremental.load_passing_deliveries,
+        incremental.refresh_changed_months,
     ],
     ids=lambda query: query.__name__,
 )
