@@ -91,3 +91,24 @@ def test_long_and_short_histories_together(spark, odd_data, monkeypatch, as_larg
 )
 def test_jobs_move_sales_to_their_months_in_packs(spark, query, odd_data, as_large):
     assert_matches_sql(query(spark, odd_data), STATEMENTS[query], odd_data)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.approx_amount_percentiles,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_cleaning_sorts_only_copies(spark, query, odd_data, monkeypatch):
+    expected = query(spark, odd_data).drop("created_at").toArrow()
+    first_per_group, sorted_ids = ranking.first_per_group, []
+
+    def watched(rows, keys, order):
+        sorted_ids.extend(rows_of(rows.select(*keys)))
+        return first_per_group(rows, keys, order)
+
+    monkeypatch.setattr(ranking, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(ranking, "first_per_group", watched)
+    assert_same_rows(query(spark, odd_data).drop("created_at"), expected)
+    assert min(map(sorted_ids.count, sorted_ids)) == 2
