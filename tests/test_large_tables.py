@@ -97,6 +97,7 @@ def test_jobs_move_sales_to_their_months_in_packs(spark, query, odd_data, as_lar
     "query",
     [
         analytics.approx_amount_percentiles,
+        analytics.approx_distinct_customers,
     ],
     ids=lambda query: query.__name__,
 )
