@@ -98,6 +98,7 @@ def test_jobs_move_sales_to_their_months_in_packs(spark, query, odd_data, as_lar
     [
         analytics.approx_amount_percentiles,
         analytics.approx_distinct_customers,
+        analytics.approx_popular_products,
     ],
     ids=lambda query: query.__name__,
 )
