@@ -100,6 +100,7 @@ def test_jobs_move_sales_to_their_months_in_packs(spark, query, odd_data, as_lar
         analytics.approx_distinct_customers,
         analytics.approx_popular_products,
         cleaning.clean_sales,
+        cleaning.cleaning_repair_counts,
     ],
     ids=lambda query: query.__name__,
 )
