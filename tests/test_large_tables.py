@@ -101,6 +101,7 @@ def test_jobs_move_sales_to_their_months_in_packs(spark, query, odd_data, as_lar
         analytics.approx_popular_products,
         cleaning.clean_sales,
         cleaning.cleaning_repair_counts,
+        serving.conform_serving_schema,
     ],
     ids=lambda query: query.__name__,
 )
