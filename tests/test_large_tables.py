@@ -102,6 +102,7 @@ def test_jobs_move_sales_to_their_months_in_packs(spark, query, odd_data, as_lar
         cleaning.clean_sales,
         cleaning.cleaning_repair_counts,
         serving.conform_serving_schema,
+        analytics.customer_purchase_history,
     ],
     ids=lambda query: query.__name__,
 )
