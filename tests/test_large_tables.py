@@ -103,6 +103,7 @@ def test_jobs_move_sales_to_their_months_in_packs(spark, query, odd_data, as_lar
         cleaning.cleaning_repair_counts,
         serving.conform_serving_schema,
         analytics.customer_purchase_history,
+        rules.day_name,
     ],
     ids=lambda query: query.__name__,
 )
