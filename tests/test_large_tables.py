@@ -104,6 +104,7 @@ def test_jobs_move_sales_to_their_months_in_packs(spark, query, odd_data, as_lar
         serving.conform_serving_schema,
         analytics.customer_purchase_history,
         rules.day_name,
+        rules.day_of_week,
     ],
     ids=lambda query: query.__name__,
 )
