@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tillroll.operators import key_filter, ranking
-from tillroll.queries import analytics
+from tillroll.queries import analytics, cleaning
 
 
 def most_rows_in_a_task(frame):
@@ -36,6 +36,7 @@ def test_an_empty_table_has_no_repeats(spark):
         analytics.approx_amount_percentiles,
         analytics.approx_distinct_customers,
         analytics.approx_popular_products,
+        cleaning.clean_sales,
     ],
     ids=lambda query: query.__name__,
 )
