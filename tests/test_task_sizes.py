@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tillroll.operators import key_filter, ranking
-from tillroll.queries import analytics, cleaning
+from tillroll.queries import analytics, cleaning, serving
 
 
 def most_rows_in_a_task(frame):
@@ -38,6 +38,7 @@ def test_an_empty_table_has_no_repeats(spark):
         analytics.approx_popular_products,
         cleaning.clean_sales,
         cleaning.cleaning_repair_counts,
+        serving.conform_serving_schema,
     ],
     ids=lambda query: query.__name__,
 )
