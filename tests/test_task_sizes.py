@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tillroll.operators import key_filter, ranking
 from tillroll.queries import analytics, cleaning, serving
 
@@ -39,6 +39,7 @@ def test_an_empty_table_has_no_repeats(spark):
         cleaning.clean_sales,
         cleaning.cleaning_repair_counts,
         serving.conform_serving_schema,
+        analytics.customer_purchase_history,
     ],
     ids=lambda query: query.__name__,
 )
@@ -55,3 +56,16 @@ def test_cleaning_never_groups_a_whole_input_split(spark, query, odd_data, monke
     query(spark, odd_data)
     steps = re.findall("Aggregate|Exchange|FileScan", capsys.readouterr().out)
     assert steps[-2:] == ["Exchange", "FileScan"] and steps.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("size", [3000, 30_000])
+def test_running_totals_of_a_large_group_take_small_slices(spark, monkeypatch, size):
+    monkeypatch.setattr(ranking, "_SLICE_ROWS", 1000)
+    rows = spark.range(size).withColumn("account", F.lit(None).cast("string"))
+    totals = ranking.with_running_totals(
+        rows, ["account"], [F.col("id")], {"ids": F.col("id")}, {"last": F.col("id")}
+    )
+    assert sorted(rows_of(totals.select("id", "ids_before", "ids_overall", "last_before"))) == [
+        (n, n * (n - 1) // 2, size * (size - 1) // 2, n - 1 if n else None) for n in range(size)
+    ]
+    assert most_rows_in_a_task(totals) <= 2000
