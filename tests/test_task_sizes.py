@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tillroll.operators import key_filter, ranking
-from tillroll.queries import analytics, cleaning, serving
+from tillroll.queries import analytics, cleaning, rules, serving
 
 
 def most_rows_in_a_task(frame):
@@ -40,6 +40,7 @@ def test_an_empty_table_has_no_repeats(spark):
         cleaning.cleaning_repair_counts,
         serving.conform_serving_schema,
         analytics.customer_purchase_history,
+        rules.day_name,
     ],
     ids=lambda query: query.__name__,
 )
