@@ -41,6 +41,7 @@ def test_an_empty_table_has_no_repeats(spark):
         serving.conform_serving_schema,
         analytics.customer_purchase_history,
         rules.day_name,
+        rules.day_of_week,
     ],
     ids=lambda query: query.__name__,
 )
