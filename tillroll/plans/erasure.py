@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import salted_join
 from tillroll.operators.summaries import SUMMARIES, totals_by
 from tillroll.schema import WALK_IN_CUSTOMER
-from tillroll.sources.lake import MONTH_COLUMNS, Lake, Month, in_months, months_of
+from tillroll.sources.lake import Lake, Month, in_months, months_of
 from tillroll.sources.scratch import scratch_scope, stage
 
 log = logging.getLogger(__name__)
@@ -31,10 +31,10 @@ def erase_customers(lake: Lake, customer_ids: Collection[str]) -> set[Month]:
     unaffected = list(filter(lake.is_current, anonymous))
     with scratch_scope(lake.spark):
         fact = lake.fact.read()
-        visits = fact.groupBy("customer_id", *MONTH_COLUMNS).count()
-        visits = stage(_matching(visits, customer_ids))
-        if months := months_of(visits):
-            erased = stage(visits.groupBy("customer_id").agg(F.sum("count").alias("sales")))
+        accounts = fact.groupBy("customer_id").agg(F.count("*").alias("sales"))
+        erased = stage(_matching(accounts, customer_ids))
+        theirs = salted_join(fact, erased, ["customer_id"], "sales", ["transaction_id"], "semi")
+        if months := months_of(theirs):
             sales = fact.where(in_months(months))
             sales = salted_join(sales, erased, ["customer_id"], "sales", ["transaction_id"], "left")
             account = F.when(F.isnull("sales"), F.col("customer_id")).otherwise(WALK_IN_CUSTOMER)
