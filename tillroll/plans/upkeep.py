@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import to_dollars
 from tillroll.operators.joins import join_null_safe, union_all
-from tillroll.operators.summaries import SUMMARIES, Summary, summarize, totals_by
+from tillroll.operators.summaries import (
+    SUMMARIES,
+    TOTAL_COLUMNS,
+    Summary,
+    roll_up,
+    shared_totals,
+    totals_by,
+)
 from tillroll.sources.lake import MONTH_COLUMNS, FactTable, Lake, Month, in_months
 from tillroll.sources.scratch import stage
 
@@ -21,8 +28,8 @@ def reconcile(lake: Lake, summaries: Sequence[Summary] = SUMMARIES) -> DataFrame
     `groups` counts those that the fact gives. Of the stored ones, `missing_groups` are absent,
     `stale_groups` have other figures or occur twice, and `surplus_groups` have no sales.
     """
-    current = summarize(lake.fact.read(), summaries)
-    return union_all(_compare(each, lake.read(each), current[each.name]) for each in summaries)
+    totals = shared_totals(lake.fact.read(), summaries)
+    return union_all(_compare(each, lake.read(each), totals[each.name]) for each in summaries)
 
 
 def file_totals(fact: FactTable) -> DataFrame:
@@ -61,23 +68,28 @@ def compact_and_measure(fact: FactTable) -> DataFrame:
     )
 
 
-def _compare(summary: Summary, stored: DataFrame, current: DataFrame) -> DataFrame:
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*summary.keys, F.struct(*summary.measures).alias(name))
+def _compare(summary: Summary, stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """Stored rows meet their group in the shuffle that adds up its totals, so nothing is sorted."""
 
     def groups_that_are(state: str) -> Column:
         return F.count_if(F.col("state") == state).alias(f"{state}_groups")
 
+    shown = {name: f"_stored_{name}" for name in summary.measures}
+    marked = stored.withColumnsRenamed(shown).withColumn("_copies", F.lit(1))
+    both = union_all([totals.select(*summary.keys, *TOTAL_COLUMNS), marked])
+    figures = (F.min(name).alias(name) for name in shown.values())
+    groups = roll_up(both, *summary.keys, also=[F.count("_copies").alias("_copies"), *figures])
+    # A summary without keys has its row even if there are no sales.
+    due = F.isnotnull("sale_count") | F.lit(not summary.keys)
+    differs = F.struct(*shown.values()) != F.struct(*summary.measure_columns())
     state = (
-        F.when(F.count("stored") == 0, "missing")
-        .when(F.count("current") == 0, "surplus")
-        .when((F.count("stored") > 1) | (F.min("stored") != F.min("current")), "stale")
+        F.when(F.col("_copies") == 0, "missing")
+        .when(~due, "surplus")
+        .when((F.col("_copies") > 1) | differs, "stale")
     )
-    both = union_all([side(stored, "stored"), side(current, "current")])
-    groups = both.groupBy(*summary.keys).agg(state.alias("state"), F.count("current").alias("due"))
-    return groups.agg(
+    return groups.select(state.alias("state"), due.alias("due")).agg(
         F.lit(summary.name).alias("summary"),
-        F.count_if(F.col("due") > 0).alias("groups"),
+        F.count_if("due").alias("groups"),
         *map(groups_that_are, ("missing", "stale", "surplus")),
         (F.count("state") == 0).alias("up_to_date"),
     )
