@@ -68,3 +68,28 @@ def test_popular_products_among_more_products_than_the_sketch_holds(spark):
     found = dict(rows_of(sketches.popular_products(sales)))
     assert found
     check_popular_products(found, dict(rows_of(sales.groupBy("product_id").count())))
+
+
+def test_sales_of_many_categories_are_sketched_without_a_sort(spark, monkeypatch):
+    def sorting_tasks(step):
+        metric, below = step.metrics().get("numTasksFallBacked"), step.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(sorting_tasks(below.apply(n)) for n in range(below.size()))
+
+    def watched(frame):
+        rows = frame.collect()
+        sorts.append(sorting_tasks(frame._jdf.queryExecution().executedPlan()))
+        return session.createDataFrame(rows, frame.schema)
+
+    session, sorts = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    settings = session.conf.getAll
+    monkeypatch.setattr(sketches, "stage", watched, raising=False)
+    day = "date'2024-01-10' AS transaction_date", "2024 AS year", "1 AS month"
+    ids = session.range(0, 6000, numPartitions=2)
+    sales = ids.selectExpr("string(id % 200) AS category", "id % 600 AS customer_id", *day)
+    assert sorted(rows_of(watched(sketches.distinct_customers(sales)))) == sorted(
+        (str(category), period, 30, 3) for category in range(200) for period in ("2024-01", "all")
+    )
+    assert sum(sorts) == 0
+    assert session.conf.getAll == settings
